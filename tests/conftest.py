@@ -1,0 +1,58 @@
+"""Shared fixtures: one local Spark session and DuckDB views of the input tables.
+
+The folder holding the sf0.001, sf0.01 and sf0.1 input folders comes from the
+``TEST_DATA_DIR`` environment variable.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import duckdb
+import pytest
+from pyspark.sql import SparkSession
+
+INPUT_TABLES = ["stg_sales", "sales_feed", "sales_export_text", "slicer_selections"]
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def spark():
+    builder = (
+        SparkSession.builder.master("local[8]")
+        .appName("tillstar-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+    )
+    session = builder.getOrCreate()
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillstar-tests-"))
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+
+
+@pytest.fixture(scope="session")
+def sf_dir() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return os.path.join(data_root(), "sf0.001")
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in INPUT_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    return duck_for(sf_dir)
