@@ -14,7 +14,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import dashboard, reports, star
+from tillstar.plans import dashboard, quality, reports, star
 from tillstar.sources.storage import new_folder
 from tillstar.sources.tables import read_staging
 
@@ -178,3 +178,38 @@ def sales_vs_profit(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     selections = spark.read.parquet(f"{folder}/slicer_selections.parquet")
     return dashboard.refresh_dashboard(warehouse(spark, folder), selections, new_folder(spark, "dashboard_cards"))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_customers(warehouse(spark, folder).customers)
+
+
+def duplicate_date_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_date_keys(warehouse(spark, folder).dates)
+
+
+def unmatched_staging_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unmatched_staging_rows(read_staging(spark, folder))
+
+
+def staging_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.staging_exact_duplicates(read_staging(spark, folder))
+
+
+def customer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_versions(read_staging(spark, folder))
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    merged = quality.merge_duplicate_customers(warehouse(spark, folder))
+    stored = star.store_warehouse(merged, new_folder(spark, "merged_warehouse"))
+    return stored.fact.select("sales_id", "customer_key", "total_amount")
+
+
+def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.run_quality_checks(
+        warehouse(spark, folder), read_staging(spark, folder), new_folder(spark, "quality_checks")
+    )

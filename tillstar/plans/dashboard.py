@@ -16,7 +16,7 @@ from tillstar.functions.money import DEFAULT_MARGIN, money_total, profit, share
 from tillstar.operators.sizing import broadcast_if_small
 from tillstar.operators.star_agg import star_totals
 from tillstar.plans.reports import SALES_ROWS_SQL
-from tillstar.plans.star import Warehouse
+from tillstar.plans.star import STAR_SQL_CTES, Warehouse
 from tillstar.sources.tables import write_table
 
 
@@ -51,32 +51,11 @@ def slice_sales_sql(months: list[int], categories: list[str], days: list[int]) -
     """DuckDB statement of a slice over the staging rows, keyed like the fact."""
     cats = ", ".join("'" + c.replace("'", "''") + "'" for c in categories)
     return f"""
-WITH {SALES_ROWS_SQL}, f AS (
-  SELECT *, ROW_NUMBER() OVER (ORDER BY transaction_id NULLS FIRST, sale_date NULLS FIRST,
-           customer_id NULLS FIRST, gender NULLS FIRST, age NULLS FIRST, product_category NULLS FIRST,
-           quantity NULLS FIRST, price_per_unit NULLS FIRST, total_amount NULLS FIRST) AS sales_id
-  FROM sales
-), c AS (
-  SELECT ROW_NUMBER() OVER (ORDER BY customer_id NULLS FIRST, gender NULLS FIRST, age NULLS FIRST) AS customer_key,
-         customer_id, gender, age
-  FROM (SELECT DISTINCT customer_id, gender, age FROM stg_sales)
-), p AS (
-  SELECT ROW_NUMBER() OVER (ORDER BY product_category NULLS FIRST) AS product_key, product_category
-  FROM (SELECT DISTINCT product_category FROM stg_sales)
-), d AS (
-  SELECT ROW_NUMBER() OVER (ORDER BY full_date NULLS FIRST) AS date_key, full_date
-  FROM (SELECT DISTINCT CAST(sale_date AS DATE) AS full_date FROM stg_sales)
-)
-SELECT CAST(f.sales_id AS BIGINT) AS sales_id, f.transaction_id, CAST(d.date_key AS BIGINT) AS date_key,
-       CAST(c.customer_key AS BIGINT) AS customer_key, CAST(p.product_key AS BIGINT) AS product_key,
-       f.quantity, f.price_per_unit, f.total_amount
-FROM f
-JOIN c ON f.customer_id = c.customer_id AND f.gender = c.gender AND f.age = c.age
-JOIN p ON f.product_category = p.product_category
-JOIN d ON f.sale_day = d.full_date
-WHERE month(f.sale_day) IN ({", ".join(map(str, months))})
-  AND f.product_category IN ({cats})
-  AND day(f.sale_day) IN ({", ".join(map(str, days))})
+WITH {STAR_SQL_CTES}
+SELECT f.* FROM f JOIN d USING (date_key) JOIN p USING (product_key)
+WHERE d.month IN ({", ".join(map(str, months))})
+  AND p.product_category IN ({cats})
+  AND d.day IN ({", ".join(map(str, days))})
 """
 
 

@@ -162,3 +162,72 @@ def build_warehouse(
     wh = store_warehouse(build_star(stg), location, namespace)
     counts = [("stg_sales", stg.count())] + [(n, df.count()) for n, df in wh.tables().items()]
     return wh, spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# DuckDB statements of the star tables straight from staging, as independent
+# statements of what the build computes.  ``STAR_SQL_CTES`` defines
+# dim_customer (c), dim_product (p), dim_date (d) and fact_sales (f).
+STAR_SQL_CTES = """
+c AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY customer_id NULLS FIRST, gender NULLS FIRST, age NULLS FIRST)
+              AS BIGINT) AS customer_key, customer_id, gender, age
+  FROM (SELECT DISTINCT customer_id, gender, age FROM stg_sales)
+), p AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY product_category NULLS FIRST) AS BIGINT) AS product_key,
+         product_category
+  FROM (SELECT DISTINCT product_category FROM stg_sales)
+), d AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY full_date NULLS FIRST) AS BIGINT) AS date_key, full_date,
+         CAST(day(full_date) AS INT) AS day, CAST(month(full_date) AS INT) AS month,
+         CAST(year(full_date) AS INT) AS year, dayname(full_date) AS day_name,
+         monthname(full_date) AS month_name
+  FROM (SELECT DISTINCT CAST(sale_date AS DATE) AS full_date FROM stg_sales)
+), s AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY transaction_id NULLS FIRST, sale_date NULLS FIRST,
+           customer_id NULLS FIRST, gender NULLS FIRST, age NULLS FIRST, product_category NULLS FIRST,
+           quantity NULLS FIRST, price_per_unit NULLS FIRST, total_amount NULLS FIRST) AS BIGINT) AS sales_id
+  FROM stg_sales
+  WHERE customer_id IS NOT NULL AND gender IS NOT NULL AND age IS NOT NULL
+    AND product_category IS NOT NULL AND sale_date IS NOT NULL
+), f AS (
+  SELECT s.sales_id, s.transaction_id, d.date_key, c.customer_key, p.product_key,
+         s.quantity, s.price_per_unit, s.total_amount
+  FROM s
+  JOIN c ON s.customer_id = c.customer_id AND s.gender = c.gender AND s.age = c.age
+  JOIN p ON s.product_category = p.product_category
+  JOIN d ON CAST(s.sale_date AS DATE) = d.full_date
+)"""
+
+DIM_CUSTOMER_SQL = f"WITH {STAR_SQL_CTES} SELECT * FROM c ORDER BY customer_key"
+DIM_PRODUCT_SQL = f"WITH {STAR_SQL_CTES} SELECT * FROM p ORDER BY product_key"
+DIM_DATE_SQL = f"WITH {STAR_SQL_CTES} SELECT * FROM d ORDER BY date_key"
+FACT_SALES_SQL = f"WITH {STAR_SQL_CTES} SELECT * FROM f ORDER BY sales_id"
+
+DIM_PRODUCT_LOOSE_COLLATION_SQL = """
+WITH k AS (
+  SELECT regexp_replace(lower(product_category), ' +$', '') AS category_norm,
+         CAST(COUNT(DISTINCT product_category) AS BIGINT) AS spellings,
+         CAST(COUNT(*) AS BIGINT) AS staging_rows
+  FROM stg_sales GROUP BY 1
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY category_norm NULLS FIRST) AS BIGINT) AS product_key,
+       category_norm, spellings, staging_rows
+FROM k ORDER BY product_key
+"""
+
+BUILD_WAREHOUSE_SQL = f"""
+WITH {STAR_SQL_CTES}
+SELECT 'stg_sales' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM stg_sales
+UNION ALL SELECT 'dim_customer', COUNT(*) FROM c
+UNION ALL SELECT 'dim_product', COUNT(*) FROM p
+UNION ALL SELECT 'dim_date', COUNT(*) FROM d
+UNION ALL SELECT 'fact_sales', COUNT(*) FROM f
+"""
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = f"""
+WITH {STAR_SQL_CTES}, survivor AS (
+  SELECT c.customer_key, MIN(c.customer_key) OVER (PARTITION BY c.customer_id) AS kept FROM c
+)
+SELECT f.sales_id, survivor.kept AS customer_key, f.total_amount
+FROM f JOIN survivor USING (customer_key) ORDER BY f.sales_id
+"""
