@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views of the input tables.
+"""Shared test fixtures: one local Spark session and DuckDB views of the input tables.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 input folders comes from the
 ``TEST_DATA_DIR`` environment variable.
