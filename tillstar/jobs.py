@@ -9,14 +9,17 @@ purpose is to build or store something build their own, fresh.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import dashboard, quality, reports, star
+from tillstar.operators import profile
+from tillstar.plans import dashboard, layout, profiling, quality, reports, star
+from tillstar.sources import legacy_import
 from tillstar.sources.storage import new_folder
-from tillstar.sources.tables import read_staging
+from tillstar.sources.tables import conform, preview_table, read_staging, retype_column, write_table
 
 _WAREHOUSES: dict[tuple[str, str], star.Warehouse] = {}
 _LOCK = threading.Lock()
@@ -213,3 +216,67 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return quality.run_quality_checks(
         warehouse(spark, folder), read_staging(spark, folder), new_folder(spark, "quality_checks")
     )
+
+
+# ---------------------------------------------------------------- layout and staging
+
+# The window a year-end review reads from the date-partitioned fact.
+WINDOW_START = dt.date(2022, 12, 25)
+WINDOW_END = dt.date(2023, 1, 7)
+
+# Ids a support desk looks up, exact text: the guest id, one loyalty id in
+# three spellings, and an id with no member.
+LOOKUP_IDS = ["GUEST", "L0000000017", "l0000000017", "L0000000017 ", "L9999999999"]
+
+# The moment the metadata job stamps on its snapshot.
+METADATA_AS_OF = dt.datetime(2027, 1, 1)
+
+
+def date_range_partition(spark: SparkSession, folder: str) -> DataFrame:
+    return layout.date_range_partition(read_staging(spark, folder))
+
+
+def load_partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
+    rows = layout.partitioned_fact(warehouse(spark, folder))
+    return layout.store_partitioned_fact(rows, new_folder(spark, "fact_sales_partitioned"))
+
+
+def partitioned_fact_window(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_folder(spark, "fact_sales_partitioned")
+    layout.store_partitioned_fact(layout.partitioned_fact(warehouse(spark, folder)), path)
+    return layout.read_date_window(spark, path, WINDOW_START, WINDOW_END)
+
+
+def cluster_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return layout.cluster_fact(warehouse(spark, folder).fact, new_folder(spark, "fact_sales_clustered"))
+
+
+def customer_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return layout.customer_lookup(warehouse(spark, folder).customers, new_folder(spark, "customer_lookup"), LOOKUP_IDS)
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in profiling.INPUT_TABLE_TYPES}
+    return profile.profile_columns(spark, tables)
+
+
+def refresh_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.refresh_metadata(
+        spark, warehouse(spark, folder).tables(), new_folder(spark, "dw_metadata"), METADATA_AS_OF
+    )
+
+
+def stage_sales_import(spark: SparkSession, folder: str) -> DataFrame:
+    raw = conform(spark.read.parquet(f"{folder}/sales_export_text.parquet"), legacy_import.EXPORT_SCHEMA)
+    run = new_folder(spark, "legacy_import")
+    return legacy_import.stage_export(raw, f"{run}/stg_sales", f"{run}/stg_sales_quarantine")
+
+
+def retype_transaction_id(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_folder(spark, "stg_sales_retyped")
+    write_table(retype_column(read_staging(spark, folder), "transaction_id", "string"), path)
+    return spark.read.parquet(path)
+
+
+def preview_staging(spark: SparkSession, folder: str) -> DataFrame:
+    return preview_table(read_staging(spark, folder), 100)
