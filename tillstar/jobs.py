@@ -16,10 +16,10 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import profile
-from tillstar.plans import dashboard, layout, profiling, quality, reports, star
+from tillstar.plans import dashboard, feed, layout, profiling, quality, reports, star
 from tillstar.sources import legacy_import
 from tillstar.sources.storage import new_folder
-from tillstar.sources.tables import conform, preview_table, read_staging, retype_column, write_table
+from tillstar.sources.tables import conform, preview_table, read_feed, read_staging, retype_column, write_table
 
 _WAREHOUSES: dict[tuple[str, str], star.Warehouse] = {}
 _LOCK = threading.Lock()
@@ -280,3 +280,28 @@ def retype_transaction_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_staging(spark: SparkSession, folder: str) -> DataFrame:
     return preview_table(read_staging(spark, folder), 100)
+
+
+# ---------------------------------------------------------------- feed
+
+
+def feed_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_late_rows(read_feed(spark, folder), read_staging(spark, folder))
+
+
+def feed_resent_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_resent_rows(read_feed(spark, folder), read_staging(spark, folder))
+
+
+def feed_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_batch_summary(read_feed(spark, folder))
+
+
+def monthly_sales_with_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.monthly_sales_with_feed(read_staging(spark, folder), read_feed(spark, folder))
+
+
+def append_sales_batch(spark: SparkSession, folder: str) -> DataFrame:
+    location = new_folder(spark, "appendable_warehouse")
+    feed.start_appendable(warehouse(spark, folder), location)
+    return feed.append_sales_batches(read_feed(spark, folder), location)
