@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators import profile
 from tillstar.plans import dashboard, feed, layout, profiling, quality, reports, star
 from tillstar.sources import legacy_import
+from tillstar.streaming import feed_stream
 from tillstar.sources.storage import new_folder
 from tillstar.sources.tables import conform, preview_table, read_feed, read_staging, retype_column, write_table
 
@@ -305,3 +306,32 @@ def append_sales_batch(spark: SparkSession, folder: str) -> DataFrame:
     location = new_folder(spark, "appendable_warehouse")
     feed.start_appendable(warehouse(spark, folder), location)
     return feed.append_sales_batches(read_feed(spark, folder), location)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.feed_stream(spark, folder, file_glob="sales_feed.parquet")
+
+
+def stream_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_folder(spark, "stream_feed_load")
+    feed_stream.load_feed(_feed_lines(spark, folder), f"{run}/warehouse", f"{run}/checkpoint")
+    return feed_stream.loaded_lines(spark, f"{run}/warehouse")
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_folder(spark, "stream_daily_sales")
+    return feed_stream.stream_daily_sales(_feed_lines(spark, folder), f"{run}/daily_sales", f"{run}/checkpoint")
+
+
+def stream_kpi_totals(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_folder(spark, "stream_kpi_totals")
+    return feed_stream.stream_kpi_totals(_feed_lines(spark, folder), f"{run}/kpi_totals", f"{run}/checkpoint")
+
+
+def stream_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_folder(spark, "stream_outlier_alerts")
+    fact = warehouse(spark, folder).fact
+    return feed_stream.stream_outlier_alerts(_feed_lines(spark, folder), fact, f"{run}/alerts", f"{run}/checkpoint")
