@@ -8,18 +8,14 @@ from tests.compare import assert_matches
 from tillstar import jobs
 from tillstar.sources import legacy_import
 from tillstar.sources.storage import new_folder
+from tillstar.sources.tables import RETYPE_TRANSACTION_ID_SQL
 
-RETYPE_SQL = """
-SELECT CAST(transaction_id AS VARCHAR) AS transaction_id, sale_date, customer_id, gender, age,
-       product_category, quantity, price_per_unit, total_amount
-FROM stg_sales
-"""
 
 
 def test_retype_keeps_every_row(spark, sf_dir, duck):
     df = jobs.retype_transaction_id(spark, sf_dir)
     assert dict(df.dtypes)["transaction_id"] == "string"
-    assert_matches(df, duck, RETYPE_SQL)
+    assert_matches(df, duck, RETYPE_TRANSACTION_ID_SQL)
 
 
 def test_preview_is_a_sub_multiset(spark, sf_dir, duck):

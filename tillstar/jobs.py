@@ -16,7 +16,19 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import profile
-from tillstar.plans import dashboard, feed, layout, profiling, quality, reports, star
+from tillstar.plans import (
+    anomalies,
+    dashboard,
+    estimates,
+    feed,
+    forecast,
+    layout,
+    profiling,
+    quality,
+    reports,
+    segments,
+    star,
+)
 from tillstar.sources import legacy_import
 from tillstar.streaming import feed_stream
 from tillstar.sources.storage import new_folder
@@ -335,3 +347,46 @@ def stream_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
     run = new_folder(spark, "stream_outlier_alerts")
     fact = warehouse(spark, folder).fact
     return feed_stream.stream_outlier_alerts(_feed_lines(spark, folder), fact, f"{run}/alerts", f"{run}/checkpoint")
+
+
+# ---------------------------------------------------------------- anomalies and estimates
+
+
+def sales_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.sales_outliers(warehouse(spark, folder))
+
+
+def outliers_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.outliers_by_category(warehouse(spark, folder))
+
+
+def iterative_outlier_trimming(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.iterative_outlier_trimming(warehouse(spark, folder))
+
+
+def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.transaction_anomaly_scores(read_staging(spark, folder))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_month(warehouse(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_amount_quantiles(warehouse(spark, folder))
+
+
+def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_top_customers(warehouse(spark, folder))
+
+
+def sampled_kpi_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sampled_kpi_estimate(warehouse(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.customer_segments(warehouse(spark, folder))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.monthly_sales_forecast(warehouse(spark, folder))

@@ -39,19 +39,19 @@ def feed_late_rows(feed: DataFrame, stg: DataFrame) -> DataFrame:
     """Feed lines that arrived more than a day after their sale.
 
     ``in_loaded_period`` marks sales on or before the last day the initial
-    import covers; that day is a one-row aggregate broadcast to the feed.
+    import covers; that day is one scalar aggregate applied as a literal.
     """
-    last = stg.agg(F.max(sale_day("sale_date")).alias("__last_day"))
+    last = stg.agg(F.max(sale_day("sale_date")).alias("d")).first().d
     days_late = F.datediff(sale_day("received_at"), sale_day("sale_date"))
     late = feed.where(F.col("sale_date").isNotNull() & (days_late > 1))
-    return late.crossJoin(F.broadcast(last)).select(
+    return late.select(
         "batch_no",
         "file_name",
         "transaction_id",
         "sale_date",
         "received_at",
         days_late.cast("int").alias("days_late"),
-        F.coalesce(sale_day("sale_date") <= F.col("__last_day"), F.lit(False)).alias("in_loaded_period"),
+        F.coalesce(sale_day("sale_date") <= F.lit(last).cast("date"), F.lit(False)).alias("in_loaded_period"),
     )
 
 

@@ -81,3 +81,11 @@ def retype_column(df: DataFrame, column: str, data_type: str | T.DataType) -> Da
 def preview_table(df: DataFrame, n: int = 100) -> DataFrame:
     """Any ``n`` rows of a table, for a person to inspect."""
     return df.limit(n)
+
+
+# DuckDB statement of the retyped staging table.
+RETYPE_TRANSACTION_ID_SQL = """
+SELECT CAST(transaction_id AS VARCHAR) AS transaction_id, sale_date, customer_id, gender, age,
+       product_category, quantity, price_per_unit, total_amount
+FROM stg_sales
+"""
