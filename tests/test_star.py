@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_matches
 from tillstar import jobs
-from tillstar.plans import quality, star
+from tillstar.plans import quality, reports, star
 
 CASES = [
     (jobs.dim_customer, star.DIM_CUSTOMER_SQL, False),
@@ -22,6 +22,8 @@ CASES = [
     (jobs.staging_exact_duplicates, quality.STAGING_EXACT_DUPLICATES_SQL, False),
     (jobs.customer_versions, quality.CUSTOMER_VERSIONS_SQL, False),
     (jobs.run_quality_checks, quality.RUN_QUALITY_CHECKS_SQL, False),
+    (jobs.amount_mismatches, quality.AMOUNT_MISMATCHES_SQL, False),
+    (jobs.transaction_totals, reports.TRANSACTION_TOTALS_SQL, False),
 ]
 
 

@@ -390,3 +390,11 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.monthly_sales_forecast(warehouse(spark, folder))
+
+
+def amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.amount_mismatches(read_staging(spark, folder))
+
+
+def transaction_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.transaction_totals(read_staging(spark, folder))

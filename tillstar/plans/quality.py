@@ -200,3 +200,29 @@ UNION ALL SELECT 'orphan_date_keys', 0
 UNION ALL SELECT 'fact_key_violations', 0
 UNION ALL SELECT 'unmatched_staging_rows', COUNT(*) FROM unmatched
 """
+
+
+def amount_mismatches(stg: DataFrame) -> DataFrame:
+    """Staged lines whose charged amount differs from quantity × unit price.
+
+    The product is computed exactly in decimals; lines with a NULL among the
+    three values are not listed.
+    """
+    expected = (F.col("quantity").cast("decimal(10,0)") * F.col("price_per_unit")).cast("decimal(38,2)")
+    rows = stg.where(
+        F.col("quantity").isNotNull() & F.col("price_per_unit").isNotNull() & F.col("total_amount").isNotNull()
+    ).withColumn("expected_amount", expected)
+    return rows.where(F.col("total_amount") != F.col("expected_amount")).select(
+        *STAGING_COLUMNS,
+        "expected_amount",
+        (F.col("total_amount") - F.col("expected_amount")).cast("decimal(38,2)").alias("difference"),
+    )
+
+
+AMOUNT_MISMATCHES_SQL = f"""
+SELECT {_STAGING_KEY}, CAST(quantity * price_per_unit AS DECIMAL(38,2)) AS expected_amount,
+       CAST(total_amount - CAST(quantity * price_per_unit AS DECIMAL(38,2)) AS DECIMAL(38,2)) AS difference
+FROM stg_sales
+WHERE quantity IS NOT NULL AND price_per_unit IS NOT NULL AND total_amount IS NOT NULL
+  AND total_amount <> CAST(quantity * price_per_unit AS DECIMAL(38,2))
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import money_total, share, truncated_average
-from tillstar.functions.rows import loose_text
+from tillstar.functions.rows import all_present, loose_text
 from tillstar.operators.sizing import broadcast_if_small
 from tillstar.operators.star_agg import star_totals
 from tillstar.plans.star import Warehouse
@@ -331,3 +331,30 @@ SELECT age_group, product_category, total_sales,
          AS share_of_group
 FROM t ORDER BY age_group, product_category
 """
+
+
+def transaction_totals(stg: DataFrame) -> DataFrame:
+    """One row per transaction of the sales lines: lines, units, amount, time, customers.
+
+    Reads the staged lines because the fact keeps only the sale day, not its
+    time.  Baskets are grouped by a partial aggregation; the distinct customer
+    count is Spark's two-phase distinct aggregation, so no basket is gathered
+    whole before it is combined.
+    """
+    lines = stg.where(all_present() & F.col("transaction_id").isNotNull())
+    return lines.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        money_total(F.sum("total_amount")).alias("amount"),
+        F.min("sale_date").alias("first_sale"),
+        F.countDistinct("customer_id").alias("customer_ids"),
+    )
+
+
+TRANSACTION_TOTALS_SQL = f"""
+WITH {SALES_ROWS_SQL}
+SELECT transaction_id, CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(SUM(total_amount) AS DECIMAL(38,2)) AS amount, MIN(sale_date) AS first_sale,
+       CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customer_ids
+FROM sales WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+"""
