@@ -8,7 +8,10 @@ fewer than two values or zero spread give none.
 
 from __future__ import annotations
 
-from decimal import Decimal, localcontext
+import math
+from bisect import bisect_left, bisect_right
+from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,68 +69,149 @@ def grouped_zscore_outliers(
     return flagged.select(*df.columns, F.col("__mean").alias("mean"), F.col("__sd").alias("stddev"))
 
 
-def _exact_stats(hist: DataFrame, column: str, low: float | None, high: float | None):
-    x = F.col(column)
-    kept = hist
+# Most distinct amounts a trimming phase keeps on the driver: the tails of the
+# remaining range, whose per-amount counts make every round exact without a
+# Spark job.  The core between the tails is summarised by three sums.
+TAIL_LIMIT = 50_000
+
+
+def _cents(column: str):
+    return (F.col(column) * 100).cast("bigint")
+
+
+def _keep_bounds(n: int, s1: int, s2: int, k: float) -> tuple[int, int] | None:
+    """The smallest and largest cent value within ``k`` sample deviations.
+
+    ``x`` is kept when (n − 1)(n·x − s1)² ≤ k²·n·(n·s2 − s1²), an integer test
+    with no rounding; a NULL result means fewer than two values or no spread.
+    """
+    if n < 2:
+        return None
+    spread = n * s2 - s1 * s1
+    if spread <= 0:
+        return None
+    k2 = Fraction(k).limit_denominator(10**6) ** 2
+    rhs = k2 * n * spread
+
+    def kept(x: int) -> bool:
+        return (n - 1) * (n * x - s1) ** 2 <= rhs
+
+    mean = s1 / n
+    half = math.sqrt(float(rhs) / (n - 1)) / n
+    lo, hi = math.floor(mean - half) - 2, math.ceil(mean + half) + 2
+    while not kept(lo + 1) and lo + 1 < hi:
+        lo += 1
+    while kept(lo):
+        lo -= 1
+    while not kept(hi - 1) and hi - 1 > lo:
+        hi -= 1
+    while kept(hi):
+        hi += 1
+    return lo + 1, hi - 1
+
+
+def _phase(hist: DataFrame, low: int | None, high: int | None):
+    """Split the remaining cent values into a summarised core and collected tails."""
+    rest = hist
     if low is not None:
-        kept = kept.where((x.cast("double") >= F.lit(low)) & (x.cast("double") <= F.lit(high)))
-    row = kept.agg(
+        rest = rest.where(F.col("__c").between(low, high))
+    distinct = rest.count()
+    if distinct == 0:
+        return None
+    if distinct <= TAIL_LIMIT:
+        tails = [(r["__c"], r["__n"]) for r in rest.collect()]
+        return (0, 0, 0, None, None, tails)
+    q = TAIL_LIMIT / (4 * distinct)
+    while True:
+        a, b = rest.agg(F.percentile_approx("__c", [q, 1 - q], 10000).alias("q")).first().q
+        outside = rest.where((F.col("__c") < a) | (F.col("__c") > b))
+        if outside.count() <= TAIL_LIMIT:
+            break
+        q /= 2
+    core = rest.where(F.col("__c").between(a, b)).agg(
         F.sum("__n").alias("n"),
-        F.sum(x.cast("decimal(38,2)") * F.col("__n")).alias("s1"),
-        F.sum((x * x).cast("decimal(38,4)") * F.col("__n")).alias("s2"),
+        F.sum(F.col("__c").cast("decimal(38,0)") * F.col("__n")).alias("s1"),
+        F.sum((F.col("__c").cast("decimal(38,0)") ** 2).cast("decimal(38,0)") * F.col("__n")).alias("s2"),
     ).first()
-    if not row.n:
-        return 0, None, None
-    n = int(row.n)
-    with localcontext() as ctx:
-        ctx.prec = 80
-        s1, s2 = Decimal(row.s1), Decimal(row.s2)
-        mean = s1 / n
-        if n < 2:
-            return n, float(mean), None
-        var = (s2 - s1 * s1 / n) / (n - 1)
-        sd = var.sqrt() if var > 0 else Decimal(0)
-    return n, float(mean), float(sd)
-
-
-def trimming_rounds(df: DataFrame, column: str = "total_amount", k: float = 3.0) -> list[tuple[float, float]]:
-    """The keep-intervals of iterated outlier removal, one per removing round.
+    tails = [(r["__c"], r["__n"]) for r in outside.collect()]
+    return (int(core.n or 0), int(core.s1 or 0), int(core.s2 or 0), a, b, tails)
+
+
+def trimming_rounds(df: DataFrame, column: str = "total_amount", k: float = 3.0) -> list[tuple[int, int]]:
+    """The keep-intervals, in cents, of iterated outlier removal, one per removing round.
 
     The rows kept after each round are exactly those inside an interval, and
-    the intervals are nested, so the rounds run over a histogram of distinct
-    amounts (checkpointed once) instead of the rows.  Sums are exact decimals
-    and the spread is computed on the driver from three scalars per round.
+    the intervals are nested, so the rounds work on a histogram of distinct
+    amounts (checkpointed once).  A phase summarises the middle of the
+    remaining range by exact integer sums and collects only the two tails,
+    at most ``TAIL_LIMIT`` distinct amounts; rounds then run exactly on the
+    driver until an interval cuts into the middle, which starts a new phase.
     """
     hist = (
         df.where(F.col(column).isNotNull())
-        .groupBy(column)
+        .groupBy(_cents(column).alias("__c"))
         .agg(F.count(F.lit(1)).alias("__n"))
         .checkpoint(eager=True)
     )
-    rounds: list[tuple[float, float]] = []
+    rounds: list[tuple[int, int]] = []
     low = high = None
-    n, mean, sd = _exact_stats(hist, column, None, None)
-    while n >= 2 and sd:
-        new_low, new_high = mean - k * sd, mean + k * sd
-        if low is not None:
-            new_low, new_high = max(new_low, low), min(new_high, high)
-        n2, mean2, sd2 = _exact_stats(hist, column, new_low, new_high)
-        if n2 == n:
-            break
-        rounds.append((new_low, new_high))
-        low, high = new_low, new_high
-        n, mean, sd = n2, mean2, sd2
-    return rounds
+    while True:
+        phase = _phase(hist, low, high)
+        if phase is None:
+            return rounds
+        cn, cs1, cs2, a, b, tails = phase
+        tails.sort()
+        values = [c for c, _ in tails]
+        prefix = [(0, 0, 0)] + list(
+            accumulate(((m, m * c, m * c * c) for c, m in tails), lambda x, y: (x[0] + y[0], x[1] + y[1], x[2] + y[2]))
+        )
+
+        def sums(lo, hi):
+            i = 0 if lo is None else bisect_left(values, lo)
+            j = len(values) if hi is None else bisect_right(values, hi)
+            n, s1, s2 = (prefix[j][t] - prefix[i][t] for t in range(3))
+            return cn + n, cs1 + s1, cs2 + s2
+
+        n, s1, s2 = sums(low, high)
+        while True:
+            bounds = _keep_bounds(n, s1, s2, k)
+            if bounds is None:
+                return rounds
+            lo, hi = bounds
+            if low is not None:
+                lo, hi = max(lo, low), min(hi, high)
+            if a is not None and (lo > a or hi < b):
+                rounds.append((lo, hi))
+                low, high = lo, hi
+                break
+            n2, s1b, s2b = sums(lo, hi)
+            if n2 == n:
+                return rounds
+            rounds.append((lo, hi))
+            low, high = lo, hi
+            n, s1, s2 = n2, s1b, s2b
+
+
+def removal_round(cents: str, rounds: list[tuple[int, int]]):
+    """The first round whose interval excludes a cent value; NULL if none does.
+
+    The intervals are nested, so membership is monotone in the round and a
+    binary search over rounds needs only about log2(rounds) comparisons.
+    """
+    x = F.col(cents)
 
+    def inside(r: int):
+        lo, hi = rounds[r - 1]
+        return (x >= F.lit(lo)) & (x <= F.lit(hi))
 
-def removal_round(column: str, rounds: list[tuple[float, float]]):
-    """The first round whose interval excludes the value; NULL if none does."""
-    x = F.col(column).cast("double")
-    expr = None
-    for r, (low, high) in enumerate(rounds, start=1):
-        out = (x < F.lit(low)) | (x > F.lit(high))
-        expr = F.when(out, F.lit(r)) if expr is None else expr.when(out, F.lit(r))
-    return (expr if expr is not None else F.lit(None)).cast("int")
+    def search(first: int, last: int):
+        # The answer lies in first..last, where last + 1 means "never removed".
+        if first == last:
+            return F.lit(None) if first == len(rounds) + 1 else F.lit(first)
+        mid = (first + last) // 2
+        return F.when(inside(mid), search(mid + 1, last)).otherwise(search(first, mid))
+
+    return search(1, len(rounds) + 1).cast("int")
 
 
 def iterative_trimming(
@@ -135,5 +219,6 @@ def iterative_trimming(
 ) -> DataFrame:
     """``key``, the amount and ``removal_round`` for every row removed by iterated trimming."""
     rounds = trimming_rounds(df, column, k)
-    scored = df.where(F.col(column).isNotNull()).select(key, column, removal_round(column, rounds).alias("removal_round"))
+    cents = df.where(F.col(column).isNotNull()).select(key, column, _cents(column).alias("__cents"))
+    scored = cents.select(key, column, removal_round("__cents", rounds).alias("removal_round"))
     return scored.where(F.col("removal_round").isNotNull())
