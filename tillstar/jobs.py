@@ -385,7 +385,7 @@ def sampled_kpi_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.customer_segments(warehouse(spark, folder))
+    return segments.customer_segments(warehouse(spark, folder), new_folder(spark, "customer_segments"))
 
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
