@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether ``df`` holds at most ``limit`` rows (reads at most ``limit + 1``).
+
+    The limit defaults to ``BROADCAST_ROW_LIMIT`` as set when called.
+    """
+    bound = BROADCAST_ROW_LIMIT if limit is None else limit
+    return df.limit(bound + 1).count() <= bound
+
+
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``limit`` rows, else ``df`` as is.
 
     The count runs on ``df`` itself, so call this on stored or checkpointed
     tables, where counting reads only file metadata or a cached result.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, limit) else df

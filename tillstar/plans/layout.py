@@ -19,7 +19,7 @@ from tillstar.operators.integrity import key_violations
 from tillstar.operators.sizing import broadcast_if_small
 from tillstar.plans.star import STAR_SQL_CTES, Warehouse
 from tillstar.schemas import PARTITIONED_FACT_COLUMNS, WIDE_MONEY
-from tillstar.sources.tables import write_table
+from tillstar.sources.tables import release_name, write_table
 
 # Range boundaries of the date-partitioned fact: the last days of 2021, 2022
 # and 2023.  A boundary day belongs to the range on its right.
@@ -121,7 +121,7 @@ def bucket_fact(fact: DataFrame, table: str, path: str, buckets: int, by: list[s
     """
     keys = by or ["date_key", "product_key"]
     spark = fact.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    release_name(spark, table)
     (
         fact.write.format("parquet")
         .bucketBy(buckets, keys[0])

@@ -64,11 +64,25 @@ def write_table(
     writer.save(path)
 
 
+def release_name(spark: SparkSession, qualified: str) -> None:
+    """Free a catalog name held by an external table, leaving its files alone.
+
+    Dropping an external table removes only its catalog entry.  A managed
+    table owns its files, so a name held by one is refused rather than freed.
+    """
+    if not spark.catalog.tableExists(qualified):
+        return
+    kind = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Type'").first()
+    if kind is None or kind.data_type.strip().upper() != "EXTERNAL":
+        raise ValueError(f"{qualified} is a managed table; refusing to replace it")
+    spark.sql(f"DROP TABLE {qualified}")
+
+
 def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> str:
-    """Name a stored Parquet table in the catalog, replacing an older entry."""
+    """Name a stored Parquet table in the catalog, replacing an older external entry."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     qualified = f"`{namespace}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    release_name(spark, qualified)
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
     return qualified
 
