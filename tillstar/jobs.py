@@ -398,3 +398,7 @@ def amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.transaction_totals(read_staging(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_cohort_retention(warehouse(spark, folder))

@@ -358,3 +358,57 @@ SELECT transaction_id, CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(quantity) AS
        CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customer_ids
 FROM sales WHERE transaction_id IS NOT NULL GROUP BY transaction_id
 """
+
+
+def customer_cohort_retention(wh: Warehouse) -> DataFrame:
+    """Customers still buying n months after their first purchase month.
+
+    A customer (exact customer id; the guest id counts as one) belongs to the
+    cohort of the first calendar month in which it has sales rows.  For each
+    cohort and each later month offset with activity: the active customers,
+    the cohort's size and their ratio.  Active months are first reduced to
+    distinct (customer id, month) pairs, so a customer with many lines weighs
+    no more than one with few.
+    """
+    ids = wh.customers.select("customer_key", "customer_id")
+    months = wh.dates.select("date_key", (F.col("year") * 12 + F.col("month") - 1).alias("t"))
+    active = (
+        wh.fact.select("customer_key", "date_key")
+        .join(broadcast_if_small(months), "date_key")
+        .join(broadcast_if_small(ids), "customer_key")
+        .select("customer_id", "t")
+        .distinct()
+    )
+    first = active.groupBy("customer_id").agg(F.min("t").alias("t0"))
+    offsets = active.join(first, "customer_id").select(
+        "t0", (F.col("t") - F.col("t0")).alias("months_since_first")
+    )
+    counts = offsets.groupBy("t0", "months_since_first").agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = counts.where(F.col("months_since_first") == 0).select("t0", F.col("active_customers").alias("cohort_size"))
+    return (
+        counts.join(broadcast_if_small(sizes), "t0")
+        .select(
+            F.floor(F.col("t0") / 12).cast("int").alias("cohort_year"),
+            (F.col("t0") % 12 + 1).cast("int").alias("cohort_month"),
+            F.col("months_since_first").cast("int"),
+            "active_customers",
+            "cohort_size",
+            share("active_customers", "cohort_size").alias("retention"),
+        )
+        .orderBy("cohort_year", "cohort_month", "months_since_first")
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {SALES_ROWS_SQL}, a AS (
+  SELECT DISTINCT customer_id, year(sale_day) * 12 + month(sale_day) - 1 AS t FROM sales
+), f AS (SELECT customer_id, MIN(t) AS t0 FROM a GROUP BY customer_id),
+c AS (
+  SELECT f.t0, a.t - f.t0 AS k, COUNT(*) AS n FROM a JOIN f USING (customer_id) GROUP BY 1, 2
+)
+SELECT CAST(c.t0 // 12 AS INT) AS cohort_year, CAST(c.t0 % 12 + 1 AS INT) AS cohort_month,
+       CAST(c.k AS INT) AS months_since_first, CAST(c.n AS BIGINT) AS active_customers,
+       CAST(s.n AS BIGINT) AS cohort_size, CAST(c.n AS DOUBLE) / s.n AS retention
+FROM c JOIN c s ON s.t0 = c.t0 AND s.k = 0
+ORDER BY cohort_year, cohort_month, months_since_first
+"""
