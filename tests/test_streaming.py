@@ -58,3 +58,26 @@ def test_restarted_load_keeps_each_line_once(spark, split_feed):
         ).collect()
     )
     assert got == want
+
+
+def test_restarted_aggregates_count_each_line_once(spark, small_dir):
+    lines = read_feed(spark, small_dir)
+    landing = new_folder(spark, "landing_agg")
+    run = new_folder(spark, "restart_agg")
+
+    def stream():
+        return feed_stream.feed_stream(spark, landing + "/*", files_per_trigger=1)
+
+    _land(spark, lines, landing, 1, 45)
+    feed_stream.stream_daily_sales(stream(), f"{run}/daily", f"{run}/ckpt_daily")
+    feed_stream.stream_kpi_totals(stream(), f"{run}/kpi", f"{run}/ckpt_kpi")
+    _land(spark, lines, landing, 46, 70)
+    _land(spark, lines, landing, 71, 90)
+    daily = feed_stream.stream_daily_sales(stream(), f"{run}/daily", f"{run}/ckpt_daily")
+    kpi = feed_stream.stream_kpi_totals(stream(), f"{run}/kpi", f"{run}/ckpt_kpi")
+    again = feed_stream.stream_daily_sales(stream(), f"{run}/daily", f"{run}/ckpt_daily")
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in daily.collect())
+    batch_daily = feed_stream.daily_sales_totals(lines)
+    assert sorted(tuple(r) for r in daily.collect()) == sorted(tuple(r) for r in batch_daily.collect())
+    batch_kpi = feed_stream.with_cumulative_sales(feed_stream.batch_totals(lines))
+    assert [tuple(r) for r in kpi.collect()] == [tuple(r) for r in batch_kpi.collect()]
