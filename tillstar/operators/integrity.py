@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.skew import split_join
 
 
 def duplicates(df: DataFrame, by: list[str], count_name: str = "row_count") -> DataFrame:
@@ -31,8 +31,7 @@ def orphans(fact: DataFrame, dim: DataFrame, key: str, keep: list[str]) -> DataF
     Written as an anti join, which Catalyst does not derive from the usual
     outer-join-and-filter idiom.
     """
-    members = broadcast_if_small(dim.select(key).distinct())
-    return fact.join(members, key, "left_anti").select(*keep, key)
+    return split_join(fact, dim.select(key).distinct(), [key], "left_anti").select(*keep, key)
 
 
 def key_violations(df: DataFrame, primary_key: list[str]) -> DataFrame:
@@ -64,7 +63,7 @@ def merge_duplicates(
     same = reduce(lambda a, b: a & b, [dim[c].eqNullSafe(survivors[c]) for c in natural_key])
     key_map = dim.join(survivors, same).select(dim[key].alias(key), survivors["__survivor"])
     merged_dim = dim.join(key_map.where(F.col(key) == F.col("__survivor")).select(key), key, "left_semi")
-    repointed = fact.join(broadcast_if_small(key_map), key, "left").withColumn(
+    repointed = split_join(fact, key_map, [key], "left").withColumn(
         key, F.coalesce(F.col("__survivor"), F.col(key))
     )
     return merged_dim.select(dim.columns), repointed.select(fact.columns)

@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.skew import split_join_null_safe
 
 
 def _stats(df: DataFrame, column: str, group: list[str]) -> DataFrame:
@@ -56,16 +56,11 @@ def grouped_zscore_outliers(
     """Rows more than ``k`` sample deviations from their own group's mean.
 
     Per-group statistics are a partial aggregation (no group is ever gathered
-    into one task), joined back by a broadcast when their checked size allows.
+    into one task), joined back by a broadcast when their checked size allows
+    and otherwise by a join that splits off hot groups.
     """
     stats = _stats(df, column, group)
-    for i, g in enumerate(group):
-        stats = stats.withColumnRenamed(g, f"__g{i}")
-    cond = None
-    for i, g in enumerate(group):
-        term = F.col(g).eqNullSafe(F.col(f"__g{i}"))
-        cond = term if cond is None else cond & term
-    flagged = df.join(broadcast_if_small(stats), cond).where(_far(column, k))
+    flagged = split_join_null_safe(df, stats, group).where(_far(column, k))
     return flagged.select(*df.columns, F.col("__mean").alias("mean"), F.col("__sd").alias("stddev"))
 
 

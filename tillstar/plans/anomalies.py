@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.outliers import grouped_zscore_outliers, iterative_trimming, zscore_outliers
-from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.skew import split_join, split_join_null_safe
 from tillstar.plans.star import STAR_SQL_CTES, Warehouse
 from tillstar.schemas import FACT_COLUMNS
 
@@ -19,9 +19,7 @@ def sales_outliers(wh: Warehouse, k: float = 3.0) -> DataFrame:
 
 def outliers_by_category(wh: Warehouse, k: float = 3.0) -> DataFrame:
     """Fact rows more than ``k`` deviations from their own category's mean."""
-    fact = wh.fact.select("sales_id", "product_key", "total_amount").join(
-        broadcast_if_small(wh.products), "product_key"
-    )
+    fact = split_join(wh.fact.select("sales_id", "product_key", "total_amount"), wh.products, ["product_key"])
     flagged = grouped_zscore_outliers(fact, ["product_category"], "total_amount", k)
     return flagged.select(
         "sales_id",
@@ -55,18 +53,16 @@ def _robust_model(df: DataFrame, group: str, feature: str) -> DataFrame:
     so a hot group is summarised map-side rather than gathered.
     """
     medians = df.groupBy(group).agg(F.percentile_approx(feature, 0.5, 10000).alias("__median"))
-    model = medians.withColumnRenamed(group, "__group")
-    joined = df.select(group, feature).join(broadcast_if_small(model), df[group].eqNullSafe(model["__group"]))
+    joined = split_join_null_safe(df.select(group, feature), medians, [group])
     deviation = F.abs(F.col(feature) - F.col("__median"))
-    return joined.groupBy("__group").agg(
+    return joined.groupBy(group).agg(
         F.max("__median").alias(f"{feature}_median"),
         (F.percentile_approx(deviation, 0.5, 10000) * F.lit(MAD_SCALE)).alias(f"{feature}_spread"),
     )
 
 
 def _attach(df: DataFrame, model: DataFrame, group: str) -> DataFrame:
-    joined = df.join(broadcast_if_small(model), df[group].eqNullSafe(model["__group"]), "left")
-    return joined.drop("__group")
+    return split_join_null_safe(df, model, [group], "left")
 
 
 def transaction_anomaly_scores(stg: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import DEFAULT_MARGIN, money_total, profit, share
 from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.skew import split_join
 from tillstar.operators.star_agg import star_totals
 from tillstar.plans.reports import SALES_ROWS_SQL
 from tillstar.plans.star import STAR_SQL_CTES, Warehouse
@@ -40,10 +41,10 @@ def slice_sales(
             dates = dates.where(F.col("month").isin(list(months)))
         if days is not None:
             dates = dates.where(F.col("day").isin(list(days)))
-        fact = fact.join(broadcast_if_small(dates.select("date_key")), "date_key", "left_semi")
+        fact = split_join(fact, dates.select("date_key"), ["date_key"], "left_semi")
     if categories is not None:
         products = wh.products.where(F.col("product_category").isin(list(categories)))
-        fact = fact.join(broadcast_if_small(products.select("product_key")), "product_key", "left_semi")
+        fact = split_join(fact, products.select("product_key"), ["product_key"], "left_semi")
     return Warehouse(wh.customers, wh.products, wh.dates, fact.select(wh.fact.columns))
 
 

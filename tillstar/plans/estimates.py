@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.skew import split_join
 from tillstar.operators.star_agg import star_totals
 from tillstar.plans.star import Warehouse
 
@@ -24,9 +24,9 @@ def approx_distinct_customers_by_month(wh: Warehouse, rsd: float = 0.01) -> Data
     """
     ids = wh.customers.select("customer_key", "customer_id")
     months = wh.dates.select("date_key", "year", "month")
-    lines = wh.fact.select("customer_key", "date_key").join(broadcast_if_small(months), "date_key")
+    lines = split_join(wh.fact.select("customer_key", "date_key"), months, ["date_key"])
     return (
-        lines.join(broadcast_if_small(ids), "customer_key")
+        split_join(lines, ids, ["customer_key"])
         .groupBy("year", "month")
         .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
         .orderBy("year", "month")
@@ -39,7 +39,7 @@ def approx_amount_quantiles(wh: Warehouse, accuracy: int = 10000) -> DataFrame:
     The rank error is at most 1/``accuracy`` of the category's lines, and each
     value is one of its amounts.
     """
-    lines = wh.fact.select("product_key", "total_amount").join(broadcast_if_small(wh.products), "product_key")
+    lines = split_join(wh.fact.select("product_key", "total_amount"), wh.products, ["product_key"])
     q = F.percentile_approx(F.col("total_amount"), [0.5, 0.9, 0.99], accuracy)
     return (
         lines.where(F.col("total_amount").isNotNull())

@@ -23,6 +23,7 @@ from tillstar.functions.money import money_total
 from tillstar.functions.rows import all_present
 from tillstar.operators.keys import dense_keys
 from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.skew import split_join
 from tillstar.plans.star import Warehouse
 from tillstar.schemas import (
     CUSTOMER_ATTRIBUTES,
@@ -248,12 +249,9 @@ def append_lines(lines: DataFrame, location: str) -> DataFrame:
     customers = wh.customers.unionByName(new_customers.drop("load_id"))
     products = wh.products.unionByName(new_products.drop("load_id"))
     dates = wh.dates.select("date_key", "full_date").unionByName(new_dates.select("date_key", "full_date"))
-    facts = (
-        numbered.join(broadcast_if_small(customers), CUSTOMER_ATTRIBUTES)
-        .join(broadcast_if_small(products), "product_category")
-        .join(broadcast_if_small(dates), sale_day(numbered["sale_date"]) == dates["full_date"])
-        .select(*FACT_COLUMNS, "batch_no", "load_id")
-    )
+    facts = split_join(numbered.withColumn("full_date", sale_day("sale_date")), customers, CUSTOMER_ATTRIBUTES)
+    facts = split_join(facts, products, ["product_category"])
+    facts = split_join(facts, dates, ["full_date"]).select(*FACT_COLUMNS, "batch_no", "load_id")
 
     _write_loads(new_customers.select(*DIM_CUSTOMER_COLUMNS, "load_id"), f"{location}/dim_customer")
     _write_loads(new_products.select(*DIM_PRODUCT_COLUMNS, "load_id"), f"{location}/dim_product")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import sale_day
 from tillstar.operators.integrity import key_violations
-from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.skew import split_join
 from tillstar.plans.star import STAR_SQL_CTES, Warehouse
 from tillstar.schemas import PARTITIONED_FACT_COLUMNS, WIDE_MONEY
 from tillstar.sources.tables import release_name, write_table
@@ -48,8 +48,8 @@ def date_range_partition(
 
 def partitioned_fact(wh: Warehouse, boundaries: list[dt.date] = DEFAULT_BOUNDARIES) -> DataFrame:
     """The fact with its sale date, a DECIMAL(18,2) amount and its date range."""
-    days = broadcast_if_small(wh.dates.select("date_key", F.col("full_date").alias("sale_date")))
-    joined = wh.fact.join(days, "date_key")
+    days = wh.dates.select("date_key", F.col("full_date").alias("sale_date"))
+    joined = split_join(wh.fact, days, ["date_key"])
     return joined.select(
         F.col("sales_id").alias("factsales_key"),
         "customer_key",

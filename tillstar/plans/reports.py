@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import money_total, share, truncated_average
 from tillstar.functions.rows import all_present, loose_text
 from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.skew import split_join
 from tillstar.operators.star_agg import star_totals
 from tillstar.plans.star import Warehouse
 
@@ -372,13 +373,8 @@ def customer_cohort_retention(wh: Warehouse) -> DataFrame:
     """
     ids = wh.customers.select("customer_key", "customer_id")
     months = wh.dates.select("date_key", (F.col("year") * 12 + F.col("month") - 1).alias("t"))
-    active = (
-        wh.fact.select("customer_key", "date_key")
-        .join(broadcast_if_small(months), "date_key")
-        .join(broadcast_if_small(ids), "customer_key")
-        .select("customer_id", "t")
-        .distinct()
-    )
+    dated = split_join(wh.fact.select("customer_key", "date_key"), months, ["date_key"])
+    active = split_join(dated, ids, ["customer_key"]).select("customer_id", "t").distinct()
     first = active.groupBy("customer_id").agg(F.min("t").alias("t0"))
     offsets = active.join(first, "customer_id").select(
         "t0", (F.col("t") - F.col("t0")).alias("months_since_first")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.calendar import calendar_parts, sale_day
 from tillstar.functions.rows import all_present, loose_text
 from tillstar.operators.keys import dense_keys
-from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.skew import split_join
 from tillstar.schemas import (
     CUSTOMER_ATTRIBUTES,
     DIM_CUSTOMER_COLUMNS,
@@ -102,15 +102,13 @@ def fact_sales(
     ``sales_id`` numbers lines in the order of the nine staging columns;
     repeated lines each keep a row.  Measures are copied, never recomputed.
     Each dimension is broadcast only when its checked size allows; otherwise
-    the join shuffles and AQE splits skewed keys.
+    the join shuffles, with hot keys split off (``operators.skew``).
     """
     numbered = dense_keys(sales_lines(stg), "sales_id", STAGING_COLUMNS, ties=True)
-    day_keys = dates.select("date_key", "full_date")
-    joined = (
-        numbered.join(broadcast_if_small(customers), CUSTOMER_ATTRIBUTES)
-        .join(broadcast_if_small(products), "product_category")
-        .join(broadcast_if_small(day_keys), sale_day(numbered["sale_date"]) == day_keys["full_date"])
-    )
+    lines = numbered.withColumn("full_date", sale_day("sale_date"))
+    joined = split_join(lines, customers, CUSTOMER_ATTRIBUTES)
+    joined = split_join(joined, products, ["product_category"])
+    joined = split_join(joined, dates.select("date_key", "full_date"), ["full_date"])
     return joined.select(FACT_COLUMNS)
 
 
