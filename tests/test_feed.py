@@ -27,7 +27,7 @@ def test_matches_oracle(spark, sf_dir, duck, job, sql, ordered):
 def test_rerun_and_resume_add_nothing_twice(spark, small_dir):
     lines = read_feed(spark, small_dir)
     location = new_folder(spark, "append_test")
-    feed.start_appendable(jobs.warehouse(spark, small_dir), location)
+    feed.start_appendable(spark, location, jobs.shared_location(spark, small_dir))
     first = feed.append_sales_batches(lines.where("batch_no <= 30"), location)
     assert [r.batch_no for r in first.collect()] == list(range(1, 31))
     resumed = feed.append_sales_batches(lines, location).collect()

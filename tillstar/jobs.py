@@ -34,7 +34,7 @@ from tillstar.streaming import feed_stream
 from tillstar.sources.storage import new_folder
 from tillstar.sources.tables import conform, preview_table, read_feed, read_staging, retype_column, write_table
 
-_WAREHOUSES: dict[tuple[str, str], star.Warehouse] = {}
+_WAREHOUSES: dict[tuple[str, str], tuple[str, star.Warehouse]] = {}
 _LOCK = threading.Lock()
 
 
@@ -42,16 +42,26 @@ def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder
 
 
-def warehouse(spark: SparkSession, folder: str) -> star.Warehouse:
-    """The stored warehouse built from ``folder``'s staging table, built once per session."""
+def _shared(spark: SparkSession, folder: str) -> tuple[str, star.Warehouse]:
     key = _key(spark, folder)
     with _LOCK:
         if key not in _WAREHOUSES:
-            built = star.store_warehouse(star.build_star(read_staging(spark, folder)), new_folder(spark, "warehouse"))
-            _WAREHOUSES[key] = built
+            location = new_folder(spark, "warehouse")
+            built = star.store_warehouse(star.build_star(read_staging(spark, folder)), location)
+            _WAREHOUSES[key] = (location, built)
         return _WAREHOUSES[key]
 
 
+def warehouse(spark: SparkSession, folder: str) -> star.Warehouse:
+    """The stored warehouse built from ``folder``'s staging table, built once per session."""
+    return _shared(spark, folder)[1]
+
+
+def shared_location(spark: SparkSession, folder: str) -> str:
+    """Where the shared warehouse of ``folder`` is stored."""
+    return _shared(spark, folder)[0]
+
+
 # ---------------------------------------------------------------- star build
 
 
@@ -316,7 +326,7 @@ def monthly_sales_with_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_sales_batch(spark: SparkSession, folder: str) -> DataFrame:
     location = new_folder(spark, "appendable_warehouse")
-    feed.start_appendable(warehouse(spark, folder), location)
+    feed.start_appendable(spark, location, shared_location(spark, folder))
     return feed.append_sales_batches(read_feed(spark, folder), location)
 
 

@@ -4,10 +4,11 @@ Appending keeps the warehouse consistent with applying batches one at a time,
 in batch order, but computes all pending batches in one set-based pass: each
 new member's first batch decides its key, so numbering ``(first batch,
 natural key)`` from the current maximum gives exactly the keys a sequential
-load would.  Every table of an appendable warehouse is partitioned by
-``load_id``; a load writes its own partitions with dynamic overwrite and is
-committed by a row in the load log, so a rerun or a restart after a crash
-rewrites identical partitions and never doubles a row.
+load would.  An appendable warehouse references its base warehouse in place
+and keeps appended rows in tables partitioned by ``load_id``; a load writes
+its own partitions with dynamic overwrite and is committed by a row in the
+load log, so a rerun or a restart after a crash rewrites identical partitions
+and never doubles a row.
 """
 
 from __future__ import annotations
@@ -128,6 +129,7 @@ def monthly_sales_with_feed(stg: DataFrame, feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- appendable warehouse
 
 LOG = "_loads"
+BASE = "_base"
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("fact_rows_added", T.LongType()),
@@ -182,28 +184,47 @@ def committed_loads(spark: SparkSession, location: str) -> list[int]:
     return [r.load_id for r in load_log(spark, location).select("load_id").collect()]
 
 
+def _base_location(spark: SparkSession, location: str) -> str | None:
+    path = f"{location}/{BASE}"
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).first().location
+
+
 def read_appendable(spark: SparkSession, location: str) -> Warehouse:
-    """The committed contents of an appendable warehouse."""
+    """The committed contents of an appendable warehouse: its base plus committed loads.
+
+    The base warehouse is read in place, never copied; appended loads live in
+    ``load_id`` partitions and only those in the load log are read.
+    """
     done = committed_loads(spark, location)
+    base = _base_location(spark, location)
     tables = []
     for name in ["dim_customer", "dim_product", "dim_date", "fact_sales"]:
+        schema = _schema_of(spark, name)
         path = f"{location}/{name}"
         if path_exists(spark, path):
-            df = spark.read.schema(_schema_of(spark, name)).parquet(path).where(F.col("load_id").isin(done))
+            loads = spark.read.schema(schema).parquet(path).where(F.col("load_id").isin(done))
         else:
-            df = spark.createDataFrame([], _schema_of(spark, name))
-        tables.append(df.select(_TABLE_COLUMNS[name]))
+            loads = spark.createDataFrame([], schema)
+        loads = loads.select(_TABLE_COLUMNS[name])
+        if base is not None:
+            stored = spark.read.parquet(f"{base}/{name}")
+            if name == "fact_sales":
+                stored = stored.withColumn("batch_no", F.lit(None).cast("int"))
+            loads = stored.select(_TABLE_COLUMNS[name]).unionByName(loads)
+        tables.append(loads)
     return Warehouse(*tables)
 
 
-def start_appendable(wh: Warehouse, location: str) -> None:
-    """Store a built warehouse as load 0 of an appendable warehouse."""
-    spark = wh.fact.sparkSession
-    for name, df in wh.tables().items():
-        rows = df.withColumn("batch_no", F.lit(None).cast("int")) if name == "fact_sales" else df
-        _write_loads(rows.withColumn("load_id", F.lit(0).cast("bigint")), f"{location}/{name}")
-    base = spark.createDataFrame([(None, None, None, None, None, None, 0)], LOG_SCHEMA)
-    _write_loads(base, f"{location}/{LOG}")
+def start_appendable(spark: SparkSession, location: str, base: str | None) -> None:
+    """Start an appendable warehouse at ``location`` on a stored base warehouse.
+
+    The base (a folder written by ``store_warehouse``, or None for an empty
+    start) is referenced, not copied, and must not change while loads are
+    appended.
+    """
+    spark.createDataFrame([(base,)], "location string").write.mode("overwrite").parquet(f"{location}/{BASE}")
 
 
 def _max_key(df: DataFrame, key: str) -> int:
