@@ -15,6 +15,9 @@ distributed:
 4. broadcast the offsets (their size is the partition count, a bound we chose)
    and add each row's offset to its position.
 
+An input proven small by a row count (such as the category list) skips all
+this and is numbered by one window in one task.
+
 Rows that tie on every order column are indistinguishable, so any order among
 them gives the same table; an extra tie-break column lets the range
 partitioner split a run of identical rows over several tasks instead of
@@ -26,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizing import fits_broadcast
 from tillstar.sources.storage import ensure_checkpoint_dir
 
 _POS = "__pos"
@@ -34,6 +38,10 @@ _TIE = "__tie"
 _OFFSET = "__offset"
 _LOW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+# Inputs of at most this many rows are numbered in one task by a plain window;
+# the count that proves the bound reads at most one row more.
+SMALL_INPUT_ROWS = 100_000
+
 
 def _order(columns: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
@@ -54,10 +62,14 @@ def dense_keys(
     when whole rows can repeat.  The key column comes first in the result.
     """
     spark = df.sparkSession
+    order = _order(order_by)
+    if partitions is None and fits_broadcast(df, SMALL_INPUT_ROWS):
+        # Few enough rows (checked) for one task: number them in a single window.
+        numbered = df.withColumn(key, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("bigint"))
+        return numbered.select(key, *df.columns)
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = df
-    order = _order(order_by)
     if ties:
         staged = staged.withColumn(_TIE, F.monotonically_increasing_id())
         order = order + [F.col(_TIE)]

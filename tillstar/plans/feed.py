@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,9 +138,19 @@ LOG_SCHEMA = T.StructType(
         T.StructField("new_dates", T.LongType()),
         T.StructField("first_sales_id", T.LongType()),
         T.StructField("last_sales_id", T.LongType()),
+        T.StructField("max_customer_key", T.LongType()),
+        T.StructField("max_product_key", T.LongType()),
+        T.StructField("max_date_key", T.LongType()),
+        T.StructField("max_sales_id", T.LongType()),
         T.StructField("load_id", T.LongType()),
     ]
 )
+_MAXIMA = [
+    ("max_customer_key", "customer_key", "new_customers"),
+    ("max_product_key", "product_key", "new_products"),
+    ("max_date_key", "date_key", "new_dates"),
+    ("max_sales_id", "sales_id", "fact_rows_added"),
+]
 
 _TABLE_COLUMNS = {
     "dim_customer": DIM_CUSTOMER_COLUMNS,
@@ -222,21 +232,36 @@ def start_appendable(spark: SparkSession, location: str, base: str | None) -> No
 
     The base (a folder written by ``store_warehouse``, or None for an empty
     start) is referenced, not copied, and must not change while loads are
-    appended.
+    appended.  Its largest keys are read once and kept in the load log as
+    load 0, so appends never rescan the base tables for them.
     """
     spark.createDataFrame([(base,)], "location string").write.mode("overwrite").parquet(f"{location}/{BASE}")
-
-
-def _max_key(df: DataFrame, key: str) -> int:
-    return df.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).first().m
-
-
-def _new_members(pending: DataFrame, dim: DataFrame, attrs: list[str], key: str) -> DataFrame:
+    maxima = [0, 0, 0, 0]
+    if base is not None:
+        tables = ["dim_customer", "dim_product", "dim_date", "fact_sales"]
+        maxima = [
+            spark.read.parquet(f"{base}/{t}").agg(F.coalesce(F.max(k), F.lit(0)).alias("m")).first().m
+            for t, (_, k, _) in zip(tables, _MAXIMA)
+        ]
+    row = (None, None, None, None, None, None, *maxima, 0)
+    _write_loads(spark.createDataFrame([row], LOG_SCHEMA), f"{location}/{LOG}")
+
+
+def _current_maxima(spark: SparkSession, location: str) -> dict[str, int]:
+    """The largest keys after the latest committed load (zeros when none)."""
+    log = load_log(spark, location)
+    latest = log.orderBy(F.col("load_id").desc()).limit(1).collect()
+    if not latest:
+        return {m: 0 for m, _, _ in _MAXIMA}
+    return {m: latest[0][m] or 0 for m, _, _ in _MAXIMA}
+
+
+def _new_members(pending: DataFrame, dim: DataFrame, attrs: list[str], key: str, start: int) -> DataFrame:
     firsts = pending.groupBy(*attrs).agg(F.min("load_id").alias("load_id"))
     known = dim.select(*attrs)
     same = reduce(lambda a, b: a & b, [firsts[c].eqNullSafe(known[c]) for c in attrs])
     unseen = firsts.join(broadcast_if_small(known), same, "left_anti")
-    return dense_keys(unseen, key, ["load_id"] + attrs, start=_max_key(dim, key) + 1)
+    return dense_keys(unseen, key, ["load_id"] + attrs, start=start)
 
 
 def append_lines(lines: DataFrame, location: str) -> DataFrame:
@@ -256,16 +281,21 @@ def append_lines(lines: DataFrame, location: str) -> DataFrame:
     if not loads:
         return spark.createDataFrame([], LOG_SCHEMA)
     wh = read_appendable(spark, location)
+    top = _current_maxima(spark, location)
 
     days = pending.withColumn("full_date", sale_day("sale_date"))
-    new_customers = _new_members(pending, wh.customers, CUSTOMER_ATTRIBUTES, "customer_key")
-    new_products = _new_members(pending, wh.products, ["product_category"], "product_key")
-    new_days = _new_members(days, wh.dates.select("date_key", "full_date"), ["full_date"], "date_key")
+    new_customers = _new_members(
+        pending, wh.customers, CUSTOMER_ATTRIBUTES, "customer_key", top["max_customer_key"] + 1
+    )
+    new_products = _new_members(pending, wh.products, ["product_category"], "product_key", top["max_product_key"] + 1)
+    new_days = _new_members(
+        days, wh.dates.select("date_key", "full_date"), ["full_date"], "date_key", top["max_date_key"] + 1
+    )
     new_dates = new_days.select("date_key", "full_date", *calendar_parts("full_date"), "load_id")
 
     loadable = pending.where(all_present())
     numbered = dense_keys(
-        loadable, "sales_id", ["load_id"] + STAGING_COLUMNS, start=_max_key(wh.fact, "sales_id") + 1, ties=True
+        loadable, "sales_id", ["load_id"] + STAGING_COLUMNS, start=top["max_sales_id"] + 1, ties=True
     )
     customers = wh.customers.unionByName(new_customers.drop("load_id"))
     products = wh.products.unionByName(new_products.drop("load_id"))
@@ -290,7 +320,7 @@ def append_lines(lines: DataFrame, location: str) -> DataFrame:
         return df.groupBy("load_id").agg(F.count(F.lit(1)).alias(name))
 
     ids = spark.createDataFrame([(int(x),) for x in loads], "load_id bigint")
-    summary = (
+    counted = (
         ids.join(added, "load_id", "left")
         .join(members(new_customers, "new_customers"), "load_id", "left")
         .join(members(new_products, "new_products"), "load_id", "left")
@@ -305,6 +335,14 @@ def append_lines(lines: DataFrame, location: str) -> DataFrame:
             "load_id",
         )
     )
+    # Running maxima over the loads of this call: one row per load, so the
+    # window is bounded by the number of loads.
+    upto = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, 0)
+    summary = counted.select(
+        *[c for c in counted.columns if c != "load_id"],
+        *[(F.lit(top[m]) + F.sum(n).over(upto)).cast("bigint").alias(m) for m, _, n in _MAXIMA],
+        "load_id",
+    )
     _write_loads(summary, f"{location}/{LOG}")
     return load_log(spark, location).where(F.col("load_id").isin(loads))
 
