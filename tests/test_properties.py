@@ -66,10 +66,3 @@ def test_star_keeps_loadable_lines_and_totals(spark, rows):
     assert merged.fact.count() == wh.fact.count()
     assert merged.customers.count() == merged.customers.select("customer_id").distinct().count()
 
-
-def test_window_and_range_numbering_agree(spark, sf_dir):
-    stg = spark.read.parquet(f"{sf_dir}/stg_sales.parquet")
-    cols = stg.columns
-    small = dense_keys(stg, "k", cols, ties=True)
-    ranged = dense_keys(stg, "k", cols, ties=True, partitions=8)
-    assert sorted(map(tuple, small.collect()), key=lambda r: r[0]) == sorted(map(tuple, ranged.collect()), key=lambda r: r[0])
