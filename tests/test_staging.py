@@ -45,3 +45,24 @@ def test_import_quarantines_the_first_failing_field(spark):
     assert good[7].customer_id is None and good[7].quantity is None
     bad = {r.record_no: r.failing_field for r in spark.read.parquet(f"{run}/bad").collect()}
     assert bad == {2: "sale_date", 3: "sale_date", 4: "quantity", 5: "price_per_unit", 6: "transaction_id"}
+
+
+def test_insert_by_name_casts_and_reorders(spark):
+    from decimal import Decimal
+
+    import pytest
+    from pyspark.errors import ArithmeticException
+
+    from tillstar.sources.tables import create_table, insert_by_name
+
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS insert_test")
+    create_table(
+        spark, "insert_test.cards", "selection_id BIGINT, total_sales DECIMAL(10,2), note STRING",
+        new_folder(spark, "insert_table"),
+    )
+    rows = spark.createDataFrame([(12.5, 3)], "total_sales double, selection_id int")
+    insert_by_name(rows, "insert_test.cards")
+    assert [tuple(r) for r in spark.table("insert_test.cards").collect()] == [(3, Decimal("12.50"), None)]
+    too_big = spark.createDataFrame([(1e12, 4)], "total_sales double, selection_id int")
+    with pytest.raises(ArithmeticException):
+        insert_by_name(too_big, "insert_test.cards")

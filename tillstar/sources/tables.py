@@ -87,6 +87,28 @@ def register_table(spark: SparkSession, namespace: str, name: str, path: str) ->
     return qualified
 
 
+def create_table(spark: SparkSession, qualified: str, ddl: str, path: str, partition_by: list[str] | None = None) -> None:
+    """Create a typed Parquet table at ``path`` from a column DDL string."""
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet{parts} LOCATION '{path}'")
+
+
+def insert_by_name(df: DataFrame, qualified: str, overwrite: bool = False) -> None:
+    """Insert ``df`` into a stored table, matching columns by name.
+
+    Each column is cast to the table's declared type under ANSI rules, so a
+    value that does not fit raises instead of being stored as NULL; columns the
+    table has but ``df`` lacks are stored as NULL.  ``insertInto`` binds by
+    position, so the columns are put in the table's order first.
+    """
+    target = df.sparkSession.table(qualified).schema
+    have = set(df.columns)
+    ordered = [
+        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields
+    ]
+    df.select(ordered).write.insertInto(qualified, overwrite=overwrite)
+
+
 def retype_column(df: DataFrame, column: str, data_type: str | T.DataType) -> DataFrame:
     """Change one column's type in place, keeping its position and every row."""
     return df.select([F.col(c).cast(data_type).alias(c) if c == column else F.col(c) for c in df.columns])
