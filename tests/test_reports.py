@@ -26,6 +26,8 @@ ORDERED = [
     (jobs.top_customers_by_category, reports.TOP_CUSTOMERS_BY_CATEGORY_SQL),
     (jobs.category_mix_by_age_group, reports.CATEGORY_MIX_BY_AGE_GROUP_SQL),
     (jobs.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
+    (jobs.returns_by_category, reports.RETURNS_BY_CATEGORY_SQL),
+    (jobs.basket_size_distribution, reports.BASKET_SIZE_DISTRIBUTION_SQL),
     (jobs.kpi_cards, dashboard.KPI_CARDS_SQL),
     (jobs.profit_by_weekday, dashboard.PROFIT_BY_WEEKDAY_SQL),
     (jobs.transactions_by_weekday, dashboard.TRANSACTIONS_BY_WEEKDAY_SQL),

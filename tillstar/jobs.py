@@ -412,3 +412,11 @@ def transaction_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_cohort_retention(warehouse(spark, folder))
+
+
+def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.returns_by_category(warehouse(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.basket_size_distribution(read_staging(spark, folder))

@@ -408,3 +408,68 @@ SELECT CAST(c.t0 // 12 AS INT) AS cohort_year, CAST(c.t0 % 12 + 1 AS INT) AS coh
 FROM c JOIN c s ON s.t0 = c.t0 AND s.k = 0
 ORDER BY cohort_year, cohort_month, months_since_first
 """
+
+
+def returns_by_category(wh: Warehouse) -> DataFrame:
+    """Returned units and refunded amounts per category, beside gross sales.
+
+    A return is a sales line with a negative quantity (a NULL quantity is not
+    one).  ``return_share`` is the
+    refunded amount over the gross amount of the category's other lines.
+    """
+    lines = split_join(
+        wh.fact.select("product_key", "quantity", "total_amount"), wh.products, ["product_key"]
+    )
+    back = F.coalesce(F.col("quantity") < 0, F.lit(False))
+    t = lines.groupBy("product_category").agg(
+        F.count(F.when(back, 1)).alias("return_lines"),
+        F.coalesce(F.sum(F.when(back, -F.col("quantity").cast("bigint"))), F.lit(0)).alias("returned_units"),
+        money_total(F.coalesce(F.sum(F.when(back, -F.col("total_amount"))), F.lit(0))).alias("refunded_amount"),
+        money_total(F.sum(F.when(~back, F.col("total_amount")))).alias("gross_sales"),
+    )
+    return t.select("*", share("refunded_amount", "gross_sales").alias("return_share")).orderBy(
+        F.col("refunded_amount").desc(), "product_category"
+    )
+
+
+RETURNS_BY_CATEGORY_SQL = f"""
+WITH {SALES_ROWS_SQL}
+SELECT product_category,
+       CAST(COUNT(*) FILTER (WHERE quantity < 0) AS BIGINT) AS return_lines,
+       CAST(COALESCE(SUM(-quantity) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS returned_units,
+       CAST(COALESCE(SUM(-total_amount) FILTER (WHERE quantity < 0), 0) AS DECIMAL(38,2)) AS refunded_amount,
+       CAST(SUM(total_amount) FILTER (WHERE NOT (quantity < 0) OR quantity IS NULL) AS DECIMAL(38,2)) AS gross_sales,
+       CAST(COALESCE(SUM(-total_amount) FILTER (WHERE quantity < 0), 0) AS DOUBLE)
+         / NULLIF(CAST(SUM(total_amount) FILTER (WHERE NOT (quantity < 0) OR quantity IS NULL) AS DOUBLE), 0)
+         AS return_share
+FROM sales GROUP BY product_category ORDER BY refunded_amount DESC, product_category
+"""
+
+
+def basket_size_distribution(stg: DataFrame) -> DataFrame:
+    """How many transactions have 1, 2, 3 … sales lines, with their average amount.
+
+    Baskets come from ``transaction_totals``; the distribution is a second
+    aggregation over one row per basket.
+    """
+    baskets = transaction_totals(stg)
+    return (
+        baskets.groupBy("lines")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            money_total(F.sum("amount")).alias("total_amount"),
+            F.avg(F.col("amount").cast("double")).alias("average_amount"),
+        )
+        .orderBy("lines")
+    )
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {SALES_ROWS_SQL}, b AS (
+  SELECT transaction_id, COUNT(*) AS lines, SUM(total_amount) AS amount
+  FROM sales WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+)
+SELECT CAST(lines AS BIGINT) AS lines, CAST(COUNT(*) AS BIGINT) AS transactions,
+       CAST(SUM(amount) AS DECIMAL(38,2)) AS total_amount, AVG(CAST(amount AS DOUBLE)) AS average_amount
+FROM b GROUP BY lines ORDER BY lines
+"""
