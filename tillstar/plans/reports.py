@@ -414,8 +414,8 @@ def returns_by_category(wh: Warehouse) -> DataFrame:
     """Returned units and refunded amounts per category, beside gross sales.
 
     A return is a sales line with a negative quantity (a NULL quantity is not
-    one).  ``return_share`` is the
-    refunded amount over the gross amount of the category's other lines.
+    one).  ``return_share`` is the refunded amount over the gross amount of
+    the category's other lines.
     """
     lines = split_join(
         wh.fact.select("product_key", "quantity", "total_amount"), wh.products, ["product_key"]
