@@ -68,3 +68,24 @@ def test_bucketed_fact_joins_without_shuffle(spark, sf_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Exchange" not in plan
     assert a.count() == fact.count()
+
+
+def _file_ranges(df, column):
+    import pyspark.sql.functions as F
+
+    spans = df.groupBy(F.input_file_name().alias("f")).agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
+    return sorted((r.lo, r.hi) for r in spans.collect())
+
+
+def test_clustered_files_hold_disjoint_date_ranges(spark, sf_dir):
+    ranges = _file_ranges(jobs.cluster_fact(spark, sf_dir), "date_key")
+    assert len(ranges) > 1
+    assert all(prev[1] <= nxt[0] for prev, nxt in zip(ranges, ranges[1:]))
+
+
+def test_lookup_files_hold_disjoint_id_ranges(spark, sf_dir):
+    path = new_folder(spark, "lookup_ranges")
+    layout.store_customer_lookup(jobs.warehouse(spark, sf_dir).customers, path)
+    ranges = _file_ranges(spark.read.parquet(path).where("customer_id IS NOT NULL"), "customer_id")
+    assert len(ranges) > 1
+    assert all(prev[1] <= nxt[0] for prev, nxt in zip(ranges, ranges[1:]))
