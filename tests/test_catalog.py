@@ -29,3 +29,19 @@ def test_profile_of_awkward_and_empty_tables(spark):
     rows = {(r.table_name, r.column_name): (r.data_type, r.column_value_count)
             for r in profile_columns(spark, {"odd": odd, "empty": empty}).collect()}
     assert rows == {("odd", "a b"): ("int", 1), ("odd", "a.b"): ("string", 1), ("empty", "k"): ("bigint", 0)}
+
+
+def test_namespace_metadata_keeps_every_snapshot(spark, small_dir):
+    import datetime as dt
+
+    from tillstar.plans.profiling import metadata_history, refresh_namespace_metadata
+
+    stg = read_staging(spark, small_dir)
+    star.build_warehouse(stg, new_folder(spark, "meta_wh"), namespace="meta_test")
+    path = new_folder(spark, "dw_metadata")
+    first = refresh_namespace_metadata(spark, "meta_test", path, dt.datetime(2027, 1, 1))
+    second = refresh_namespace_metadata(spark, "meta_test", path, dt.datetime(2027, 1, 2))
+    assert first.count() == second.count() == 21
+    history = metadata_history(spark, path)
+    assert history.select("snapshot").distinct().count() == 2
+    assert {r.created_date.day for r in history.select("created_date").distinct().collect()} == {1, 2}

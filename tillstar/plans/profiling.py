@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.profile import profile_columns, profile_sql, stamped
+from tillstar.operators.profile import catalog_tables, profile_columns, profile_sql, stamped
 from tillstar.plans.star import STAR_SQL_CTES
 from tillstar.sources.tables import write_table
 
@@ -40,6 +40,16 @@ def refresh_metadata(
     return spark.read.parquet(leaf).select(METADATA_COLUMNS)
 
 
+def refresh_namespace_metadata(
+    spark: SparkSession, namespace: str, metadata_path: str, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Profile every stored table of a catalog namespace into the metadata table.
+
+    Temporary views and a table named ``dw_metadata`` are skipped.
+    """
+    return refresh_metadata(spark, catalog_tables(spark, namespace, skip=("dw_metadata",)), metadata_path, as_of)
+
+
 def metadata_history(spark: SparkSession, metadata_path: str) -> DataFrame:
     """Every snapshot in the metadata table, with its ``snapshot`` id."""
     return spark.read.parquet(metadata_path)
