@@ -160,7 +160,7 @@ def stream_kpi_totals(lines: DataFrame, sink: str, checkpoint: str) -> DataFrame
     return with_cumulative_sales(latest_version(lines.sparkSession, sink))
 
 
-def reference_statistics(fact: DataFrame) -> tuple[float | None, float | None]:
+def historical_statistics(fact: DataFrame) -> tuple[float | None, float | None]:
     """Mean and sample standard deviation of the historical line amounts."""
     row = fact.agg(
         F.avg(F.col("total_amount").cast("double")).alias("mean"),
@@ -170,7 +170,7 @@ def reference_statistics(fact: DataFrame) -> tuple[float | None, float | None]:
 
 
 def outlier_alerts(lines: DataFrame, mean: float | None, stddev: float | None, k: float = 3.0) -> DataFrame:
-    """Lines whose amount lies more than ``k`` deviations from the reference mean."""
+    """Lines whose amount lies more than ``k`` deviations from the historical mean."""
     if mean is None or not stddev:
         return lines.where(F.lit(False)).select(
             "batch_no", "file_name", "transaction_id", "total_amount", F.lit(None).cast("double").alias("z_score")
@@ -191,7 +191,7 @@ def stream_outlier_alerts(
     lines: DataFrame, fact: DataFrame, sink: str, checkpoint: str, k: float = 3.0
 ) -> DataFrame:
     """Write an alert for every streamed line far from the historical amounts."""
-    mean, sd = reference_statistics(fact)
+    mean, sd = historical_statistics(fact)
     query = (
         outlier_alerts(lines, mean, sd, k)
         .writeStream.format("parquet")
