@@ -66,3 +66,13 @@ def test_star_keeps_loadable_lines_and_totals(spark, rows):
     assert merged.fact.count() == wh.fact.count()
     assert merged.customers.count() == merged.customers.select("customer_id").distinct().count()
 
+
+
+def test_partition_sizing_follows_the_data_within_bounds(spark, sf_dir):
+    from tillstar.operators.sizing import MAX_PARTITION_FACTOR, sized_partitions
+
+    stg = spark.read.parquet(f"{sf_dir}/stg_sales.parquet")
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sized_partitions(stg) == floor
+    assert floor < sized_partitions(stg, 2**16) <= floor * MAX_PARTITION_FACTOR
+    assert sized_partitions(stg, 1) == floor * MAX_PARTITION_FACTOR

@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizing import sized_partitions
 from tillstar.sources.storage import ensure_checkpoint_dir
 
 _POS = "__pos"
@@ -55,7 +56,7 @@ def dense_keys(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or sized_partitions(df)
     staged = df
     order = _order(order_by)
     if ties:

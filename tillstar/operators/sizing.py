@@ -26,3 +26,46 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     tables, where counting reads only file metadata or a cached result.
     """
     return F.broadcast(df) if fits_broadcast(df, limit) else df
+
+
+# Range-partitioned layouts use at most this many times the session's shuffle
+# partitions, which also bounds the per-partition offset table of dense keys.
+MAX_PARTITION_FACTOR = 16
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` from file sizes (no job runs), if available.
+
+    Without table statistics the estimate of an aggregate is an upper bound.
+    """
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:  # the estimate is only a sizing hint
+        return None
+
+
+def sized_partitions(df: DataFrame, target_bytes: int | None = None) -> int:
+    """How many partitions keep each near ``target_bytes`` of ``df``.
+
+    The target defaults to the session's advisory partition size.  The result
+    lies between ``spark.sql.shuffle.partitions`` and ``MAX_PARTITION_FACTOR``
+    times it, so small inputs keep the usual parallelism and large ones get
+    partitions that fit in memory.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if target_bytes is None:
+        target_bytes = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    size = estimated_bytes(df)
+    if size is None:
+        return floor
+    wanted = -(-size // max(target_bytes, 1))
+    return int(min(max(floor, wanted), floor * MAX_PARTITION_FACTOR))
+
+
+def _bytes(text: str) -> int:
+    units = {"b": 1, "k": 2**10, "kb": 2**10, "m": 2**20, "mb": 2**20, "g": 2**30, "gb": 2**30}
+    t = text.strip().lower()
+    digits = "".join(ch for ch in t if ch.isdigit())
+    unit = t[len(digits):].strip() or "b"
+    return int(digits) * units.get(unit, 1)

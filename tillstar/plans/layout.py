@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import sale_day
 from tillstar.operators.integrity import key_violations
+from tillstar.operators.sizing import sized_partitions
 from tillstar.operators.skew import split_join
 from tillstar.plans.star import STAR_SQL_CTES, Warehouse
 from tillstar.schemas import PARTITIONED_FACT_COLUMNS, WIDE_MONEY
@@ -25,6 +26,10 @@ from tillstar.sources.tables import release_name, write_table
 # and 2023.  A boundary day belongs to the range on its right.
 DEFAULT_BOUNDARIES = [dt.date(2021, 12, 31), dt.date(2022, 12, 31), dt.date(2023, 12, 31)]
 
+# Target size of one laid-out file: large enough for efficient scans, small
+# enough that statistics skip most of a table.
+_FILE_BYTES = 256 * 2**20
+
 
 def range_number(day: Column, boundaries: list[dt.date] = DEFAULT_BOUNDARIES) -> Column:
     """1 + the number of boundaries on or before ``day``; NULL for a NULL day."""
@@ -107,7 +112,7 @@ def cluster_fact(fact: DataFrame, path: str, by: list[str] | None = None, files:
     """
     keys = by or ["date_key", "product_key"]
     spark = fact.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files or sized_partitions(fact, _FILE_BYTES)
     laid_out = fact.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     write_table(laid_out, path)
     return spark.read.parquet(path)
@@ -139,7 +144,7 @@ def store_customer_lookup(customers: DataFrame, path: str, files: int | None = N
     id, so a lookup skips files and row groups by statistics and by filter.
     """
     spark = customers.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files or sized_partitions(customers, _FILE_BYTES)
     laid_out = customers.repartitionByRange(n, "customer_id").sortWithinPartitions("customer_id")
     write_table(laid_out, path, options={"parquet.bloom.filter.enabled#customer_id": "true"})
 
