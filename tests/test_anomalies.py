@@ -102,3 +102,23 @@ def test_trimming_phases_match_brute_force(spark, monkeypatch, limit):
     got = {r.id: r.removal_round for r in iterative_trimming(_amounts(spark, values), "id").collect()}
     assert got == _brute_trim(values)
     assert len(got) > 10
+
+
+def test_injected_entry_errors_are_found(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    staged = spark.read.parquet(f"{small_dir}/stg_sales.parquet").where(
+        "quantity > 0 AND price_per_unit > 0 AND total_amount = quantity * price_per_unit"
+    )
+    # Made-up entry errors: forty clean lines charged ten times their amount.
+    victims = staged.orderBy("transaction_id", "product_category", "total_amount").limit(40)
+    errors = victims.select(
+        F.lit(-7).cast("bigint").alias("transaction_id"),
+        *[c for c in staged.columns if c not in ("transaction_id", "total_amount")],
+        (F.col("total_amount") * 10).cast("decimal(10,2)").alias("total_amount"),
+    ).select(staged.columns)
+    scored = anomalies.transaction_anomaly_scores(staged.unionByName(errors))
+    caught = scored.where("transaction_id = -7 AND is_anomaly").count()
+    false_alarms = scored.where("transaction_id <> -7 AND is_anomaly").count()
+    assert caught == 40
+    assert false_alarms <= 0.05 * staged.count()

@@ -82,3 +82,13 @@ def test_forecast_has_horizon_rows_per_category(spark, small_dir):
     out = jobs.monthly_sales_forecast(spark, small_dir)
     cats = jobs.warehouse(spark, small_dir).fact.select("product_key").distinct().count()
     assert out.count() == 3 * cats
+
+
+def test_forecast_recovers_a_seasonal_series(spark):
+    season = [0.8, 0.9, 1.0, 1.1, 1.2, 1.0, 0.9, 1.0, 1.1, 1.0, 0.9, 1.1]
+    rows = [("Toys", y, m, 1000.0 * season[m - 1]) for y in (2022, 2023) for m in range(1, 13)]
+    hist = spark.createDataFrame(rows, "product_category string, year int, month int, y double")
+    hist = hist.selectExpr("*", "year * 12 + month - 1 AS t")
+    got = forecast.monthly_sales_forecast_from_history(hist, 3).collect()
+    assert [(r.year, r.month) for r in got] == [(2024, 1), (2024, 2), (2024, 3)]
+    assert [round(r.forecast_sales, 6) for r in got] == [round(1000.0 * s, 6) for s in season[:3]]

@@ -81,3 +81,22 @@ def test_restarted_aggregates_count_each_line_once(spark, small_dir):
     assert sorted(tuple(r) for r in daily.collect()) == sorted(tuple(r) for r in batch_daily.collect())
     batch_kpi = feed_stream.with_cumulative_sales(feed_stream.batch_totals(lines))
     assert [tuple(r) for r in kpi.collect()] == [tuple(r) for r in batch_kpi.collect()]
+
+
+def test_restarted_alerts_are_written_once(spark, small_dir):
+    lines = read_feed(spark, small_dir)
+    fact = jobs.warehouse(spark, small_dir).fact
+    landing = new_folder(spark, "landing_alerts")
+    run = new_folder(spark, "restart_alerts")
+
+    def stream():
+        return feed_stream.feed_stream(spark, landing + "/*", files_per_trigger=1)
+
+    _land(spark, lines, landing, 1, 40)
+    feed_stream.stream_outlier_alerts(stream(), fact, f"{run}/alerts", f"{run}/ckpt")
+    _land(spark, lines, landing, 41, 90)
+    feed_stream.stream_outlier_alerts(stream(), fact, f"{run}/alerts", f"{run}/ckpt")
+    got = feed_stream.stream_outlier_alerts(stream(), fact, f"{run}/alerts", f"{run}/ckpt")
+    mean, sd = feed_stream.historical_statistics(fact)
+    want = feed_stream.outlier_alerts(lines, mean, sd)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

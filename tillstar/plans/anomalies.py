@@ -38,26 +38,41 @@ def iterative_outlier_trimming(wh: Warehouse, k: float = 3.0) -> DataFrame:
 # Scale that turns a median absolute deviation into a standard-deviation
 # estimate for normally distributed data.
 MAD_SCALE = 1.4826
-# Robust z-score above which a line is flagged.
-ANOMALY_THRESHOLD = 3.5
+# Width of the 10th–90th percentile range of a normal distribution in standard
+# deviations.
+DECILE_SCALE = 2.5631
+# Combined robust score above which a line is flagged; on the sales lines this
+# flags roughly the most unusual 1-2 %, while a line charged ten times its
+# quantity × price scores in the hundreds.
+ANOMALY_THRESHOLD = 5.0
 # Smallest spread each feature may have, so a feature that is nearly constant
 # (most lines charge exactly quantity × price) does not turn tiny differences
-# into huge scores: 5 % in price, one unit of quantity, 2 % of the amount.
-SPREAD_FLOORS = {"log_price": 0.05, "qty": 1.0, "amount_gap": 0.02}
+# into huge scores: 5 % in price, a quarter step of log quantity, 2 % of the amount.
+SPREAD_FLOORS = {"log_price": 0.05, "qty": 0.25, "amount_gap": 0.02}
 
 
 def _robust_model(df: DataFrame, group: str, feature: str) -> DataFrame:
-    """Per-group median and scaled median absolute deviation of a feature.
+    """Per-group median and robust spread of a feature.
 
-    Two approximate-quantile aggregations, each a mergeable sketch per group,
-    so a hot group is summarised map-side rather than gathered.
+    The spread is the larger of the scaled median absolute deviation and the
+    inter-decile range over 2.563 (both estimate a standard deviation for
+    normal data); the second keeps discrete features, such as quantities that
+    are mostly 1, from getting a zero spread.  Both come from approximate
+    quantile sketches merged per group, so a hot group is summarised map-side.
     """
-    medians = df.groupBy(group).agg(F.percentile_approx(feature, 0.5, 10000).alias("__median"))
+    q = F.percentile_approx(feature, [0.1, 0.5, 0.9], 10000)
+    medians = df.groupBy(group).agg(q.alias("__q")).select(
+        group,
+        F.col("__q")[1].alias("__median"),
+        ((F.col("__q")[2] - F.col("__q")[0]) / F.lit(DECILE_SCALE)).alias("__decile_spread"),
+    )
     joined = split_join_null_safe(df.select(group, feature), medians, [group])
     deviation = F.abs(F.col(feature) - F.col("__median"))
     return joined.groupBy(group).agg(
         F.max("__median").alias(f"{feature}_median"),
-        (F.percentile_approx(deviation, 0.5, 10000) * F.lit(MAD_SCALE)).alias(f"{feature}_spread"),
+        F.greatest(
+            F.percentile_approx(deviation, 0.5, 10000) * F.lit(MAD_SCALE), F.max("__decile_spread")
+        ).alias(f"{feature}_spread"),
     )
 
 
@@ -69,17 +84,18 @@ def transaction_anomaly_scores(stg: DataFrame) -> DataFrame:
     """Score every staged line by how far it strays from the sales themselves.
 
     The model is learned from the data: per product category, the median and
-    the median absolute deviation of the log unit price and of the quantity,
+    the median absolute deviation of the log unit price and of the log size of
+    the quantity (returns count by their size),
     and over all lines those of the relative gap between the charged amount
     and quantity × price.  Each feature becomes a robust z-score; the line's
-    score is their root sum of squares, and lines above 3.5 are flagged.
+    score is their root sum of squares, and lines above 5 are flagged.
     Every staged line is scored; a NULL feature contributes nothing.
     """
     expected = F.col("quantity").cast("double") * F.col("price_per_unit").cast("double")
     features = stg.select(
         "*",
         F.when(F.col("price_per_unit") > 0, F.log(F.col("price_per_unit").cast("double"))).alias("log_price"),
-        F.col("quantity").cast("double").alias("qty"),
+        F.log1p(F.abs(F.col("quantity").cast("double"))).alias("qty"),
         (F.abs(F.col("total_amount").cast("double") - expected) / F.greatest(F.abs(expected), F.lit(0.01))).alias(
             "amount_gap"
         ),
