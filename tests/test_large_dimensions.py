@@ -28,3 +28,10 @@ def test_build_and_reports_without_broadcasts(spark, sf_dir, duck, no_broadcast)
     assert_matches(reports.sales_by_customer(wh), duck, reports.SALES_BY_CUSTOMER_SQL, ordered=True)
     assert_matches(reports.category_mix_by_age_group(wh), duck, reports.CATEGORY_MIX_BY_AGE_GROUP_SQL, ordered=True)
     assert_matches(dashboard.kpi_cards(wh), duck, dashboard.KPI_CARDS_SQL)
+
+
+def test_resent_lines_without_broadcasts(spark, sf_dir, duck, no_broadcast):
+    from tillstar import jobs
+    from tillstar.plans import feed
+
+    assert_matches(jobs.feed_resent_rows(spark, sf_dir), duck, feed.FEED_RESENT_ROWS_SQL)

@@ -23,7 +23,7 @@ from tillstar.functions.calendar import calendar_parts, sale_day
 from tillstar.functions.money import money_total
 from tillstar.functions.rows import all_present
 from tillstar.operators.keys import dense_keys
-from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.sizing import broadcast_if_small, fits_broadcast
 from tillstar.operators.skew import split_join
 from tillstar.plans.star import Warehouse
 from tillstar.schemas import (
@@ -57,23 +57,55 @@ def feed_late_rows(feed: DataFrame, stg: DataFrame) -> DataFrame:
     )
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, columns: list[str], prefix: str):
+    return reduce(lambda x, y: x & y, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in columns])
+
+
 def feed_resent_rows(feed: DataFrame, stg: DataFrame) -> DataFrame:
     """Lines delivered more than once across the initial import and the feed.
 
-    Both tables are tagged and grouped together on the nine staging values
-    (NULL equal to NULL); the grouping combines copies map-side, so a line
-    repeated very often never lands whole on one task.
+    A line is the nine staging values, NULL equal to NULL.  The feed is
+    grouped first (copies combine map-side).  When its distinct lines pass the
+    broadcast size check, the staging table is only scanned and filtered
+    against them in each task, so just the matching staging lines are
+    aggregated; otherwise both tables are tagged and grouped together.
     """
-    tagged = stg.select(*STAGING_COLUMNS, F.lit(None).cast("int").alias("batch_no")).unionByName(
-        feed.select(*STAGING_COLUMNS, "batch_no")
-    )
-    grouped = tagged.groupBy(*STAGING_COLUMNS).agg(
-        F.count(F.when(F.col("batch_no").isNull(), 1)).alias("staging_copies"),
-        F.count("batch_no").alias("feed_copies"),
+    feed_lines = feed.groupBy(*STAGING_COLUMNS).agg(
+        F.count(F.lit(1)).alias("feed_copies"),
         F.min("batch_no").alias("first_batch"),
         F.max("batch_no").alias("last_batch"),
     )
-    return grouped.where((F.col("feed_copies") >= 1) & (F.col("staging_copies") + F.col("feed_copies") >= 2))
+    if fits_broadcast(feed_lines):
+        keys = feed_lines.select([F.col(c).alias(f"__f_{c}") for c in STAGING_COLUMNS])
+        matched = stg.join(F.broadcast(keys), _null_safe_on(stg, keys, STAGING_COLUMNS, "__f_"), "left_semi")
+        staged = matched.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("staging_copies"))
+        staged = staged.select([F.col(c).alias(f"__s_{c}") for c in STAGING_COLUMNS] + ["staging_copies"])
+        joined = feed_lines.join(F.broadcast(staged), _null_safe_on(feed_lines, staged, STAGING_COLUMNS, "__s_"), "left")
+        grouped = joined.select(
+            *STAGING_COLUMNS,
+            F.coalesce(F.col("staging_copies"), F.lit(0)).alias("staging_copies"),
+            "feed_copies",
+            "first_batch",
+            "last_batch",
+        )
+    else:
+        tagged = stg.select(*STAGING_COLUMNS, F.lit(None).cast("int").alias("batch_no")).unionByName(
+            feed.select(*STAGING_COLUMNS, "batch_no")
+        )
+        grouped = tagged.groupBy(*STAGING_COLUMNS).agg(
+            F.count(F.when(F.col("batch_no").isNull(), 1)).alias("staging_copies"),
+            F.count("batch_no").alias("feed_copies"),
+            F.min("batch_no").alias("first_batch"),
+            F.max("batch_no").alias("last_batch"),
+        )
+    result = grouped.where((F.col("feed_copies") >= 1) & (F.col("staging_copies") + F.col("feed_copies") >= 2))
+    return result.select(
+        *STAGING_COLUMNS,
+        F.col("staging_copies").cast("bigint"),
+        F.col("feed_copies").cast("bigint"),
+        "first_batch",
+        "last_batch",
+    )
 
 
 def feed_batch_summary(feed: DataFrame) -> DataFrame:
