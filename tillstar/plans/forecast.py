@@ -1,14 +1,15 @@
 """Monthly sales forecast per product category: trend times seasonality.
 
 The monthly history per category is small (categories × months), so the
-model fits with plain aggregates: an ordinary least-squares trend over the
-month index, and a seasonal index per calendar month, the mean ratio of
-actual to trend.  The forecast for a future month is trend × index.
+model fits with plain aggregates and per-category windows: seasonal indices
+by the ratio to a centred 12-month moving average, and an ordinary
+least-squares trend through the deseasonalised sales.  The forecast for a
+future month is trend × index.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.star_agg import star_totals
@@ -33,12 +34,40 @@ def monthly_sales_forecast(wh: Warehouse, horizon: int = 3) -> DataFrame:
 
 
 def monthly_sales_forecast_from_history(hist: DataFrame, horizon: int = 3) -> DataFrame:
-    """The forecast from a history of ``product_category, year, month, t, y`` rows."""
-    fit = hist.groupBy("product_category").agg(
-        F.count(F.lit(1)).alias("n"),
+    """The forecast from a history of ``product_category, year, month, t, y`` rows.
+
+    Seasonal indices come from the ratio of each month's sales to the centred
+    2×12 moving average around it (defined where the thirteen surrounding
+    months all exist), averaged per calendar month and normalised to a mean
+    of 1; months without a ratio get index 1.  The trend is an ordinary
+    least-squares line through the deseasonalised sales.  Windows run per
+    category over its months, so each holds at most the months of history.
+    """
+    by_t = Window.partitionBy("product_category").orderBy("t")
+    ma = (
+        F.sum("y").over(by_t.rangeBetween(-5, 5))
+        + F.lit(0.5) * F.coalesce(F.sum("y").over(by_t.rangeBetween(-6, -6)), F.lit(0.0))
+        + F.lit(0.5) * F.coalesce(F.sum("y").over(by_t.rangeBetween(6, 6)), F.lit(0.0))
+    ) / F.lit(12.0)
+    span = F.count(F.lit(1)).over(by_t.rangeBetween(-6, 6))
+    ratios = hist.select("*", F.when((span == 13) & (ma > 0), F.col("y") / ma).alias("ratio"))
+    raw_index = ratios.groupBy("product_category", "month").agg(F.avg("ratio").alias("raw_index"))
+    per_category = Window.partitionBy("product_category")
+    index = raw_index.select(
+        "product_category",
+        "month",
+        F.coalesce(
+            F.col("raw_index") / F.avg("raw_index").over(per_category), F.lit(1.0)
+        ).alias("seasonal_index"),
+    )
+    adjusted = hist.join(index, ["product_category", "month"], "left").withColumn(
+        "seasonal_index", F.coalesce("seasonal_index", F.lit(1.0))
+    )
+    adjusted = adjusted.withColumn("level", F.col("y") / F.col("seasonal_index"))
+    fit = adjusted.groupBy("product_category").agg(
         F.avg("t").alias("t_mean"),
-        F.avg("y").alias("y_mean"),
-        F.covar_pop("t", "y").alias("cov"),
+        F.avg("level").alias("y_mean"),
+        F.covar_pop("t", "level").alias("cov"),
         F.var_pop("t").alias("var"),
         F.max("t").alias("t_last"),
     )
@@ -49,12 +78,6 @@ def monthly_sales_forecast_from_history(hist: DataFrame, horizon: int = 3) -> Da
         slope.alias("slope"),
         (F.col("y_mean") - slope * F.col("t_mean")).alias("intercept"),
     )
-    fitted = hist.join(trend, "product_category").withColumn(
-        "level", F.col("intercept") + F.col("slope") * F.col("t")
-    )
-    seasonal = fitted.groupBy("product_category", "month").agg(
-        F.avg(F.when(F.col("level") > 0, F.col("y") / F.col("level"))).alias("seasonal_index")
-    )
     future = trend.select(
         "*", F.explode(F.sequence(F.col("t_last") + 1, F.col("t_last") + horizon)).alias("t")
     ).select(
@@ -64,7 +87,7 @@ def monthly_sales_forecast_from_history(hist: DataFrame, horizon: int = 3) -> Da
         (F.col("intercept") + F.col("slope") * F.col("t")).alias("trend"),
     )
     return (
-        future.join(seasonal, ["product_category", "month"], "left")
+        future.join(index, ["product_category", "month"], "left")
         .select(
             "product_category",
             "year",
