@@ -45,3 +45,18 @@ def test_namespace_metadata_keeps_every_snapshot(spark, small_dir):
     history = metadata_history(spark, path)
     assert history.select("snapshot").distinct().count() == 2
     assert {r.created_date.day for r in history.select("created_date").distinct().collect()} == {1, 2}
+
+
+def test_metadata_stamp_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from tillstar.operators.profile import stamped
+
+    base = spark.createDataFrame([("t", "c", "int", 1)], "table_name string, column_name string, data_type string, column_value_count bigint")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = stamped(base, dt.datetime(2027, 1, 1)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.created_date == dt.datetime(2027, 1, 1) == row.last_modified_date

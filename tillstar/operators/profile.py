@@ -60,7 +60,8 @@ def stamped(profile: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
 
     Without ``as_of`` the session's local time at evaluation is used.
     """
-    stamp = F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    # The stamp goes through its text form so no time zone can shift it.
+    stamp = F.localtimestamp() if as_of is None else F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     return profile.withColumn("created_date", stamp).withColumn("last_modified_date", stamp)
 
 
