@@ -30,3 +30,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[j.__name__ for j, _, _ in CASES])
 def test_matches_oracle(spark, sf_dir, duck, job, sql, ordered):
     assert_matches(job(spark, sf_dir), duck, sql, ordered=ordered)
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark, sf_dir, duck):
+    from tillstar.plans import feed
+    from tillstar.sources.tables import read_feed, read_staging
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        stg = read_staging(spark, sf_dir)
+        assert_matches(star.dim_date(stg), duck, star.DIM_DATE_SQL)
+        assert_matches(feed.feed_late_rows(read_feed(spark, sf_dir), stg), duck, feed.FEED_LATE_ROWS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
