@@ -172,3 +172,13 @@ def test_retype_and_overflow(spark):
     big = CSV.splitlines()[0] + "\n1,2023-05-01,C1,Female,30,Toys,1,100000000,1.00\n"
     with pytest.raises(ArithmeticException):
         stage_sales(spark, _csv(spark, big), "csv").collect()
+
+
+def test_csv_columns_bind_by_name(spark, staged):
+    lines = CSV.strip().splitlines()
+    header = lines[0].split(",")
+    order = list(reversed(range(len(header))))
+    shuffled = "\n".join(",".join(line.split(",")[i] for i in order) for line in lines) + "\n"
+    restaged = stage_sales(spark, _csv(spark, shuffled), "csv")
+    assert restaged.columns == staged.columns
+    assert sorted(rows(restaged), key=str) == sorted(rows(staged), key=str)
