@@ -44,3 +44,13 @@ def test_dates_do_not_depend_on_the_session_time_zone(spark, sf_dir, duck):
         assert_matches(feed.feed_late_rows(read_feed(spark, sf_dir), stg), duck, feed.FEED_LATE_ROWS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_loose_classes_account_for_every_exact_member(spark, sf_dir):
+    from tillstar.sources.tables import read_staging
+
+    stg = read_staging(spark, sf_dir)
+    loose = star.dim_product_loose_collation(stg)
+    total = loose.agg({"spellings": "sum", "staging_rows": "sum"}).first()
+    assert total["sum(spellings)"] == star.dim_product(stg).count()
+    assert total["sum(staging_rows)"] == stg.count()

@@ -76,11 +76,15 @@ def dim_product_loose_collation(stg: DataFrame) -> DataFrame:
     """Product classes under the equality that ignores case and trailing spaces.
 
     Returns ``product_key, category_norm, spellings, staging_rows``: the
-    folded text, how many raw spellings fold into it and how many staged rows
-    carry one of them.
+    folded text, how many raw spellings fold into it (NULL counts as the one
+    spelling of the NULL class, so the spellings sum to the members of the
+    exact product dimension) and how many staged rows carry one of them.
     """
     classes = stg.groupBy(loose_text("product_category").alias("category_norm")).agg(
-        F.countDistinct("product_category").alias("spellings"),
+        (
+            F.countDistinct("product_category")
+            + F.max(F.col("product_category").isNull().cast("int"))
+        ).alias("spellings"),
         F.count(F.lit(1)).alias("staging_rows"),
     )
     return dense_keys(classes, "product_key", ["category_norm"])
@@ -204,7 +208,7 @@ FACT_SALES_SQL = f"WITH {STAR_SQL_CTES} SELECT * FROM f ORDER BY sales_id"
 DIM_PRODUCT_LOOSE_COLLATION_SQL = """
 WITH k AS (
   SELECT regexp_replace(lower(product_category), ' +$', '') AS category_norm,
-         CAST(COUNT(DISTINCT product_category) AS BIGINT) AS spellings,
+         CAST(COUNT(DISTINCT product_category) + MAX(CAST(product_category IS NULL AS INT)) AS BIGINT) AS spellings,
          CAST(COUNT(*) AS BIGINT) AS staging_rows
   FROM stg_sales GROUP BY 1
 )
