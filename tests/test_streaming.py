@@ -58,6 +58,16 @@ def test_restarted_load_keeps_each_line_once(spark, split_feed):
         ).collect()
     )
     assert got == want
+    from tillstar.plans import feed
+
+    wh = feed.read_appendable(spark, f"{run}/wh")
+    for dim, key, attrs in [
+        (wh.customers, "customer_key", ["customer_id", "gender", "age"]),
+        (wh.products, "product_key", ["product_category"]),
+        (wh.dates, "date_key", ["full_date"]),
+    ]:
+        n = dim.count()
+        assert dim.select(key).distinct().count() == n == dim.select(*attrs).distinct().count()
 
 
 def test_restarted_aggregates_count_each_line_once(spark, small_dir):
