@@ -300,6 +300,8 @@ def append_lines(lines: DataFrame, location: str) -> DataFrame:
     """Append pending loads of staged lines to an appendable warehouse.
 
     ``lines`` holds the nine staging columns, ``batch_no`` and ``load_id``.
+    Load ids identify loads within one appendable warehouse, so one location
+    is fed by one kind of loader (feed batches or one stream's micro-batches).
     Loads already in the log are skipped.  New members are keyed from each
     dimension's maximum plus one in (first load, natural key) order, NULLs
     first; loadable lines are numbered from the maximum ``sales_id`` plus one
