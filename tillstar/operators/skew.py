@@ -2,12 +2,13 @@
 
 A shuffle join sends every row of a key to one task, so a key holding a third
 of the rows would load a third of the work onto one task.  ``split_join``
-first counts the big side per key (a partial aggregation, combined map-side),
-calls a key hot when it holds more than a quarter of an average shuffle
-partition, and joins the hot keys' rows through a broadcast of just their
-matching rows of the other side.  There are at most four hot keys per shuffle
-partition, so that broadcast has a proven bound; every other key takes the
-ordinary shuffle join.  Rows with a NULL key never match, so they skip the
+counts the keys of a seeded 1 % sample of the big side, calls a key hot when
+its estimated rows exceed half of a quarter of an average shuffle partition,
+and joins the hot keys' rows through a broadcast of just their matching rows
+of the other side.  At most eight keys per shuffle partition can pass that
+test, so the broadcast has a proven bound; every other key takes the ordinary
+shuffle join.  The split is exact whatever the sample finds: a missed hot key
+only joins through the shuffle (where AQE's skew handling still applies).  Rows with a NULL key never match, so they skip the
 join entirely instead of piling into the partition NULL hashes to.
 """
 
@@ -20,8 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.operators.sizing import fits_broadcast
+from tillstar.sources.storage import ensure_checkpoint_dir
 
 HOT_KEYS_PER_PARTITION = 4
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 17
 
 
 def _null_key(on: list[str]):
@@ -37,12 +41,15 @@ def split_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inne
     if fits_broadcast(small):
         return big.join(F.broadcast(small), on, how)
     spark = big.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = big.where(~_null_key(on))
-    counts = keyed.groupBy(*on).agg(F.count(F.lit(1)).alias("__rows"))
-    total = counts.agg(F.sum("__rows").alias("n")).first().n or 0
-    threshold = max(1, total // (HOT_KEYS_PER_PARTITION * parts))
-    hot = counts.where(F.col("__rows") > threshold).select(*on)
+    sample = keyed.sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
+    counts = sample.groupBy(*on).agg(F.count(F.lit(1)).alias("__rows")).checkpoint(eager=True)
+    sampled = counts.agg(F.sum("__rows").alias("n")).first().n or 0
+    # A hot key's sampled rows, scaled up, exceed half a hot key's share.
+    threshold = sampled / (2 * HOT_KEYS_PER_PARTITION * parts)
+    hot = counts.where(F.col("__rows") > F.lit(threshold)).select(*on)
     hot_small = small.join(F.broadcast(hot), on, "left_semi")
     hot_rows = keyed.join(F.broadcast(hot), on, "left_semi").join(F.broadcast(hot_small), on, how)
     cold_rows = keyed.join(F.broadcast(hot), on, "left_anti").join(small, on, how)
