@@ -60,3 +60,18 @@ def test_metadata_stamp_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row.created_date == dt.datetime(2027, 1, 1) == row.last_modified_date
+
+
+def test_shared_root_without_a_checkpoint_setting(spark, monkeypatch):
+    from tillstar.sources import storage
+
+    monkeypatch.setattr(storage, "_ROOTS", {})
+    original = spark.conf.get
+
+    def unset(key, default=None):
+        return default if key == "spark.checkpoint.dir" else original(key, default)
+
+    monkeypatch.setattr(spark.conf, "get", unset)
+    root = storage.shared_root(spark)
+    assert root and storage.shared_root(spark) == root
+    assert storage.new_folder(spark, "x").startswith(root + "/tillstar/x-")

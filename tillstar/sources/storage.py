@@ -18,22 +18,33 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset, a
-    local session gets a fresh temporary folder; a cluster session must name
-    one, because a machine-local folder is invisible to other executors.
+    Reads ``spark.checkpoint.dir`` from the session, else the context's
+    checkpoint folder if one was set.  When neither exists, a local session
+    gets a fresh temporary folder (also made its checkpoint folder); a
+    cluster session must name one, because a machine-local folder is
+    invisible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="tillstar-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app not in _ROOTS:
+        existing = sc.getCheckpointDir()
+        if existing:
+            _ROOTS[app] = existing.rstrip("/")
+        elif not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        else:
+            _ROOTS[app] = tempfile.mkdtemp(prefix="tillstar-")
+            sc.setCheckpointDir(f"{_ROOTS[app]}/checkpoints")
+    return _ROOTS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
