@@ -6,8 +6,10 @@ Parquet.  Each job reads its whole table and applies one operator to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.llm import language_model
 from tillstar.llm.similar import similar_sets
 
 
@@ -19,3 +21,16 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by a Jaccard similarity of 0.85 or more on 4-word shingles."""
     found = similar_sets(_table(spark, folder, "documents"), n=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a document is kept from training: one fold of ``folds``, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
+
+
+def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    model = language_model.train(docs.where(~_held_out(7)))
+    scores = language_model.score_texts(docs, model)
+    return scores.select("doc_id", _held_out(7).alias("held_out"), *scores.columns[1:])
