@@ -6,10 +6,12 @@ Parquet.  Each job reads its whole table and applies one operator to it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import language_model
+from tillstar.llm import chat, language_model, licences, mixing, packing
 from tillstar.llm.similar import similar_sets
 
 
@@ -34,3 +36,25 @@ def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.train(docs.where(~_held_out(7)))
     scores = language_model.score_texts(docs, model)
     return scores.select("doc_id", _held_out(7).alias("held_out"), *scores.columns[1:])
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.scan_licences(_table(spark, folder, "documents"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations as training windows and digest what the windows hold."""
+    return chat.conversation_digest(chat.chat_windows(conversations))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in sequences of 2048, by the tokenizer in ``TOKENIZER_DIR``."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer, size=2048)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix with source weights 5, 2, 1."""
+    mixed = mixing.mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1), most_repeats=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")

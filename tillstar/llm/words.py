@@ -80,10 +80,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array, separators: np.ndarray = _SPACE) -> Words:
-    """Find and hash the lower-cased words of every row."""
+def split_words(column: pa.Array, separators: np.ndarray = _SPACE, lower: bool = True) -> Words:
+    """Find and hash the words of every row, with A-Z lower-cased unless told otherwise."""
     data, offsets = text_bytes(column)
-    data = _LOWER[data]
+    if lower:
+        data = _LOWER[data]
     inside = ~separators[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
