@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.storage import cut
-from tillstar.llm.words import split_words, text_slices
+from tillstar.llm.words import split_words, text_bytes, text_slices
 
 OPEN_SEQUENCES = 512
 LEFT_PER_TASK = 200_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 
 @lru_cache(maxsize=4)
@@ -38,49 +38,77 @@ def _tokenizer(path: str):
 class WordTokens:
     """Token ids of whole texts, each distinct word encoded once.
 
-    White space separates words for this kind of tokenizer, so a text's ids are
-    those of its words in order.
+    For a tokenizer that lower-cases, drops white space and never joins ASCII
+    letters with marks, a text's ids are those of its words and marks in order.
+    New words are encoded many at a time, with a mark between them that tells
+    their ids apart.
     """
 
+    BETWEEN = b"|"
+    TOGETHER = 512
+
     def __init__(self, path: str, end_id: int):
         self.tokenizer, self.end_id = _tokenizer(path), end_id
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.between = self._ids([self.BETWEEN.decode()])[0][0]
         self._reset()
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _reset(self) -> None:
         self.place: dict[int, int] = {}
-        self.pool = [np.array([self.end_id], dtype=np.uint32)]
-        self.lengths, self.size = [1], 1
+        self.pool = np.array([self.end_id], dtype=np.uint32)
+        self.lengths = np.array([1])
+
+    def _add(self, names: list[int], words: list[bytes]) -> None:
+        alone = [i for i, w in enumerate(words) if self.BETWEEN in w]
+        apart = set(alone)
+        together = [i for i in range(len(words)) if i not in apart] if alone else list(range(len(words)))
+        joined = [together[i : i + self.TOGETHER] for i in range(0, len(together), self.TOGETHER)]
+        mark = b" " + self.BETWEEN + b" "
+        texts = [(mark.join(words[i] for i in part) + mark).decode() for part in joined]
+        ids = np.fromiter((x for found in self._ids(texts) for x in found), dtype=np.uint32)
+        ends = np.flatnonzero(ids == self.between)
+        lengths = [np.diff(ends, prepend=-1) - 1]
+        pool = [ids[ids != self.between]]
+        for found in self._ids([words[i].decode() for i in alone]):
+            lengths.append(np.array([len(found)]))
+            pool.append(np.array(found, dtype=np.uint32))
+        order = together + alone
+        self.place.update(zip((names[i] for i in order), range(len(self.lengths), len(self.lengths) + len(order))))
+        self.lengths = np.concatenate([self.lengths, *lengths])
+        self.pool = np.concatenate([self.pool, *pool])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, each followed by the end id, and where each row starts."""
-        if len(self.place) > CACHED_WORDS:
+        raw = text_bytes(column)[0].tobytes()
+        special = any(t in raw for t in self.special)  # written out in a text; must stay whole, in its own case
+        if special or len(self.place) > CACHED_WORDS:
             self._reset()
-        words = split_words(column, lower=False)
+        words = split_words(column, lower=not special, marks=not special)
         names, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         names = names.tolist()
         new = [i for i, h in enumerate(names) if h not in self.place]
         if new:
             data = words.data.tobytes()
             spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-            encoded = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)
-            for i, e in zip(new, encoded):
-                ids = np.array(e.ids, dtype=np.uint32)
-                self.place[names[i]] = len(self.lengths)
-                self.lengths.append(len(ids))
-                self.pool.append(ids)
-            self.pool = [np.concatenate(self.pool)]
-        lengths = np.array(self.lengths)
+            self._add([names[i] for i in new], [data[a:b] for a, b in spans])
+        place = np.array([self.place[h] for h in names], dtype=np.int64)
+        lengths, pool = self.lengths, self.pool
+        if special:
+            self._reset()
         starts = np.cumsum(lengths) - lengths
         rows = len(words.first) - 1
         edge = words.first + np.arange(rows + 1)
         entry = np.zeros(edge[-1], dtype=np.int64)  # entry 0 is the end id
         inside = np.ones(len(entry), dtype=bool)
         inside[edge[1:] - 1] = False
-        entry[inside] = np.array([self.place[h] for h in names], dtype=np.int64)[which] if names else 0
+        entry[inside] = place[which]
         n = lengths[entry]
         ends = np.cumsum(n)
         at = np.arange(ends[-1]) + np.repeat(starts[entry] - (ends - n), n)
-        return self.pool[0][at], np.append(0, ends)[edge]
+        return pool[at], np.append(0, ends)[edge]
 
 
 class OpenSequences:

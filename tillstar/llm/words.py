@@ -80,13 +80,28 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array, separators: np.ndarray = _SPACE, lower: bool = True) -> Words:
-    """Find and hash the words of every row, with A-Z lower-cased unless told otherwise."""
+def mark_edges(data: np.ndarray) -> np.ndarray:
+    """Where a lower-cased word can also be cut: between ASCII letters and ASCII marks or digits.
+
+    There is no cut after an apostrophe, which may belong to the letters behind it.
+    """
+    letter, mark = (data >= 0x61) & (data <= 0x7A), data < 0x61
+    mark |= (data > 0x7A) & (data < 0x80)
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[1:-1] = (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:] & (data[:-1] != 0x27))
+    return edge
+
+
+def split_words(column: pa.Array, separators: np.ndarray = _SPACE, lower: bool = True, marks: bool = False) -> Words:
+    """Find and hash the words of every row, with A-Z lower-cased unless told otherwise.
+
+    With ``marks``, words are also cut at ``mark_edges``.
+    """
     data, offsets = text_bytes(column)
     if lower:
         data = _LOWER[data]
     inside = ~separators[data]
-    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge = mark_edges(data) if marks else np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     before = np.ones(len(data), dtype=bool)
     before[1:] = ~inside[:-1]
