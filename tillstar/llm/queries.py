@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import chat, language_model, licences, mixing, packing
+from tillstar.llm import chat, language_id, language_model, licences, mixing, packing, personal_data
 from tillstar.llm.similar import similar_sets
 
 
@@ -58,3 +58,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix with source weights 5, 2, 1."""
     mixed = mixing.mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1), most_repeats=3)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from labelled text of three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    samples = language_id.sample_languages(docs.where(~_held_out(4)))
+    found = language_id.identify_languages(docs.select("doc_id", "text"), samples)
+    return found.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_bits")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers."""
+    return personal_data.find_personal_data(_table(spark, folder, "documents"))
