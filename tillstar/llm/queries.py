@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import chat, language_id, language_model, licences, mixing, packing, personal_data
+from tillstar.llm import chat, language_id, language_model, licences, mixing, packing, personal_data, spot_signatures, top_vectors
 from tillstar.llm.similar import similar_sets
 
 
@@ -71,3 +71,25 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds e-mail and IP addresses, card and phone numbers."""
     return personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products for every hundredth vector, over all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_vectors.top_vectors(vectors, F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def fingerprint_edits(edited: DataFrame) -> DataFrame:
+    """Fingerprint texts beside an edited version and the text that follows.
+
+    Reads ``doc_id``, ``text``, ``edited_text`` and ``next_text``; the likeness of
+    the first fingerprint to the other two tells how far an edit can be traced.
+    """
+    told = edited.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited_sha256", F.sha2("edited_text", 256))
+    marked = spot_signatures.fingerprints(
+        told, {"text": "fingerprint", "edited_text": "edited_fingerprint", "next_text": "next_fingerprint"}
+    ).drop("text", "edited_text", "next_text")
+    near = spot_signatures.compare(
+        marked, {"near_edited": ("fingerprint", "edited_fingerprint"), "near_next": ("fingerprint", "next_fingerprint")}
+    )
+    return near.drop("next_fingerprint")

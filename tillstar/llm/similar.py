@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.graph import components
@@ -332,8 +332,8 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     Reads columns ``doc_id`` and ``text``; any others are ignored.  Returns one
     row per input row: ``doc_id``, ``n_shingles`` (distinct shingles),
     ``component_id`` (the smallest doc_id reachable over similar pairs, the
-    document's own included) and ``node`` (a hash of the shingle set; equal sets
-    share it).  A text with fewer than ``n`` words is one shingle; a null text or
+    document's own included), ``node`` (a hash of the shingle set; equal sets
+    share it) and ``group`` (a hash that names the component).  A text with fewer than ``n`` words is one shingle; a null text or
     one without words has none, a null ``node``, and is linked with nothing.
     Repeated rows are kept and linked with each other.  A null doc_id never
     names a component that has another id.  An empty table gives an empty result.
@@ -363,9 +363,43 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     groups = components(links)
     joined = members.join(groups, "node").select("node", "lowest_id", "component")
     named = joined.groupBy("component").agg(F.min("lowest_id").alias("linked_id"))
-    linked = joined.join(named, "component").select("node", "linked_id")
+    linked = joined.join(named, "component").select("node", "linked_id", "component")
     own_ids = profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("own_id"))
-    names = own_ids.join(linked, "node", "left").select("node", F.coalesce("linked_id", "own_id").alias("set_id"))
+    names = own_ids.join(linked, "node", "left").select(
+        "node", F.coalesce("linked_id", "own_id").alias("set_id"), F.coalesce("component", "node").alias("group")
+    )
     return profiles.join(names, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("component_id"), "node"
+        "doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("component_id"), "node", "group"
+    )
+
+
+def _mark_sets(n: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = shingle_sets(split_words(batch.column("text")), n)
+            nodes = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
+            yield pa.record_batch([*batch.columns, nodes], names=[*batch.schema.names, "shingle_node"])
+
+    return run
+
+
+def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each similar group, the one with the smallest doc_id.
+
+    All columns stay.  Texts without words are similar to nothing, so they all
+    stay; of rows that are repeated one stays.
+    """
+    found = similar_sets(docs, n, percent).where("node is not null")
+    first = F.struct(F.col("doc_id").isNull().alias("a"), F.col("doc_id").alias("id"), F.col("node").alias("node"))
+    kept = found.groupBy("group").agg(F.min(first).alias("kept")).select(
+        F.col("kept.node").alias("kept_node"), F.col("kept.id").alias("kept_id")
+    )
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    marked = docs.mapInArrow(_mark_sets(n), f"{fields}, shingle_node long").withColumn(
+        "set_key", F.coalesce("shingle_node", F.xxhash64("doc_id"))  # texts without words must not meet in one task
     )
+    joined = marked.join(kept, marked["set_key"] == kept["kept_node"], "left")
+    stays = F.col("shingle_node").isNull() | (F.col("kept_node").isNotNull() & F.col("doc_id").eqNullSafe(F.col("kept_id")))
+    again = F.row_number().over(Window.partitionBy("set_key").orderBy("doc_id"))
+    rows = joined.where(stays).withColumn("again", again)
+    return rows.where(F.col("shingle_node").isNull() | (F.col("again") == 1)).select(*docs.columns)
