@@ -209,9 +209,22 @@ def _groups(values: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _edge_table(links: list[np.ndarray]) -> pa.Table:
-    pairs = np.concatenate(links) if links else np.zeros((0, 2), dtype=np.int64)
-    pairs = np.unique(pairs, axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    """Links as a table, without any whose ends earlier ones connect."""
+    pairs = np.unique(np.concatenate(links), axis=0) if links else np.zeros((0, 2), dtype=np.int64)
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := parent.get(x, x)) != x:
+            parent[x] = x = parent.get(up, up)
+        return x
+
+    new = np.zeros(len(pairs), dtype=bool)
+    for i, (a, b) in enumerate(pairs.tolist()):
+        a, b = root(a), root(b)
+        if a != b:
+            parent[b] = a
+            new[i] = True
+    return pa.table({"a": pairs[new, 0], "b": pairs[new, 1]})
 
 
 def _likely(percent: int):
@@ -316,10 +329,16 @@ def _candidate_links(docs: DataFrame, profiles: DataFrame, n: int, percent: int)
     )
     known = profiles.where("histogram is not null").dropDuplicates(["node"]).select("node", "n_shingles", "histogram")
     units = 1 + shared.count() // SIGNATURE_ROWS
+    # Signatures of one group of copies mostly have the same lowest set.  They are compared together, so
+    # that the group is linked once and not once for each signature; a large group is dealt into shares.
+    narrow_load = load.where(F.col("n") <= WIDE_SIGNATURE)
+    shares = narrow_load.groupBy("lowest").agg(F.ceil(F.sum("n") / SIGNATURE_ROWS).alias("shares"))
+    dealt = narrow_load.join(shares, "lowest").select(
+        "signature", F.pmod(F.xxhash64("lowest", F.pmod("signature", "shares")), F.lit(units)).alias("unit")
+    )
     narrow = (
-        shared.join(load.where(F.col("n") <= WIDE_SIGNATURE), "signature", "left_semi")
+        shared.join(dealt, "signature")
         .join(known, "node")
-        .withColumn("unit", F.pmod(F.xxhash64("signature"), F.lit(units)))
         .groupBy("unit")
         .applyInArrow(_likely(percent), "a long, b long")
     )
