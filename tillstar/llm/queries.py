@@ -86,10 +86,6 @@ def fingerprint_edits(edited: DataFrame) -> DataFrame:
     the first fingerprint to the other two tells how far an edit can be traced.
     """
     told = edited.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited_sha256", F.sha2("edited_text", 256))
-    marked = spot_signatures.fingerprints(
-        told, {"text": "fingerprint", "edited_text": "edited_fingerprint", "next_text": "next_fingerprint"}
-    ).drop("text", "edited_text", "next_text")
-    near = spot_signatures.compare(
-        marked, {"near_edited": ("fingerprint", "edited_fingerprint"), "near_next": ("fingerprint", "next_fingerprint")}
-    )
-    return near.drop("next_fingerprint")
+    texts = {"text": "fingerprint", "edited_text": "edited_fingerprint", "next_text": "next_fingerprint"}
+    near = {"near_edited": ("text", "edited_text"), "near_next": ("text", "next_text")}
+    return spot_signatures.fingerprints(told, texts, near).drop("next_fingerprint")

@@ -95,22 +95,27 @@ def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
     return alike if alike >= least else 0.0
 
 
-def fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add a fingerprint for each text column, named by ``columns`` (text column: new column).
+def fingerprints(docs: DataFrame, columns: dict[str, str], near: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Replace text columns by their fingerprints, named by ``columns`` (text column: new column).
 
-    All other columns stay.  A null, empty or blank text has an empty fingerprint.
+    All other columns stay.  ``near`` names further columns, each the likeness of
+    two of the text columns.  A null, empty or blank text has an empty fingerprint.
     """
-    texts = list(columns)
-    docs = docs.drop(*columns.values())
+    near = near or {}
+    docs = docs.drop(*columns.values(), *near)
+    others = [f for f in docs.schema.fields if f.name not in columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = anchor_hashes(ANCHORS)
-        for batch in text_slices(batches, texts[0]):
-            made = [pa.array([written(s) for s in spot_signatures(split_words(batch.column(t)), anchors)], pa.string()) for t in texts]
-            yield pa.record_batch([*batch.columns, *made], names=[*batch.schema.names, *columns.values()])
-
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields]
-    return docs.mapInArrow(run, ", ".join([*fields, *(f"`{c}` string" for c in columns.values())]))
+        for batch in text_slices(batches, next(iter(columns))):
+            sets = {t: spot_signatures(split_words(batch.column(t)), anchors) for t in columns}
+            made = [pa.array([written(s) for s in sets[t]], pa.string()) for t in columns]
+            made += [pa.array([likeness(x, y) for x, y in zip(sets[a], sets[b])], pa.float64()) for a, b in near.values()]
+            yield pa.record_batch([*(batch.column(f.name) for f in others), *made], names=[*(f.name for f in others), *columns.values(), *near])
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in others]
+    added = [*(f"`{c}` string" for c in columns.values()), *(f"`{c}` double" for c in near)]
+    return docs.mapInArrow(run, ", ".join([*fields, *added]))
 
 
 def compare(pairs: DataFrame, columns: dict[str, tuple[str, str]], least: float = 0.0) -> DataFrame:
