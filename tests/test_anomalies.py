@@ -92,11 +92,7 @@ def test_every_line_is_scored_and_a_wild_line_stands_out(spark, small_dir):
     assert top.transaction_id == -1 and top.is_anomaly
 
 
-@pytest.mark.parametrize("limit", [40, 400])
-def test_trimming_phases_match_brute_force(spark, monkeypatch, limit):
-    from tillstar.operators import outliers
-
-    monkeypatch.setattr(outliers, "TAIL_LIMIT", limit)
+def test_trimming_rounds_match_brute_force(spark):
     rng = np.random.default_rng(11)
     values = list(np.round(rng.standard_t(2, 4000) * 50 + 500, 2)) + [None]
     got = {r.id: r.removal_round for r in iterative_trimming(_amounts(spark, values), "id").collect()}

@@ -5,15 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_matches
-from tillstar.operators import sizing
 from tillstar.plans import dashboard, reports, star
 from tillstar.sources.storage import new_folder
 from tillstar.sources.tables import read_staging
 
 
 @pytest.fixture()
-def no_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 0)
+def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -68,11 +68,13 @@ def test_star_keeps_loadable_lines_and_totals(spark, rows):
 
 
 
-def test_partition_sizing_follows_the_data_within_bounds(spark, sf_dir):
-    from tillstar.operators.sizing import MAX_PARTITION_FACTOR, sized_partitions
+def test_partition_sizing_follows_the_data(spark, sf_dir):
+    from tillstar.operators.sizing import input_bytes, sized_partitions
 
     stg = spark.read.parquet(f"{sf_dir}/stg_sales.parquet")
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sized_partitions(stg) == floor
-    assert floor < sized_partitions(stg, 2**16) <= floor * MAX_PARTITION_FACTOR
-    assert sized_partitions(stg, 1) == floor * MAX_PARTITION_FACTOR
+    size = input_bytes(stg)
+    assert sized_partitions(stg, 2**12) == -(-size // 2**12) > 16 * floor
+    joined = stg.join(stg.select("transaction_id"), "transaction_id").crossJoin(stg.select("age"))
+    assert sized_partitions(joined, 2**12) <= 3 * sized_partitions(stg, 2**12)

@@ -1,16 +1,14 @@
-"""Joins split off hot keys and give the same rows as a plain join."""
+"""Joins with hot and missing keys give the same rows as a plain join."""
 
 from __future__ import annotations
 
 import pytest
 
-from tillstar.operators import sizing
 from tillstar.operators.skew import split_join, split_join_null_safe
 
 
 @pytest.fixture()
-def big_dimensions(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 0)
+def big_dimensions(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -32,8 +30,6 @@ def test_split_join_equals_plain_join(spark, skewed, big_dimensions, how):
     got = split_join(fact, dim, ["k"], how)
     want = fact.join(dim, ["k"], how)
     assert sorted(map(tuple, got.select(want.columns).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
 
 
 def test_null_safe_split_join_matches_null_groups(spark, big_dimensions):

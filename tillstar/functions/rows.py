@@ -33,8 +33,9 @@ def missing_names(columns: list[str] = JOIN_ATTRIBUTES) -> Column:
 def loose_text(c: Column | str) -> Column:
     """Text folded for the loose equality: lower-cased, trailing U+0020 removed.
 
-    Leading spaces, no-break spaces and Unicode forms are kept, so they still
-    distinguish values.
+    Every character is lower-cased by itself, so a capital sigma gives one form
+    wherever it stands.  Leading spaces, no-break spaces and Unicode forms are
+    kept, so they still distinguish values.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.lower(col), " +$", "")
+    return F.rtrim(F.lower(F.translate(col, "Σ", "σ")))

@@ -3,14 +3,15 @@
 The input folder holds the raw tables as Parquet (``stg_sales``,
 ``sales_feed``, ``sales_export_text``, ``slicer_selections``).  Jobs that
 report on the star schema share one stored warehouse per session and input
-folder, built on first use under the session's shared folder; jobs whose
-purpose is to build or store something build their own, fresh.
+folder, built on first use under the session's shared folder and again when the
+input's files change.  Jobs that keep something between runs (appends, streams,
+metadata, layouts, refreshed cards) keep it in one place for each state of the
+input folder, so that a second run goes on where the first ended.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from tillstar.plans import (
 )
 from tillstar.sources import legacy_import
 from tillstar.streaming import feed_stream
-from tillstar.sources.storage import new_folder
+from tillstar.sources.storage import files_version, new_folder, path_exists, steady_folder
 from tillstar.sources.tables import conform, preview_table, read_feed, read_staging, retype_column, write_table
 
 _WAREHOUSES: dict[tuple[str, str], tuple[str, star.Warehouse]] = {}
@@ -39,7 +40,7 @@ _LOCK = threading.Lock()
 
 
 def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder
+    return spark.sparkContext.applicationId, files_version(spark, folder)
 
 
 def _shared(spark: SparkSession, folder: str) -> tuple[str, star.Warehouse]:
@@ -203,7 +204,7 @@ def sales_vs_profit(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     selections = spark.read.parquet(f"{folder}/slicer_selections.parquet")
-    return dashboard.refresh_dashboard(warehouse(spark, folder), selections, new_folder(spark, "dashboard_cards"))
+    return dashboard.refresh_dashboard(warehouse(spark, folder), selections, steady_folder(spark, "dashboard_cards", folder))
 
 
 # ---------------------------------------------------------------- quality
@@ -265,8 +266,9 @@ def load_partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partitioned_fact_window(spark: SparkSession, folder: str) -> DataFrame:
-    path = new_folder(spark, "fact_sales_partitioned")
-    layout.store_partitioned_fact(layout.partitioned_fact(warehouse(spark, folder)), path)
+    path = steady_folder(spark, "fact_sales_by_date", folder)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        layout.store_partitioned_fact(layout.partitioned_fact(warehouse(spark, folder)), path)
     return layout.read_date_window(spark, path, WINDOW_START, WINDOW_END)
 
 
@@ -275,7 +277,10 @@ def cluster_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return layout.customer_lookup(warehouse(spark, folder).customers, new_folder(spark, "customer_lookup"), LOOKUP_IDS)
+    path = steady_folder(spark, "customer_lookup", folder)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        layout.store_customer_lookup(warehouse(spark, folder).customers, path)
+    return layout.lookup_customers(spark, path, LOOKUP_IDS)
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,13 +290,13 @@ def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.refresh_metadata(
-        spark, warehouse(spark, folder).tables(), new_folder(spark, "dw_metadata"), METADATA_AS_OF
+        spark, warehouse(spark, folder).tables(), steady_folder(spark, "dw_metadata", folder), METADATA_AS_OF
     )
 
 
 def stage_sales_import(spark: SparkSession, folder: str) -> DataFrame:
     raw = conform(spark.read.parquet(f"{folder}/sales_export_text.parquet"), legacy_import.EXPORT_SCHEMA)
-    run = new_folder(spark, "legacy_import")
+    run = steady_folder(spark, "legacy_import", folder)
     return legacy_import.stage_export(raw, f"{run}/stg_sales", f"{run}/stg_sales_quarantine")
 
 
@@ -325,8 +330,9 @@ def monthly_sales_with_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_sales_batch(spark: SparkSession, folder: str) -> DataFrame:
-    location = new_folder(spark, "appendable_warehouse")
-    feed.start_appendable(spark, location, shared_location(spark, folder))
+    location = steady_folder(spark, "appendable_warehouse", folder)
+    if not feed.is_appendable(spark, location):
+        feed.start_appendable(spark, location, shared_location(spark, folder))
     return feed.append_sales_batches(read_feed(spark, folder), location)
 
 
@@ -338,23 +344,23 @@ def _feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_feed_load(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_folder(spark, "stream_feed_load")
+    run = steady_folder(spark, "stream_feed_load", folder)
     feed_stream.load_feed(_feed_lines(spark, folder), f"{run}/warehouse", f"{run}/checkpoint")
     return feed_stream.loaded_lines(spark, f"{run}/warehouse")
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_folder(spark, "stream_daily_sales")
+    run = steady_folder(spark, "stream_daily_sales", folder)
     return feed_stream.stream_daily_sales(_feed_lines(spark, folder), f"{run}/daily_sales", f"{run}/checkpoint")
 
 
 def stream_kpi_totals(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_folder(spark, "stream_kpi_totals")
+    run = steady_folder(spark, "stream_kpi_totals", folder)
     return feed_stream.stream_kpi_totals(_feed_lines(spark, folder), f"{run}/kpi_totals", f"{run}/checkpoint")
 
 
 def stream_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_folder(spark, "stream_outlier_alerts")
+    run = steady_folder(spark, "stream_outlier_alerts", folder)
     fact = warehouse(spark, folder).fact
     return feed_stream.stream_outlier_alerts(_feed_lines(spark, folder), fact, f"{run}/alerts", f"{run}/checkpoint")
 

@@ -9,9 +9,7 @@ fewer than two values or zero spread give none.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,12 +62,6 @@ def grouped_zscore_outliers(
     return flagged.select(*df.columns, F.col("__mean").alias("mean"), F.col("__sd").alias("stddev"))
 
 
-# Most distinct amounts a trimming phase keeps on the driver: the tails of the
-# remaining range, whose per-amount counts make every round exact without a
-# Spark job.  The core between the tails is summarised by three sums.
-TAIL_LIMIT = 50_000
-
-
 def _cents(column: str):
     return (F.col(column) * 100).cast("bigint")
 
@@ -105,42 +97,12 @@ def _keep_bounds(n: int, s1: int, s2: int, k: float) -> tuple[int, int] | None:
     return lo + 1, hi - 1
 
 
-def _phase(hist: DataFrame, low: int | None, high: int | None):
-    """Split the remaining cent values into a summarised core and collected tails."""
-    rest = hist
-    if low is not None:
-        rest = rest.where(F.col("__c").between(low, high))
-    distinct = rest.count()
-    if distinct == 0:
-        return None
-    if distinct <= TAIL_LIMIT:
-        tails = [(r["__c"], r["__n"]) for r in rest.collect()]
-        return (0, 0, 0, None, None, tails)
-    q = TAIL_LIMIT / (4 * distinct)
-    while True:
-        a, b = rest.agg(F.percentile_approx("__c", [q, 1 - q], 10000).alias("q")).first().q
-        outside = rest.where((F.col("__c") < a) | (F.col("__c") > b))
-        if outside.count() <= TAIL_LIMIT:
-            break
-        q /= 2
-    core = rest.where(F.col("__c").between(a, b)).agg(
-        F.sum("__n").alias("n"),
-        F.sum(F.col("__c").cast("decimal(38,0)") * F.col("__n")).alias("s1"),
-        F.sum((F.col("__c").cast("decimal(38,0)") ** 2).cast("decimal(38,0)") * F.col("__n")).alias("s2"),
-    ).first()
-    tails = [(r["__c"], r["__n"]) for r in outside.collect()]
-    return (int(core.n or 0), int(core.s1 or 0), int(core.s2 or 0), a, b, tails)
-
-
 def trimming_rounds(df: DataFrame, column: str = "total_amount", k: float = 3.0) -> list[tuple[int, int]]:
     """The keep-intervals, in cents, of iterated outlier removal, one per removing round.
 
     The rows kept after each round are exactly those inside an interval, and
-    the intervals are nested, so the rounds work on a histogram of distinct
-    amounts (checkpointed once).  A phase summarises the middle of the
-    remaining range by exact integer sums and collects only the two tails,
-    at most ``TAIL_LIMIT`` distinct amounts; rounds then run exactly on the
-    driver until an interval cuts into the middle, which starts a new phase.
+    the intervals are nested, so a round only sums a histogram of distinct
+    amounts, stored once.  Three exact sums per round reach Spark's driver.
     """
     hist = (
         df.where(F.col(column).isNotNull())
@@ -148,43 +110,22 @@ def trimming_rounds(df: DataFrame, column: str = "total_amount", k: float = 3.0)
         .agg(F.count(F.lit(1)).alias("__n"))
         .checkpoint(eager=True)
     )
+    cents = F.col("__c").cast("decimal(12,0)")
+    sums = [F.sum("__n"), F.sum(cents * F.col("__n")), F.sum((cents * cents).cast("decimal(24,0)") * F.col("__n").cast("decimal(14,0)"))]
     rounds: list[tuple[int, int]] = []
-    low = high = None
+    rest, before = hist, None
     while True:
-        phase = _phase(hist, low, high)
-        if phase is None:
+        n, s1, s2 = (int(x or 0) for x in rest.agg(*sums).first())
+        if before is not None and n == before:
+            return rounds[:-1]
+        bounds = _keep_bounds(n, s1, s2, k)
+        if bounds is None:
             return rounds
-        cn, cs1, cs2, a, b, tails = phase
-        tails.sort()
-        values = [c for c, _ in tails]
-        prefix = [(0, 0, 0)] + list(
-            accumulate(((m, m * c, m * c * c) for c, m in tails), lambda x, y: (x[0] + y[0], x[1] + y[1], x[2] + y[2]))
-        )
-
-        def sums(lo, hi):
-            i = 0 if lo is None else bisect_left(values, lo)
-            j = len(values) if hi is None else bisect_right(values, hi)
-            n, s1, s2 = (prefix[j][t] - prefix[i][t] for t in range(3))
-            return cn + n, cs1 + s1, cs2 + s2
-
-        n, s1, s2 = sums(low, high)
-        while True:
-            bounds = _keep_bounds(n, s1, s2, k)
-            if bounds is None:
-                return rounds
-            lo, hi = bounds
-            if low is not None:
-                lo, hi = max(lo, low), min(hi, high)
-            if a is not None and (lo > a or hi < b):
-                rounds.append((lo, hi))
-                low, high = lo, hi
-                break
-            n2, s1b, s2b = sums(lo, hi)
-            if n2 == n:
-                return rounds
-            rounds.append((lo, hi))
-            low, high = lo, hi
-            n, s1, s2 = n2, s1b, s2b
+        low, high = bounds
+        if rounds:
+            low, high = max(low, rounds[-1][0]), min(high, rounds[-1][1])
+        rounds.append((low, high))
+        rest, before = hist.where(F.col("__c").between(low, high)), n
 
 
 def removal_round(cents: str, rounds: list[tuple[int, int]]):

@@ -1,71 +1,29 @@
-"""Join sides whose size is checked before they are broadcast."""
+"""How many partitions a range-partitioned layout or sort needs for its data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows; beyond it
-# the join falls back to a shuffle join that AQE may still split on skew.
-BROADCAST_ROW_LIMIT = 200_000
+# Stored bytes behind one partition of a large sort.
+SORT_BYTES = 512 * 2**20
 
 
-def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
-    """Whether ``df`` holds at most ``limit`` rows (reads at most ``limit + 1``).
+def input_bytes(df: DataFrame) -> int:
+    """Bytes of the stored tables that ``df`` reads, from file sizes; no job runs.
 
-    The limit defaults to ``BROADCAST_ROW_LIMIT`` as set when called.
+    Joins can make Catalyst's estimate for the result as large as the product of
+    its inputs, so the inputs themselves are summed.  Rows that come from a
+    checkpoint have no known size and count as none.
     """
-    bound = BROADCAST_ROW_LIMIT if limit is None else limit
-    return df.limit(bound + 1).count() <= bound
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    known = [leaves.apply(i) for i in range(leaves.size())]
+    return sum(int(leaf.stats().sizeInBytes()) for leaf in known if leaf.nodeName() != "LogicalRDD")
 
 
-def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``limit`` rows, else ``df`` as is.
+def sized_partitions(df: DataFrame, target_bytes: int = SORT_BYTES) -> int:
+    """How many partitions keep each near ``target_bytes`` of ``df``'s input.
 
-    The count runs on ``df`` itself, so call this on stored or checkpointed
-    tables, where counting reads only file metadata or a cached result.
+    Small inputs keep the usual parallelism of ``spark.sql.shuffle.partitions``.
     """
-    return F.broadcast(df) if fits_broadcast(df, limit) else df
-
-
-# Range-partitioned layouts use at most this many times the session's shuffle
-# partitions, which also bounds the per-partition offset table of dense keys.
-MAX_PARTITION_FACTOR = 16
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` from file sizes (no job runs), if available.
-
-    Without table statistics the estimate of an aggregate is an upper bound.
-    """
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:  # the estimate is only a sizing hint
-        return None
-
-
-def sized_partitions(df: DataFrame, target_bytes: int | None = None) -> int:
-    """How many partitions keep each near ``target_bytes`` of ``df``.
-
-    The target defaults to the session's advisory partition size.  The result
-    lies between ``spark.sql.shuffle.partitions`` and ``MAX_PARTITION_FACTOR``
-    times it, so small inputs keep the usual parallelism and large ones get
-    partitions that fit in memory.
-    """
-    spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if target_bytes is None:
-        target_bytes = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-    size = estimated_bytes(df)
-    if size is None:
-        return floor
-    wanted = -(-size // max(target_bytes, 1))
-    return int(min(max(floor, wanted), floor * MAX_PARTITION_FACTOR))
-
-
-def _bytes(text: str) -> int:
-    units = {"b": 1, "k": 2**10, "kb": 2**10, "m": 2**20, "mb": 2**20, "g": 2**30, "gb": 2**30}
-    t = text.strip().lower()
-    digits = "".join(ch for ch in t if ch.isdigit())
-    unit = t[len(digits):].strip() or "b"
-    return int(digits) * units.get(unit, 1)
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(floor, -(-input_bytes(df) // max(target_bytes, 1)))

@@ -1,66 +1,21 @@
-"""Equi-joins that stay balanced when a few keys hold most of the rows.
+"""Joins of a big table with a table that holds each key once.
 
-A shuffle join sends every row of a key to one task, so a key holding a third
-of the rows would load a third of the work onto one task.  ``split_join``
-counts the keys of a seeded 1 % sample of the big side, calls a key hot when
-its estimated rows exceed half of a quarter of an average shuffle partition,
-and joins the hot keys' rows through a broadcast of just their matching rows
-of the other side.  At most eight keys per shuffle partition can pass that
-test, so the broadcast has a proven bound; every other key takes the ordinary
-shuffle join.  The split is exact whatever the sample finds: a missed hot key
-only joins through the shuffle (where AQE's skew handling still applies).  Rows with a NULL key never match, so they skip the
-join entirely instead of piling into the partition NULL hashes to.
+Spark chooses between a broadcast and a shuffle by the smaller side's size, and
+its adaptive execution splits a key that holds most of the rows over several
+tasks.  NULL keys never match, so Spark filters them out before the shuffle of an
+inner join.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.operators.sizing import fits_broadcast
-from tillstar.sources.storage import ensure_checkpoint_dir
-
-HOT_KEYS_PER_PARTITION = 4
-SAMPLE_FRACTION = 0.01
-SAMPLE_SEED = 17
-
-
-def _null_key(on: list[str]):
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in on])
-
 
 def split_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """``big.join(small, on, how)`` for ``how`` in inner, left, left_semi, left_anti.
-
-    ``small`` must hold each key at most once (a dimension or a per-key
-    table).  Result columns are those of the plain join.
-    """
-    if fits_broadcast(small):
-        return big.join(F.broadcast(small), on, how)
-    spark = big.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = big.where(~_null_key(on))
-    sample = keyed.sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
-    counts = sample.groupBy(*on).agg(F.count(F.lit(1)).alias("__rows")).checkpoint(eager=True)
-    sampled = counts.agg(F.sum("__rows").alias("n")).first().n or 0
-    # A hot key's sampled rows, scaled up, exceed half a hot key's share.
-    threshold = sampled / (2 * HOT_KEYS_PER_PARTITION * parts)
-    hot = counts.where(F.col("__rows") > F.lit(threshold)).select(*on)
-    hot_small = small.join(F.broadcast(hot), on, "left_semi")
-    hot_rows = keyed.join(F.broadcast(hot), on, "left_semi").join(F.broadcast(hot_small), on, how)
-    cold_rows = keyed.join(F.broadcast(hot), on, "left_anti").join(small, on, how)
-    joined = hot_rows.unionByName(cold_rows)
-    if how in ("inner", "left_semi"):
-        return joined
-    nulls = big.where(_null_key(on))
-    if how == "left":
-        extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in small.schema.fields if f.name not in on]
-        nulls = nulls.select(*on, *[c for c in big.columns if c not in on], *extra)
-    return joined.unionByName(nulls.select(joined.columns))
+    """``big.join(small, on, how)``, where ``small`` holds each key at most once."""
+    return big.join(small, on, how)
 
 
 def _fill(column: str, data_type) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.bands import age_group
-from tillstar.operators.sizing import fits_broadcast
 from tillstar.plans.star import Warehouse
 
 # Which dimension, and so which fact key, each report attribute comes from.
@@ -53,10 +52,8 @@ def star_totals(wh: Warehouse, by: list[str], fact: DataFrame | None = None) ->
     the warehouse's.  Groups without fact rows do not appear.  ``sales`` and
     ``units`` are NULL when every contributing value is NULL.
 
-    When every dimension needed passes the broadcast size check, the fact is
-    joined to them map-side and aggregated once.  Otherwise the fact is first
-    summed by the keys those attributes need, so only one row per key crosses
-    the shuffle join.
+    The fact is first summed by the keys those attributes need, so only one row
+    per key meets the dimensions; Spark chooses how to join them by their size.
     """
     fact = wh.fact if fact is None else fact
     sources = sorted({ATTRIBUTE_SOURCE[a] for a in by})
@@ -66,15 +63,9 @@ def star_totals(wh: Warehouse, by: list[str], fact: DataFrame | None = None) ->
         needed = [a for a in by if ATTRIBUTE_SOURCE[a][0] == table]
         raw = sorted({"age" if a == "age_group" else a for a in needed})
         dims.append((key, getattr(wh, table).select(key, *raw)))
-    small = [fits_broadcast(dim) for _, dim in dims]
-    if all(small):
-        rows = fact.select(*keys, "total_amount", "quantity", "transaction_id")
-        for key, dim in dims:
-            rows = rows.join(F.broadcast(dim), key)
-        return rows.groupBy(*[_attribute(a) for a in by]).agg(*[m().alias(n) for n, m in MEASURES.items()])
     partial = fact.groupBy(*keys).agg(*[m().alias(n) for n, m in MEASURES.items()])
-    for (key, dim), fits in zip(dims, small):
-        partial = partial.join(F.broadcast(dim) if fits else dim, key)
+    for key, dim in dims:
+        partial = partial.join(dim, key)
     return partial.groupBy(*[_attribute(a) for a in by]).agg(
         F.sum("sales").alias("sales"),
         F.sum("units").alias("units"),

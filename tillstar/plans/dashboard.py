@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import DEFAULT_MARGIN, money_total, profit, share
-from tillstar.operators.sizing import broadcast_if_small
 from tillstar.operators.skew import split_join
 from tillstar.operators.star_agg import star_totals
 from tillstar.plans.reports import SALES_ROWS_SQL
@@ -216,9 +215,9 @@ def dashboard_cards(wh: Warehouse, selections: DataFrame, margin: Decimal = DEFA
         "selection_id",
         "days",
         "categories",
-        F.explode(_selected("months", F.sequence(F.lit(1), F.lit(12)))).alias("month"),
+        F.explode(F.array_distinct(_selected("months", F.sequence(F.lit(1), F.lit(12))))).alias("month"),
     )
-    kept = cells.join(broadcast_if_small(month_picks), "month").where(
+    kept = cells.join(month_picks, "month").where(
         (F.col("days").isNull() | F.array_contains("days", F.col("day")))
         & (F.col("categories").isNull() | F.array_contains("categories", F.col("product_category")))
     )

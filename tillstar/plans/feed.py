@@ -23,7 +23,6 @@ from tillstar.functions.calendar import calendar_parts, sale_day
 from tillstar.functions.money import money_total
 from tillstar.functions.rows import all_present
 from tillstar.operators.keys import dense_keys
-from tillstar.operators.sizing import broadcast_if_small, fits_broadcast
 from tillstar.operators.skew import split_join
 from tillstar.plans.star import Warehouse
 from tillstar.schemas import (
@@ -65,39 +64,23 @@ def feed_resent_rows(feed: DataFrame, stg: DataFrame) -> DataFrame:
     """Lines delivered more than once across the initial import and the feed.
 
     A line is the nine staging values, NULL equal to NULL.  The feed is
-    grouped first (copies combine map-side).  When its distinct lines pass the
-    broadcast size check, the staging table is only scanned and filtered
-    against them in each task, so just the matching staging lines are
-    aggregated; otherwise both tables are tagged and grouped together.
+    grouped first, then both tables are tagged and grouped together, so copies
+    combine before they are shuffled.
     """
     feed_lines = feed.groupBy(*STAGING_COLUMNS).agg(
         F.count(F.lit(1)).alias("feed_copies"),
         F.min("batch_no").alias("first_batch"),
         F.max("batch_no").alias("last_batch"),
     )
-    if fits_broadcast(feed_lines):
-        keys = feed_lines.select([F.col(c).alias(f"__f_{c}") for c in STAGING_COLUMNS])
-        matched = stg.join(F.broadcast(keys), _null_safe_on(stg, keys, STAGING_COLUMNS, "__f_"), "left_semi")
-        staged = matched.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("staging_copies"))
-        staged = staged.select([F.col(c).alias(f"__s_{c}") for c in STAGING_COLUMNS] + ["staging_copies"])
-        joined = feed_lines.join(F.broadcast(staged), _null_safe_on(feed_lines, staged, STAGING_COLUMNS, "__s_"), "left")
-        grouped = joined.select(
-            *STAGING_COLUMNS,
-            F.coalesce(F.col("staging_copies"), F.lit(0)).alias("staging_copies"),
-            "feed_copies",
-            "first_batch",
-            "last_batch",
-        )
-    else:
-        tagged = stg.select(*STAGING_COLUMNS, F.lit(None).cast("int").alias("batch_no")).unionByName(
-            feed.select(*STAGING_COLUMNS, "batch_no")
-        )
-        grouped = tagged.groupBy(*STAGING_COLUMNS).agg(
-            F.count(F.when(F.col("batch_no").isNull(), 1)).alias("staging_copies"),
-            F.count("batch_no").alias("feed_copies"),
-            F.min("batch_no").alias("first_batch"),
-            F.max("batch_no").alias("last_batch"),
-        )
+    tagged = feed_lines.select(*STAGING_COLUMNS, F.lit(0).alias("staged"), "feed_copies", "first_batch", "last_batch").unionByName(
+        stg.select(*STAGING_COLUMNS, F.lit(1).alias("staged")), allowMissingColumns=True
+    )
+    grouped = tagged.groupBy(*STAGING_COLUMNS).agg(
+        F.sum("staged").alias("staging_copies"),
+        F.coalesce(F.sum("feed_copies"), F.lit(0)).alias("feed_copies"),
+        F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
+    )
     result = grouped.where((F.col("feed_copies") >= 1) & (F.col("staging_copies") + F.col("feed_copies") >= 2))
     return result.select(
         *STAGING_COLUMNS,
@@ -259,6 +242,11 @@ def read_appendable(spark: SparkSession, location: str) -> Warehouse:
     return Warehouse(*tables)
 
 
+def is_appendable(spark: SparkSession, location: str) -> bool:
+    """Whether an appendable warehouse was started at ``location``."""
+    return path_exists(spark, f"{location}/{LOG}/_SUCCESS")
+
+
 def start_appendable(spark: SparkSession, location: str, base: str | None) -> None:
     """Start an appendable warehouse at ``location`` on a stored base warehouse.
 
@@ -280,19 +268,16 @@ def start_appendable(spark: SparkSession, location: str, base: str | None) -> No
 
 
 def _current_maxima(spark: SparkSession, location: str) -> dict[str, int]:
-    """The largest keys after the latest committed load (zeros when none)."""
-    log = load_log(spark, location)
-    latest = log.orderBy(F.col("load_id").desc()).limit(1).collect()
-    if not latest:
-        return {m: 0 for m, _, _ in _MAXIMA}
-    return {m: latest[0][m] or 0 for m, _, _ in _MAXIMA}
+    """The largest keys over all committed loads, whatever order they came in (zeros when none)."""
+    top = load_log(spark, location).agg(*(F.coalesce(F.max(m), F.lit(0)).alias(m) for m, _, _ in _MAXIMA)).first()
+    return {m: top[m] for m, _, _ in _MAXIMA}
 
 
 def _new_members(pending: DataFrame, dim: DataFrame, attrs: list[str], key: str, start: int) -> DataFrame:
     firsts = pending.groupBy(*attrs).agg(F.min("load_id").alias("load_id"))
     known = dim.select(*attrs)
     same = reduce(lambda a, b: a & b, [firsts[c].eqNullSafe(known[c]) for c in attrs])
-    unseen = firsts.join(broadcast_if_small(known), same, "left_anti")
+    unseen = firsts.join(known, same, "left_anti")
     return dense_keys(unseen, key, ["load_id"] + attrs, start=start)
 
 

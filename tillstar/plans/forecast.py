@@ -29,10 +29,27 @@ def monthly_history(wh: Warehouse) -> DataFrame:
 
 
 def monthly_sales_forecast(wh: Warehouse, horizon: int = 3) -> DataFrame:
-    """Forecast sales for the ``horizon`` months after each category's last month."""
+    """Forecast every category's sales for the ``horizon`` months after the last month of all data."""
     return monthly_sales_forecast_from_history(monthly_history(wh), horizon)
 
 
+def without_gaps(hist: DataFrame) -> DataFrame:
+    """The history with a row of zero sales for each month that a category lacks, up to the last month of all."""
+    last = hist.agg(F.max("t").alias("t")).first().t
+    if last is None:
+        return hist
+    months = hist.groupBy("product_category").agg(F.explode(F.sequence(F.min("t"), F.lit(last))).alias("t"))
+    known = hist.select(F.col("product_category").alias("known_category"), F.col("t").alias("known_t"), "y")
+    same = F.col("product_category").eqNullSafe(F.col("known_category")) & (F.col("t") == F.col("known_t"))
+    return months.join(known, same, "left").select(
+        "product_category",
+        F.floor(F.col("t") / 12).cast("int").alias("year"),
+        (F.col("t") % 12 + 1).cast("int").alias("month"),
+        "t",
+        F.coalesce("y", F.lit(0.0)).alias("y"),
+    )
+
+
 def monthly_sales_forecast_from_history(hist: DataFrame, horizon: int = 3) -> DataFrame:
     """The forecast from a history of ``product_category, year, month, t, y`` rows.
 
@@ -43,6 +60,7 @@ def monthly_sales_forecast_from_history(hist: DataFrame, horizon: int = 3) -> Da
     least-squares line through the deseasonalised sales.  Windows run per
     category over its months, so each holds at most the months of history.
     """
+    hist = without_gaps(hist)
     by_t = Window.partitionBy("product_category").orderBy("t")
     ma = (
         F.sum("y").over(by_t.rangeBetween(-5, 5))

@@ -108,12 +108,13 @@ def cluster_fact(fact: DataFrame, path: str, by: list[str] | None = None, files:
     Range partitioning gives each file a narrow, contiguous key range, and the
     sort inside each file gives narrow row groups, so Parquet min/max
     statistics let a filter on the keys skip non-matching files and row
-    groups.  Rows are unchanged.
+    groups.  The line's own key comes last, so that the many lines of one busy
+    day and category can span several files.  Rows are unchanged.
     """
     keys = by or ["date_key", "product_key"]
     spark = fact.sparkSession
     n = files or sized_partitions(fact, _FILE_BYTES)
-    laid_out = fact.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    laid_out = fact.repartitionByRange(n, *keys, "sales_id").sortWithinPartitions(*keys, "sales_id")
     write_table(laid_out, path)
     return spark.read.parquet(path)
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import money_total, share, truncated_average
 from tillstar.functions.rows import all_present, loose_text
-from tillstar.operators.sizing import broadcast_if_small
 from tillstar.operators.skew import split_join
 from tillstar.operators.star_agg import star_totals
 from tillstar.plans.star import Warehouse
@@ -232,7 +231,7 @@ def year_over_year_monthly_sales(wh: Warehouse) -> DataFrame:
     prior = monthly.select(
         (F.col("year") + 1).alias("year"), "month", F.col("total_sales").alias("prior_year_sales")
     )
-    joined = monthly.join(broadcast_if_small(prior), ["year", "month"], "left")
+    joined = monthly.join(prior, ["year", "month"], "left")
     growth = F.try_divide(
         (F.col("total_sales") - F.col("prior_year_sales")).cast("double"),
         F.nullif(F.col("prior_year_sales").cast("double"), F.lit(0.0)),
@@ -380,9 +379,10 @@ def customer_cohort_retention(wh: Warehouse) -> DataFrame:
         "t0", (F.col("t") - F.col("t0")).alias("months_since_first")
     )
     counts = offsets.groupBy("t0", "months_since_first").agg(F.count(F.lit(1)).alias("active_customers"))
-    sizes = counts.where(F.col("months_since_first") == 0).select("t0", F.col("active_customers").alias("cohort_size"))
+    # One row per month offset: a cohort's window holds at most the months of history.
+    started = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers")))
     return (
-        counts.join(broadcast_if_small(sizes), "t0")
+        counts.withColumn("cohort_size", started.over(Window.partitionBy("t0")))
         .select(
             F.floor(F.col("t0") / 12).cast("int").alias("cohort_year"),
             (F.col("t0") % 12 + 1).cast("int").alias("cohort_month"),

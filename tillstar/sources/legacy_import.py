@@ -23,10 +23,9 @@ EXPORT_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in STAGING_COLUMNS]
 )
 
-_INTEGER = r"^-?[0-9]+$"
-_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_INTEGER = r"\A-?[0-9]+\z"
+_MONEY = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
+_MOMENT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -49,11 +48,8 @@ def _typed_money(t: Column) -> Column:
 
 
 def _typed_timestamp(t: Column) -> Column:
-    day = F.substring(t, 1, 10)
-    rest = F.substring(t, 12, 100)
-    day_ok = day.rlike(_DAY) & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
-    shape_ok = (F.length(t) == 10) | ((F.substring(t, 11, 1) == " ") & rest.rlike(_TIME))
-    return F.when(day_ok & shape_ok, t.try_cast("timestamp_ntz"))
+    real_day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
+    return F.when(t.rlike(_MOMENT) & real_day, t.try_cast("timestamp_ntz"))
 
 
 def _parsers() -> dict[str, object]:

@@ -8,6 +8,7 @@ such setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -75,3 +76,21 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def files_version(spark: SparkSession, folder: str) -> str:
+    """A short name for what a folder holds now: its path, and its files' names, sizes and times."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    told = "\n".join([str(fs.makeQualified(hpath)), *sorted(found)])
+    return hashlib.sha256(told.encode()).hexdigest()[:16]
+
+
+def steady_folder(spark: SparkSession, label: str, folder: str) -> str:
+    """A folder path for a job over ``folder`` that stays the same until its files change."""
+    return f"{shared_root(spark)}/tillstar/{label}-{files_version(spark, folder)}"

@@ -27,7 +27,7 @@ from tillstar.functions.money import money_total
 from tillstar.functions.rows import all_present
 from tillstar.plans import feed
 from tillstar.schemas import FEED_COLUMNS, FEED_SCHEMA, STAGING_COLUMNS
-from tillstar.sources.storage import child_names
+from tillstar.sources.storage import child_names, path_exists
 
 
 def feed_stream(
@@ -65,12 +65,23 @@ def _start(df: DataFrame, checkpoint: str, mode: str, handler) -> StreamingQuery
     )
 
 
+def _keep_checkpoint(spark: SparkSession, location: str, checkpoint: str) -> None:
+    path = f"{location}/stream_checkpoint"
+    if not path_exists(spark, path):
+        spark.createDataFrame([(checkpoint,)], "checkpoint string").write.parquet(path)
+    elif (first := spark.read.parquet(path).first().checkpoint) != checkpoint:
+        raise ValueError(f"{location} is loaded by the stream with checkpoint {first}, not {checkpoint}")
+
+
 def load_feed(lines: DataFrame, location: str, checkpoint: str) -> None:
     """Append every streamed line to the appendable warehouse at ``location``.
 
     Each micro-batch is one load; its id is the micro-batch id plus one, so
-    load 0 stays free for an initial build.
+    load 0 stays free for an initial build.  A new checkpoint would count its
+    micro-batches from the start again and lose lines as already loaded, so a
+    warehouse takes the one checkpoint that it was first loaded with.
     """
+    _keep_checkpoint(lines.sparkSession, location, checkpoint)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*STAGING_COLUMNS, "batch_no", F.lit(epoch_id + 1).cast("bigint").alias("load_id"))
@@ -135,11 +146,10 @@ def stream_daily_sales(lines: DataFrame, sink: str, checkpoint: str) -> DataFram
 
 
 def batch_totals(lines: DataFrame) -> DataFrame:
-    """Per feed batch: sales and transaction lines of its loadable lines."""
-    return (
-        lines.where(all_present())
-        .groupBy("batch_no")
-        .agg(F.sum("total_amount").alias("batch_sales"), F.count("transaction_id").alias("batch_transactions"))
+    """Per feed batch: sales and transaction lines of its loadable lines, NULL and 0 if it has none."""
+    loadable = lambda c: F.when(all_present(), F.col(c))
+    return lines.groupBy("batch_no").agg(
+        F.sum(loadable("total_amount")).alias("batch_sales"), F.count(loadable("transaction_id")).alias("batch_transactions")
     )
 
 
@@ -225,8 +235,9 @@ FROM sales_feed WHERE {_PRESENT} GROUP BY 1 ORDER BY 1
 
 STREAM_KPI_TOTALS_SQL = f"""
 WITH b AS (
-  SELECT batch_no, SUM(total_amount) AS s, COUNT(transaction_id) AS n
-  FROM sales_feed WHERE {_PRESENT} GROUP BY batch_no
+  SELECT batch_no, SUM(total_amount) FILTER (WHERE {_PRESENT}) AS s,
+         COUNT(transaction_id) FILTER (WHERE {_PRESENT}) AS n
+  FROM sales_feed GROUP BY batch_no
 )
 SELECT batch_no, CAST(s AS DECIMAL(38,2)) AS batch_sales, CAST(n AS BIGINT) AS batch_transactions,
        CAST(SUM(s) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2))
