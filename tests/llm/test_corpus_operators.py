@@ -285,9 +285,8 @@ def test_budgets_are_met_by_whole_documents(spark):
     texts = ["w " * rng.randrange(60) for _ in range(898)] + [None, ""]
     docs = documents(spark, texts, sources=sources)
     rows = mixing.mix_sources(docs).collect()
-    assert len(rows) == 900 and rows == mixing.mix_sources(docs.repartition(7)).collect() or sorted(rows) == sorted(
-        mixing.mix_sources(docs.repartition(7)).collect()
-    )
+    assert len(rows) == 900
+    assert sorted(rows) == sorted(mixing.mix_sources(docs.repartition(7)).collect())
     total = {s: sum(len(t.split()) for i, t in enumerate(texts) if t and sources[i] == s) for s in set(sources.values())}
     wanted = mixing.targets(total, (5, 2, 1), 3)
     for s in total:

@@ -96,6 +96,7 @@ def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 
 def _plan_source(most_repeats: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("size")  # the choice must not depend on the order of arrival
         lengths, counts = rows["size"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
         total, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
         passes = min(int(target // total), most_repeats) if total else 0

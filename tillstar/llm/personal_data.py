@@ -27,7 +27,6 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 TRIGGER = re.compile(r"[0-9@]")
 
 # Characters in a window, and how far windows reach beyond a digit or @.
