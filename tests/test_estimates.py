@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from tillstar import jobs
-from tillstar.plans import forecast
+from tillstar.plans import forecast, segments
 from tillstar.plans.reports import SALES_ROWS_SQL
+from tillstar.plans.star import Warehouse
 
 
 def test_distinct_customers_within_five_percent(spark, sf_dir, duck):
@@ -60,13 +61,25 @@ def test_sampled_kpis_near_truth(spark):
 
 
 def test_segments_cover_every_customer_once(spark, small_dir):
-    seg = jobs.customer_segments(spark, small_dir)
-    ids = jobs.warehouse(spark, small_dir).customers.where("customer_id IS NOT NULL AND gender IS NOT NULL AND age IS NOT NULL")
-    assert seg.count() == seg.select("customer_id").distinct().count()
-    assert {r.segment for r in seg.select("segment").distinct().collect()} <= {1, 2, 3, 4}
-    spend = {r.segment: r.s for r in seg.groupBy("segment").agg({"total_sales": "avg"}).withColumnRenamed("avg(total_sales)", "s").collect()}
-    assert spend[1] == max(spend.values())
-    assert ids.count() >= seg.count()
+    seg = [r.customer_id for r in jobs.customer_segments(spark, small_dir).select("customer_id").collect()]
+    wh = jobs.warehouse(spark, small_dir)
+    buyers = wh.fact.join(wh.customers, "customer_key").select("customer_id").distinct().collect()
+    assert sorted(seg) == sorted(r.customer_id for r in buyers)
+
+
+def test_segments_find_planted_groups(spark, tmp_path):
+    # Made-up customers of three plain kinds: spend, number of purchases and age differ widely between them.
+    kinds = {"big": (5000, 12, 60), "middle": (100, 5, 40), "small": (2, 1, 20)}
+    people = [(i, f"{kind}-{i}", *kinds[kind]) for i, kind in enumerate(k for k in kinds for _ in range(20))]
+    customers = spark.createDataFrame(people, "customer_key long, customer_id string, spend int, buys int, age int")
+    fact = customers.selectExpr(
+        "customer_key", "explode(sequence(1, buys)) AS transaction_id",
+        "CAST(spend + customer_key % 3 AS DECIMAL(10,2)) AS total_amount",
+    )
+    found = segments.customer_segments(Warehouse(customers, None, None, fact), str(tmp_path / "segments"), k=3)
+    kinds_of = {(r.segment, r.customer_id.split("-")[0]) for r in found.collect()}
+    assert kinds_of == {(1, "big"), (2, "middle"), (3, "small")}
+    assert found.count() == 60
 
 
 def test_forecast_extends_a_linear_seasonless_series(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillstar import jobs
+from tillstar.plans import quality
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -48,6 +49,15 @@ def test_profile_scans_each_table_once(spark, sf_dir):
         assert plan.count(f"{table}.parquet") == 1
 
 
+def test_anomaly_scores_scan_staging_once(spark, sf_dir):
+    assert plan_of(jobs.transaction_anomaly_scores(spark, sf_dir)).count("stg_sales.parquet") == 1
+
+
+def test_key_checks_scan_the_fact_once(spark, sf_dir):
+    plan = plan_of(quality.failed_key_checks(jobs.warehouse(spark, sf_dir)))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "fact_sales" in line]) == 1
+
+
 def test_reports_read_only_needed_columns(spark, sf_dir):
     plan = plan_of(jobs.sales_by_category(spark, sf_dir))
     fact_scan = [line for line in plan.splitlines() if "fact_sales" in line and "ReadSchema" in line]

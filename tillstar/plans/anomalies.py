@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from tillstar.operators.outliers import grouped_zscore_outliers, iterative_trimm
 from tillstar.operators.skew import split_join, split_join_null_safe
 from tillstar.plans.star import STAR_SQL_CTES, Warehouse
 from tillstar.schemas import FACT_COLUMNS
+from tillstar.sources.storage import ensure_checkpoint_dir
 
 
 def sales_outliers(wh: Warehouse, k: float = 3.0) -> DataFrame:
@@ -51,33 +51,44 @@ ANOMALY_THRESHOLD = 5.0
 SPREAD_FLOORS = {"log_price": 0.05, "qty": 0.25, "amount_gap": 0.02}
 
 
-def _robust_model(df: DataFrame, group: str, feature: str) -> DataFrame:
-    """Per-group median and robust spread of a feature.
+def _with_model(features: DataFrame, model: DataFrame) -> DataFrame:
+    """Each row with its category's model values; those of the amount gap are of all rows."""
+    gap = [c for c in model.columns if c.startswith("amount_gap")]
+    overall = model.where("whole = 1").select(*gap).first() or [None] * len(gap)
+    own = model.where("whole = 0").drop("whole", *gap)
+    return split_join_null_safe(features, own, ["product_category"], "left").select(
+        "*", *[F.lit(value).cast("double").alias(name) for name, value in zip(gap, overall)]
+    )
+
+
+def _robust_model(features: DataFrame) -> DataFrame:
+    """Median and robust spread of every feature, per category and over all rows (``whole`` = 1).
 
     The spread is the larger of the scaled median absolute deviation and the
     inter-decile range over 2.563 (both estimate a standard deviation for
     normal data); the second keeps discrete features, such as quantities that
-    are mostly 1, from getting a zero spread.  Both come from approximate
+    are mostly 1, from getting a zero spread.  All come from approximate
     quantile sketches merged per group, so a hot group is summarised map-side.
+    Two passes over the rows learn the whole model, which is then stored: it
+    has one row per category.
     """
-    q = F.percentile_approx(feature, [0.1, 0.5, 0.9], 10000)
-    medians = df.groupBy(group).agg(q.alias("__q")).select(
-        group,
-        F.col("__q")[1].alias("__median"),
-        ((F.col("__q")[2] - F.col("__q")[0]) / F.lit(DECILE_SCALE)).alias("__decile_spread"),
-    )
-    joined = split_join_null_safe(df.select(group, feature), medians, [group])
-    deviation = F.abs(F.col(feature) - F.col("__median"))
-    return joined.groupBy(group).agg(
-        F.max("__median").alias(f"{feature}_median"),
-        F.greatest(
-            F.percentile_approx(deviation, 0.5, 10000) * F.lit(MAD_SCALE), F.max("__decile_spread")
-        ).alias(f"{feature}_spread"),
-    )
+    ensure_checkpoint_dir(features.sparkSession)
+    whole = F.grouping("product_category").alias("whole")
+
+    def deciles(feature: str) -> list[Column]:
+        q = F.percentile_approx(feature, [0.1, 0.5, 0.9], 10000)
+        return [q[1].alias(f"{feature}_median"), ((q[2] - q[0]) / F.lit(DECILE_SCALE)).alias(f"{feature}_range")]
 
+    def spread(feature: str) -> list[Column]:
+        deviation = F.percentile_approx(F.abs(F.col(feature) - F.col(f"{feature}_median")), 0.5, 10000)
+        return [
+            F.max(f"{feature}_median").alias(f"{feature}_median"),
+            F.greatest(deviation * F.lit(MAD_SCALE), F.max(f"{feature}_range")).alias(f"{feature}_spread"),
+        ]
 
-def _attach(df: DataFrame, model: DataFrame, group: str) -> DataFrame:
-    return split_join_null_safe(df, model, [group], "left")
+    medians = features.rollup("product_category").agg(whole, *[c for f in SPREAD_FLOORS for c in deciles(f)]).checkpoint()
+    measured = _with_model(features, medians)
+    return measured.rollup("product_category").agg(whole, *[c for f in SPREAD_FLOORS for c in spread(f)]).checkpoint()
 
 
 def transaction_anomaly_scores(stg: DataFrame) -> DataFrame:
@@ -99,11 +110,8 @@ def transaction_anomaly_scores(stg: DataFrame) -> DataFrame:
         (F.abs(F.col("total_amount").cast("double") - expected) / F.greatest(F.abs(expected), F.lit(0.01))).alias(
             "amount_gap"
         ),
-        F.lit(1).alias("__all"),
     )
-    scored = features
-    for group, feature in [("product_category", "log_price"), ("product_category", "qty"), ("__all", "amount_gap")]:
-        scored = _attach(scored, _robust_model(features, group, feature), group)
+    scored = _with_model(features, _robust_model(features))
 
     def z(feature: str) -> Column:
         spread = F.greatest(F.col(f"{feature}_spread"), F.lit(SPREAD_FLOORS[feature]))

@@ -6,12 +6,15 @@ one build, stores every check's rows for review and reports their counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import sale_day
 from tillstar.functions.rows import any_missing, missing_names
 from tillstar.operators import integrity
+from tillstar.operators.skew import split_join
 from tillstar.plans.star import Warehouse
 from tillstar.schemas import CUSTOMER_ATTRIBUTES, FACT_COLUMNS, STAGING_COLUMNS
 from tillstar.sources.tables import write_table
@@ -102,35 +105,48 @@ def merge_duplicate_customers(wh: Warehouse) -> Warehouse:
     return Warehouse(customers, wh.products, wh.dates, fact)
 
 
-def quality_checks(wh: Warehouse, stg: DataFrame) -> dict[str, DataFrame]:
-    """Every check of a build, by name, as lazy DataFrames of offending rows."""
-    return {
-        "duplicate_customers": duplicate_customers(wh.customers),
-        "duplicate_products": duplicate_products(wh.products),
-        "duplicate_date_keys": duplicate_date_keys(wh.dates),
-        "duplicate_full_dates": duplicate_full_dates(wh.dates),
-        "null_foreign_keys": null_foreign_keys(wh.fact),
-        "orphan_customer_keys": orphan_customer_keys(wh),
-        "orphan_product_keys": orphan_product_keys(wh),
-        "orphan_date_keys": orphan_date_keys(wh),
-        "fact_key_violations": fact_key_violations(wh.fact),
-        "unmatched_staging_rows": unmatched_staging_rows(stg),
-    }
+KEY_CHECKS = ["null_foreign_keys", "orphan_customer_keys", "orphan_product_keys", "orphan_date_keys"]
+
+
+def failed_key_checks(wh: Warehouse) -> DataFrame:
+    """Fact rows with a NULL or unmatched key, once for each of ``KEY_CHECKS`` they fail.
+
+    All four checks share one pass over the fact.
+    """
+    marked = wh.fact
+    for key, members in zip(FACT_KEYS, [wh.customers, wh.products, wh.dates]):
+        marked = split_join(marked, members.select(key).distinct().withColumn(f"{key}_known", F.lit(True)), [key], "left")
+    has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in FACT_KEYS])
+    failed = [has_null, *[F.col(f"{key}_known").isNull() for key in FACT_KEYS]]
+    names = F.array_compact(F.array(*[F.when(f, F.lit(name)) for name, f in zip(KEY_CHECKS, failed)]))
+    return marked.withColumn("check_name", F.explode(names)).select(*FACT_COLUMNS, "check_name")
 
 
 def run_quality_checks(wh: Warehouse, stg: DataFrame, location: str) -> DataFrame:
     """Store each check's offending rows under ``location`` and count them.
 
-    Returns ``check_name, failing_rows`` with one row per check, zeros
-    included.  Counts are read back from the stored rows.
+    The key checks' rows go to ``fact_keys``, in one folder per failed check;
+    every other check has a folder of its own name.  Returns ``check_name,
+    failing_rows`` with one row per check, zeros included.  Counts are read
+    back from the stored rows.
     """
     spark = wh.fact.sparkSession
-    counts = []
-    for name, rows in quality_checks(wh, stg).items():
-        path = f"{location}/{name}"
-        write_table(rows, path)
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "check_name string, failing_rows bigint")
+    keys = failed_key_checks(wh)
+    write_table(keys, f"{location}/fact_keys", partition_by=["check_name"])
+    stored = spark.read.schema(keys.schema).parquet(f"{location}/fact_keys")
+    counts = dict.fromkeys(KEY_CHECKS, 0) | {r.check_name: r["count"] for r in stored.groupBy("check_name").count().collect()}
+    others = {
+        "duplicate_customers": duplicate_customers(wh.customers),
+        "duplicate_products": duplicate_products(wh.products),
+        "duplicate_date_keys": duplicate_date_keys(wh.dates),
+        "duplicate_full_dates": duplicate_full_dates(wh.dates),
+        "fact_key_violations": fact_key_violations(wh.fact),
+        "unmatched_staging_rows": unmatched_staging_rows(stg),
+    }
+    for name, rows in others.items():
+        write_table(rows, f"{location}/{name}")
+        counts[name] = spark.read.parquet(f"{location}/{name}").count()
+    return spark.createDataFrame(list(counts.items()), "check_name string, failing_rows bigint")
 
 
 # DuckDB statements of the checks on an undamaged build, from staging.
