@@ -33,7 +33,7 @@ from tillstar.schemas import (
     FACT_COLUMNS,
     STAGING_COLUMNS,
 )
-from tillstar.sources.storage import path_exists
+from tillstar.sources.storage import ensure_checkpoint_dir, path_exists
 
 
 def feed_late_rows(feed: DataFrame, stg: DataFrame) -> DataFrame:
@@ -204,11 +204,6 @@ def load_log(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def committed_loads(spark: SparkSession, location: str) -> list[int]:
-    """The committed load ids; one small row per load reaches the driver."""
-    return [r.load_id for r in load_log(spark, location).select("load_id").collect()]
-
-
 def _base_location(spark: SparkSession, location: str) -> str | None:
     path = f"{location}/{BASE}"
     if not path_exists(spark, path):
@@ -222,14 +217,14 @@ def read_appendable(spark: SparkSession, location: str) -> Warehouse:
     The base warehouse is read in place, never copied; appended loads live in
     ``load_id`` partitions and only those in the load log are read.
     """
-    done = committed_loads(spark, location)
+    done = load_log(spark, location).select("load_id")
     base = _base_location(spark, location)
     tables = []
     for name in ["dim_customer", "dim_product", "dim_date", "fact_sales"]:
         schema = _schema_of(spark, name)
         path = f"{location}/{name}"
         if path_exists(spark, path):
-            loads = spark.read.schema(schema).parquet(path).where(F.col("load_id").isin(done))
+            loads = spark.read.schema(schema).parquet(path).join(done, "load_id", "left_semi")
         else:
             loads = spark.createDataFrame([], schema)
         loads = loads.select(_TABLE_COLUMNS[name])
@@ -287,17 +282,20 @@ def append_lines(lines: DataFrame, location: str) -> DataFrame:
     ``lines`` holds the nine staging columns, ``batch_no`` and ``load_id``.
     Load ids identify loads within one appendable warehouse, so one location
     is fed by one kind of loader (feed batches or one stream's micro-batches).
-    Loads already in the log are skipped.  New members are keyed from each
+    Loads already in the log are skipped, and so are lines without a load id.  New members are keyed from each
     dimension's maximum plus one in (first load, natural key) order, NULLs
     first; loadable lines are numbered from the maximum ``sales_id`` plus one
     in (load, nine staging columns) order.  Returns the log rows of the loads
     this call applied.
     """
     spark = lines.sparkSession
-    done = committed_loads(spark, location)
-    pending = lines.where(~F.col("load_id").isin(done)) if done else lines
-    loads = [r.load_id for r in pending.select("load_id").distinct().collect()]
-    if not loads:
+    ensure_checkpoint_dir(spark)
+    done = load_log(spark, location).select("load_id")
+    pending = lines.where("load_id IS NOT NULL").join(done, "load_id", "left_anti")
+    # Stored, because the log that tells which loads are pending is about to change.
+    loads = pending.select("load_id").distinct().checkpoint()
+    first, last = loads.agg(F.min("load_id"), F.max("load_id")).first()
+    if first is None:
         return spark.createDataFrame([], LOG_SCHEMA)
     wh = read_appendable(spark, location)
     top = _current_maxima(spark, location)
@@ -329,7 +327,9 @@ def append_lines(lines: DataFrame, location: str) -> DataFrame:
     _write_loads(facts, f"{location}/fact_sales")
 
     stored = spark.read.schema(_schema_of(spark, "fact_sales")).parquet(f"{location}/fact_sales")
-    added = stored.where(F.col("load_id").isin(loads)).groupBy("load_id").agg(
+    # The bounds let Spark skip the folders of other loads; the join decides.
+    applied = F.col("load_id").between(first, last)
+    added = stored.where(applied).join(loads, "load_id", "left_semi").groupBy("load_id").agg(
         F.count(F.lit(1)).alias("fact_rows_added"),
         F.min("sales_id").alias("first_sales_id"),
         F.max("sales_id").alias("last_sales_id"),
@@ -338,9 +338,8 @@ def append_lines(lines: DataFrame, location: str) -> DataFrame:
     def members(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("load_id").agg(F.count(F.lit(1)).alias(name))
 
-    ids = spark.createDataFrame([(int(x),) for x in loads], "load_id bigint")
     counted = (
-        ids.join(added, "load_id", "left")
+        loads.join(added, "load_id", "left")
         .join(members(new_customers, "new_customers"), "load_id", "left")
         .join(members(new_products, "new_products"), "load_id", "left")
         .join(members(new_dates, "new_dates"), "load_id", "left")
@@ -363,7 +362,8 @@ def append_lines(lines: DataFrame, location: str) -> DataFrame:
         "load_id",
     )
     _write_loads(summary, f"{location}/{LOG}")
-    return load_log(spark, location).where(F.col("load_id").isin(loads))
+    log = load_log(spark, location)
+    return log.where(applied).join(loads, "load_id", "left_semi").select(*log.columns)
 
 
 def append_sales_batches(feed: DataFrame, location: str) -> DataFrame:
