@@ -179,6 +179,18 @@ def test_pattern_spans():
     assert found == {"email": ["a.b+c@host.example"], "ip": ["10.0.0.1"], "card": ["4111 1111 1111 1111"], "phone": ["+49 (30) 123-4567"]}
 
 
+def test_pattern_spans_in_very_long_numbers():
+    run = "7" * 300_000
+    text = f"{run} {run}.1.2.3 {'0' * 5000}9.1.2.3.4.5.6.7 {run}.1.2"
+    a = 2 * len(run) + 8
+    assert personal_data.pattern_spans(text)["ip"] == [(a, a + 5007), (a + 5008, a + 5015)]
+    texts = ["1.2.3.4.5", "a1.2.3.256.1.2.3.4", "1..2.3.4.5", "255.255.255.255", "1.2.3.4x5.6.7.8", "01.002.0003.4"]
+    plain = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for t in texts:
+        wanted = [m.span() for m in plain.finditer(t) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert personal_data.pattern_spans(t)["ip"] == wanted
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     model = tagger.Tagger(3, hidden=3, size=4)

@@ -24,7 +24,7 @@ from tillstar.llm.words import text_slices
 
 LABELS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")  # no way back into a run of digits, however long
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TRIGGER = re.compile(r"[0-9@]")
@@ -63,7 +63,7 @@ def _emails(text: str) -> list[Span]:
 def pattern_spans(text: str) -> dict[str, list[Span]]:
     """Spans of each label by the fixed patterns, leftmost first and without overlaps."""
     digits = lambda m: re.sub("[^0-9]", "", m[0])
-    ips = [m.span() for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+    ips = [m.span() for m in IP.finditer(text) if all(int(p.lstrip("0")[:4] or 0) <= 255 for p in m[0].split("."))]
     cards = [m.span() for m in CARD.finditer(text) if 13 <= len(digits(m)) <= 19 and luhn(digits(m))]
     phones = [m.span() for m in PHONE.finditer(text) if 9 <= len(digits(m)) <= 15] if "+" in text else []
     return {"email": _emails(text), "ip": ips, "card": cards, "phone": phones}
