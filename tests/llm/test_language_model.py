@@ -54,8 +54,10 @@ def test_scores_match_plain_counts(spark, monkeypatch, limit):
     if limit == 3:  # several shards and blocks
         monkeypatch.setattr(lm, "SHARD_BYTES", 800)
         monkeypatch.setattr(lm, "BLOCK_TOKENS", 50)
+        monkeypatch.setattr(lm, "FREQUENT_BYTES", 30)
     texts = made_up_texts(1)
     model = lm.train(spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None])], "doc_id long, text string"))
+    assert (0 < len(model.frequent) < len(WORDS)) == (limit == 3)
     plain = Plain([*texts, ""])
     asked = [*made_up_texts(2, 20), "never seen words", None, "", "THE of"]
     rows = [(i, t, 0) for i, t in enumerate(asked)] + [(3, asked[3], 0)]

@@ -1,8 +1,9 @@
 """Interpolated modified Kneser-Ney bigram model, counted on Spark and scored from mapped files.
 
 Training texts are turned into sorted, locally summed word pairs.  Spark deals
-them out by the hash of the first word; each shard is merged and written as one
-sorted array of pair hashes with their counts.  What the shards say about single
+them out by the hash of the first word, or of the whole pair where the first word
+is very frequent; each shard is merged and written as one sorted array of pair
+hashes with their counts.  What the shards say about single
 words is dealt out once more and becomes the vocabulary: sorted word hashes with
 token, context and continuation counts.  Scoring tasks map those files into
 memory and look their pairs up by binary search, so a worker holds only the
@@ -39,6 +40,9 @@ BEGIN = np.uint64(2)
 BLOCK_TOKENS = 1_500_000
 SHARD_BYTES = 24_000_000
 
+# A first word that is seen more than once in so many bytes of text has its pairs dealt over all shards.
+FREQUENT_BYTES = 6000
+
 # What the vocabulary holds for a word: its tokens, the distinct words before it,
 # its tokens as a context, and the distinct words that follow it once, twice, more often.
 ENTRY = np.dtype([("tokens", "u8"), ("before", "u4"), ("context", "u8"), ("once", "u4"), ("twice", "u4"), ("more", "u4")])
@@ -71,6 +75,30 @@ def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word) & np.uint64(~COUNT_LIMIT & (1 << 64) - 1)
 
 
+def shard_of_pair(before: np.ndarray, word: np.ndarray, frequent: np.ndarray, shards: int) -> np.ndarray:
+    """Pairs stay with their first word, but those of ``frequent`` (sorted) first words are dealt one by one."""
+    if not len(frequent):
+        return shard_of(before, shards)
+    spread = frequent[np.minimum(np.searchsorted(frequent, before), len(frequent) - 1)] == before
+    return shard_of(np.where(spread, pair_key(before, word), before), shards)
+
+
+def _often_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words that are frequent first words in a slice of the texts, and how often."""
+    for batch in text_slices(batches):
+        words = split_words(batch.column("text"))
+        names, n = np.unique(tokens(words)[1], return_counts=True)
+        often = n * FREQUENT_BYTES > len(words.data)
+        yield pa.record_batch({"before": names[often].astype(np.int64), "n": n[often]})
+
+
+def frequent_first_words(docs: DataFrame, size: int) -> np.ndarray:
+    """First words seen more than once in ``FREQUENT_BYTES`` of ``size`` bytes, so a few thousand at most."""
+    counts = docs.select("text").mapInArrow(_often_first, "before long, n long").groupBy("before").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") * FREQUENT_BYTES > size).select("before").collect()
+    return np.array(sorted(r.before for r in found), dtype=np.uint64)
+
+
 def _summed(before: np.ndarray, word: np.ndarray, count: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs in order of both words, with their summed counts."""
     order = np.argsort(mix(before) + word, kind="stable")
@@ -97,10 +125,10 @@ def _unpacked(parts: list[bytes]) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _count_pairs(shards: int):
+def _count_pairs(shards: int, often: np.ndarray):
     def flush(waiting: list) -> Iterator[pa.RecordBatch]:
         before, word, count = _summed(*(np.concatenate(x) for x in zip(*waiting)), None)
-        shard = shard_of(before, shards)
+        shard = shard_of_pair(before, word, often, shards)
         order = np.argsort(shard, kind="stable")
         ends = np.searchsorted(shard[order], np.arange(shards + 1))
         for s in range(shards):
@@ -235,6 +263,7 @@ class Model(NamedTuple):
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     shared: float  # probability that discounts on single words leave to all words evenly
+    frequent: np.ndarray  # first words whose pairs are dealt over all shards
 
 
 def train(docs: DataFrame) -> Model:
@@ -244,10 +273,11 @@ def train(docs: DataFrame) -> Model:
     gives a model that spreads its probability evenly.
     """
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + int(size) // SHARD_BYTES
+    size = int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    shards = 1 + size // SHARD_BYTES
+    frequent = frequent_first_words(docs, size) if shards > 1 else np.zeros(0, dtype=np.uint64)
     folder = new_folder(spark, "language_model")
-    pairs = docs.select("text").mapInArrow(_count_pairs(shards), "shard int, before binary, word binary, n binary")
+    pairs = docs.select("text").mapInArrow(_count_pairs(shards, frequent), "shard int, before binary, word binary, n binary")
     words = pairs.groupBy("shard").applyInArrow(
         _store_pairs(folder, shards), "shard int, words binary, entries binary, pair_counts array<long>"
     )
@@ -262,7 +292,8 @@ def train(docs: DataFrame) -> Model:
                 spark.sparkContext.addFile(f"{folder}/{kind}-{s}")
     of_words = discounts(*sums[7:])
     freed = of_words[1] * sums[7] + of_words[2] * sums[8] + of_words[3] * (sums[1] - sums[7] - sums[8])
-    return Model(folder, shards, *sums[:3], discounts(*sums[3:7]), of_words, freed / sums[2] if sums[2] else 1.0)
+    shared = freed / sums[2] if sums[2] else 1.0
+    return Model(folder, shards, *sums[:3], discounts(*sums[3:7]), of_words, shared, frequent)
 
 
 @lru_cache(maxsize=4096)
@@ -296,7 +327,7 @@ def word_entries(model: Model, word: np.ndarray) -> np.ndarray:
 def pair_counts(model: Model, before: np.ndarray, word: np.ndarray) -> np.ndarray:
     """How often each pair was seen."""
     out = np.zeros(len(word), dtype=np.uint64)
-    key, shard = pair_key(before, word), shard_of(before, model.shards)
+    key, shard = pair_key(before, word), shard_of_pair(before, word, model.frequent, model.shards)
     order = np.lexsort((key, shard)) if model.shards > 1 else np.argsort(key)
     ends = np.searchsorted(shard[order], np.arange(model.shards + 1))
     for s in np.flatnonzero(np.diff(ends)):
