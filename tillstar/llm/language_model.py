@@ -278,10 +278,11 @@ def train(docs: DataFrame) -> Model:
     frequent = frequent_first_words(docs, size) if shards > 1 else np.zeros(0, dtype=np.uint64)
     folder = new_folder(spark, "language_model")
     pairs = docs.select("text").mapInArrow(_count_pairs(shards, frequent), "shard int, before binary, word binary, n binary")
-    words = pairs.groupBy("shard").applyInArrow(
+    alone = lambda rows: rows.repartitionById(shards, F.col("shard")).groupBy("shard")  # one shard to a task
+    words = alone(pairs).applyInArrow(
         _store_pairs(folder, shards), "shard int, words binary, entries binary, pair_counts array<long>"
     )
-    totals = words.groupBy("shard").applyInArrow(_store_words(folder), "tokens long, types long, pairs long, counts array<long>")
+    totals = alone(words).applyInArrow(_store_words(folder), "tokens long, types long, pairs long, counts array<long>")
     sums = cut(totals).agg(
         *(F.sum(c) for c in ("tokens", "types", "pairs")), *(F.sum(F.col("counts")[i]) for i in range(8))
     ).first()
