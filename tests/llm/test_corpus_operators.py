@@ -66,6 +66,30 @@ def test_base_phrases_and_templates(spark):
     assert [r.n_words for r in rows[5:8]] == [0, 0, 2] and all(0 <= r.score <= 1 for r in rows) and rows[0].score == 1
 
 
+GNU = "This is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+COMMONS = "This work is licensed under a Creative Commons {} 4.0 International License. To view a copy of this license, visit the site."
+
+
+@pytest.mark.parametrize("notice, label", [
+    (GNU.format("General", "2"), "GPL-2.0,gpl"),
+    (GNU.format("General", "3"), "GPL-3.0,gpl"),
+    (GNU.format("Library General", "2"), "LGPL-2.0"),
+    (GNU.format("Lesser General", "2.1"), "LGPL-2.1"),
+    (GNU.format("Lesser General", "3"), "LGPL-3.0"),
+    (GNU.format("Affero General", "3"), "AGPL-3.0"),
+    ("modify it under the terms of version 2 of the GNU General Public License as published", "GPL-2.0,gpl"),
+    (COMMONS.format("Attribution"), "CC-BY-4.0"),
+    (COMMONS.format("Attribution-ShareAlike"), "CC-BY-SA-4.0"),
+    (COMMONS.format("Attribution-NonCommercial"), "CC-BY-NC-4.0"),
+    (COMMONS.format("Attribution-NoDerivatives"), "CC-BY-ND-4.0"),
+    (COMMONS.format("Attribution-NonCommercial-ShareAlike"), "CC-BY-NC-SA-4.0"),
+    (COMMONS.format("Attribution-NonCommercial-NoDerivatives"), "CC-BY-NC-ND-4.0"),
+    ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", "CC0-1.0"),
+])
+def test_full_notices(spark, notice, label):
+    assert licences.scan_licences(documents(spark, [notice])).first().labels == label
+
+
 def test_templates_need_every_mandatory_word():
     made = licences.compile_template("x", "[[the]] permission {{2}} is granted")
     match = lambda text: made.match(licences._hashes(text))

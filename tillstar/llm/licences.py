@@ -2,8 +2,9 @@
 
 A template is plain wording with two kinds of markup: ``[[ words ]]`` may be left
 out, and ``{{n}}`` stands for up to ``n`` words of any kind, such as a name or a
-year.  Each template is compiled into a small automaton over words.  A place in a
-text is accepted only if all mandatory wording is there, word for word.
+year.  A bar separates alternative wordings.  Each wording is compiled into a small
+automaton over words.  A place in a text is accepted only if all mandatory wording
+is there, word for word.
 """
 
 from __future__ import annotations
@@ -31,23 +32,50 @@ PHRASES = {
     "mit license": "mit",
 }
 
+
+def _gnu(name: str, version: str) -> str:
+    """Notices of a GNU licence: the Free Software Foundation's own, and short ones."""
+    start, end = "[[licensed]] [[redistribute it and or modify it]] under the", "[[of the license]] [[or at your option any later version]]"
+    published = "[[as published by the free software foundation]]"
+    return (
+        f"{start} [[terms of the]] gnu {name} public license [[gpl]] [[lgpl]] [[agpl]] {published} [[either]] version {version} {end}"
+        f" | {start} terms of version {version} of the gnu {name} public license {published}"
+    )
+
+
+def _creative_commons(code: str, *names: str) -> str:
+    """Notices of a Creative Commons licence, by its short code or by its full name."""
+    start = "licensed under [[a]] [[the]]"
+    short = [f"{start} [[creative commons]] [[{name}]] cc {code} [[license]] 4 0" for name in names]
+    full = [
+        f"[[licensed]] [[distributed]] under [[a]] [[the]] [[terms of the]] creative commons {name} [[license]] [[cc {code}]] 4 0 [[international]] [[public]] [[license]]"
+        for name in names
+    ]
+    return " | ".join([*short, *full])
+
+
 # Customary notices of common licences, with their SPDX names as labels.
 TEMPLATES = {
     "Apache-2.0": "licensed under the apache license [[version]] 2 0",
-    "GPL-2.0": "licensed under the [[terms of the]] gnu general public license [[gpl]] [[as published by the free software foundation either]] version 2",
-    "GPL-3.0": "licensed under the [[terms of the]] gnu general public license [[gpl]] [[as published by the free software foundation either]] version 3",
-    "LGPL-2.1": "licensed under the [[terms of the]] gnu lesser general public license [[as published by the free software foundation either]] version 2 1",
-    "LGPL-3.0": "licensed under the [[terms of the]] gnu lesser general public license [[as published by the free software foundation either]] version 3",
+    "GPL-2.0": _gnu("general", "2"),
+    "GPL-3.0": _gnu("general", "3"),
+    "LGPL-2.0": _gnu("library general", "2"),
+    "LGPL-2.1": _gnu("lesser general", "2 1"),
+    "LGPL-3.0": _gnu("lesser general", "3"),
+    "AGPL-3.0": _gnu("affero general", "3"),
     "MPL-2.0": "subject to the terms of the mozilla public license v 2 0",
     "MIT": "[[released]] [[distributed]] [[licensed]] under the [[terms of the]] mit license",
     "MIT-text": "permission is hereby granted free of charge to any person obtaining a copy of {{12}} to deal in {{4}} without restriction",
     "BSD": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "ISC": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-    "CC-BY-4.0": "licensed under [[a]] [[the]] [[creative commons]] [[attribution]] cc by [[license]] 4 0",
-    "CC-BY-SA-4.0": "licensed under [[a]] [[the]] [[creative commons]] [[attribution sharealike]] cc by sa [[license]] 4 0",
-    "CC-BY-NC-4.0": "licensed under [[a]] [[the]] [[creative commons]] [[attribution noncommercial]] cc by nc [[license]] 4 0",
-    "CC-BY-ND-4.0": "licensed under [[a]] [[the]] [[creative commons]] [[attribution noderivatives]] cc by nd [[license]] 4 0",
-    "CC0-1.0": "dedicated to the public domain under [[the]] cc0 1 0",
+    "CC-BY-4.0": _creative_commons("by", "attribution"),
+    "CC-BY-SA-4.0": _creative_commons("by sa", "attribution sharealike", "attribution share alike"),
+    "CC-BY-NC-4.0": _creative_commons("by nc", "attribution noncommercial", "attribution non commercial"),
+    "CC-BY-ND-4.0": _creative_commons("by nd", "attribution noderivatives", "attribution no derivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("by nc sa", "attribution noncommercial sharealike", "attribution non commercial share alike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("by nc nd", "attribution noncommercial noderivatives", "attribution non commercial no derivatives"),
+    "CC0-1.0": "dedicated to the public domain under [[the]] cc0 1 0"
+    " | to the extent possible under law {{20}} waived all copyright and related or neighboring rights",
     "all-rights-reserved": "copyright [[c]] {{8}} all rights reserved",
 }
 
@@ -91,7 +119,7 @@ class Automaton(NamedTuple):
 
 
 def compile_template(label: str, template: str) -> Automaton:
-    """The automaton of one template.  Markup must not be nested."""
+    """The automaton of one wording.  Markup must not be nested."""
     steps, skips, anything = {}, {}, {}
     state = 0
     for part in re.findall(r"\[\[.*?\]\]|\{\{\d+\}\}|[^\[{]+", template):
@@ -118,7 +146,7 @@ def compile_template(label: str, template: str) -> Automaton:
 
 @lru_cache(maxsize=8)
 def _compiled(templates: tuple[tuple[str, str], ...]) -> tuple[Automaton, ...]:
-    return tuple(compile_template(label, text) for label, text in templates)
+    return tuple(compile_template(label, wording) for label, text in templates for wording in text.split("|"))
 
 
 def phrase_places(words: Words, phrase: list[int]) -> np.ndarray:
