@@ -244,6 +244,21 @@ def test_tagger_on_unseen_lines_and_masking(spark):
     assert [r.n_ip for r in rows] == [0, 0, 0, 1, 0] and rows[3].spans == "ip:48003:48011"
 
 
+def test_loose_addresses_are_masked_whole(spark):
+    model = personal_data.trained_tagger()
+    addresses = [  # made up
+        "info @ university-hospital . example",
+        "maximiliana.featherstonehaugh-cholmondeley @ host . example",
+        "a" * 64 + " @ host.example",
+        "bartholomew.montgomery @ " + "department-of-" * 4 + "physics . example",
+        "info @ " + "b" * 63 + " . example",
+    ]
+    before = ["", "Order 12 was placed by the office, so please write to ", "some words " * 30 + "write to "]
+    texts = [b + a + after for a in addresses for b in before for after in ("", " and wait for an answer")]
+    masked = [r.text for r in personal_data.mask_personal_data(documents(spark, texts), model).orderBy("doc_id").collect()]
+    assert masked == [b + "[EMAIL]" + after for _ in addresses for b in before for after in ("", " and wait for an answer")]
+
+
 # ---------------------------------------------------------------- packing
 
 

@@ -3,8 +3,9 @@
 The patterns find e-mail and IP addresses, card and phone numbers that are written
 by the book.  The tagger, a bidirectional LSTM with CRF transitions, adds looser
 spellings.  It reads overlapping windows around every digit and ``@``, for its
-spans must hold one of them, and each character takes its tag from the window in
-which it stands farthest from an edge.
+spans must hold one of them.  Those around an ``@`` are wide enough for the longest
+name before it and the longest domain after it.  Each character takes its tag from
+the window in which it stands farthest from an edge.
 """
 
 from __future__ import annotations
@@ -27,11 +28,18 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")  # no way back into a run of digits, however long
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+DOMAIN = re.compile(r"@\)?\s?[\w-]+((\.|\s\.\s)[\w-]+)+")  # with loose spacing
 TRIGGER = re.compile(r"[0-9@]")
 
-# Characters in a window, and how far windows reach beyond a digit or @.
+# Characters in a window for training.
 WINDOW = 80
-REACH = 20
+
+# What windows are set by, how far they reach before and after it, and their characters.
+# A name has up to 64 characters and a domain up to 253; both are loosely spaced here.
+REACHES = ((re.compile("[0-9]"), 20, 20, WINDOW), (re.compile("@"), 128, 320, 640))
+
+# Characters that the tagger decodes at a time.
+DECODED = 2048 * WINDOW
 
 # Made-up training lines, and rounds over them.
 EXAMPLES = 1500
@@ -75,9 +83,13 @@ def made_up_lines(n: int, seed: int) -> Iterator[tuple[str, list[tuple[str, int,
     word = lambda a=2, b=9: "".join(rng.choice("abcdefghilmnoprstuvwz") for _ in range(rng.randint(a, b)))
     number = lambda k: "".join(rng.choice("0123456789") for _ in range(k))
 
+    def long_word():
+        return rng.choice([lambda: word(10, 35), lambda: rng.choice(".-_").join(word() for _ in range(rng.randint(2, 4)))])()
+
     def email():
         at = rng.choice(["@", "@", "@", " @ ", " [at] @", "(@)"])
-        return word() + rng.choice(["", ".", "_", "-"]) + rng.choice([word(), number(2)]) + at + word() + rng.choice([".", ".", " . "]) + rng.choice(["com", "org", "de", "example"])
+        name = rng.choice([word, word, long_word])() + rng.choice(["", ".", "_", "-"]) + rng.choice([word(), number(2), ""])
+        return name + at + rng.choice([word, word, long_word])() + rng.choice([".", ".", " . "]) + rng.choice(["com", "org", "de", "example"])
 
     def ip():
         return ".".join(str(rng.randint(0, 255)) for _ in range(4))
@@ -127,40 +139,51 @@ def trained_tagger(examples: int = EXAMPLES, epochs: int = EPOCHS, seed: int = 1
     return tagger
 
 
-def _windows(text: str) -> list[int]:
-    """Where windows start, so that every digit and ``@`` lies well inside one."""
-    starts: list[int] = []
-    for m in TRIGGER.finditer(text):
-        if not starts or m.start() + REACH > starts[-1] + WINDOW:
-            starts.append(max(0, m.start() - REACH))
-    return starts
+def _windows(text: str) -> list[tuple[int, int]]:
+    """Start and length of windows, so that what belongs to a digit or ``@`` lies well inside one."""
+    found: list[tuple[int, int]] = []
+    for trigger, before, after, size in REACHES:
+        end = 0
+        for m in trigger.finditer(text):
+            if m.start() + after > end:
+                start = max(0, m.start() - before)
+                end = start + size
+                found.append((start, size))
+    return found
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """Spans that the tagger finds in each text."""
-    starts = [_windows(t) for t in texts]
-    rows = [(i, s) for i, found in enumerate(starts) for s in found]
-    out: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    if not rows:
-        return out
-    kinds = np.zeros((len(rows), WINDOW), np.int64)
-    points = {i: character_kinds(np.frombuffer(texts[i].encode("utf-32-le", "surrogatepass"), dtype="<u4")) for i, _ in rows}
-    for row, (i, s) in enumerate(rows):
-        part = points[i][s : s + WINDOW]
-        kinds[row, : len(part)] = part
-    tags = np.concatenate([tagger.decode(kinds[a : a + 2048]) for a in range(0, len(rows), 2048)])
-    row = 0
-    for i, found in enumerate(starts):
-        whole: dict[int, int] = {}
-        depth: dict[int, int] = {}
-        for s in found:
-            for at in np.flatnonzero(kinds[row] > 0).tolist():
-                inside = min(at if s else WINDOW, WINDOW - 1 - at)
-                if inside > depth.get(s + at, -1):
-                    depth[s + at], whole[s + at] = inside, int(tags[row, at])
-            row += 1
-        out[i] = _joined(whole, texts[i])
-    return out
+    rows = [(i, start, size) for i, t in enumerate(texts) for start, size in _windows(t)]
+    points = {i: character_kinds(np.frombuffer(texts[i].encode("utf-32-le", "surrogatepass"), dtype="<u4")) for i in {i for i, *_ in rows}}
+    whole: list[dict[int, int]] = [{} for _ in texts]
+    depth: list[dict[int, int]] = [{} for _ in texts]
+    for *_, size in REACHES:
+        alike = [(i, start) for i, start, n in rows if n == size]
+        step = DECODED // size
+        for part in (alike[a : a + step] for a in range(0, len(alike), step)):
+            kinds = np.zeros((len(part), size), np.int64)
+            for row, (i, start) in enumerate(part):
+                read = points[i][start : start + size]
+                kinds[row, : len(read)] = read
+            for (i, start), known, tags in zip(part, kinds > 0, tagger.decode(kinds).tolist()):
+                for at in range(int(known.sum())):
+                    inside = min(at if start else size, size - 1 - at)
+                    if inside > depth[i].get(start + at, -1):
+                        depth[i][start + at], whole[i][start + at] = inside, tags[at]
+    return [_joined(tags, text) if tags else [] for tags, text in zip(whole, texts)]
+
+
+def _whole_address(text: str, a: int, b: int) -> Span:
+    """A found piece of a loosely spelled address, from the start of its name to the end of its domain."""
+    at = text.find("@", a, b)
+    if at < 0:
+        return a, b
+    start = at - next((len(gap) for gap in (" [at] ", " ", "(") if text.endswith(gap, 0, at)), 0)
+    while start > 0 and (text[start - 1].isalnum() or text[start - 1] in "._%+-"):
+        start -= 1
+    domain = DOMAIN.match(text, at)
+    return min(a, start), max(b, domain.end()) if domain else b
 
 
 def _joined(tags: dict[int, int], text: str) -> list[tuple[str, int, int]]:
@@ -170,7 +193,10 @@ def _joined(tags: dict[int, int], text: str) -> list[tuple[str, int, int]]:
         tag = tags.get(at, 0)
         now = (tag + 1) // 2
         if begin is not None and (not now or now != label or tag % 2 or at != last + 1):
-            name, part = LABELS[label - 1], text[begin : last + 1]
+            name, end = LABELS[label - 1], last + 1
+            if name == "email":
+                begin, end = _whole_address(text, begin, end)
+            part = text[begin:end]
             digits = sum("0" <= c <= "9" for c in part)
             if {"email": "@" in part and "." in part, "ip": False, "card": 13 <= digits <= 19 and luhn(re.sub("[^0-9]", "", part)), "phone": 9 <= digits <= 15}[name]:
                 trimmed = part.strip()
