@@ -22,17 +22,21 @@ class Plain:
     """Interpolated modified Kneser-Ney over dictionaries."""
 
     def __init__(self, texts):
-        self.pairs = Counter()
+        self.triples = Counter()
         for t in texts:
-            words = [*t.lower().split(), "</s>"]
-            self.pairs.update(zip(["<s>", *words], words))
-        self.words, self.before, self.after = Counter(), Counter(), defaultdict(Counter)
-        for (u, w), n in self.pairs.items():
+            words = ["<s>", *t.lower().split(), "</s>"]
+            self.triples.update(zip(["", *words], words, words[1:]))
+        self.words, self.pairs, self.before = Counter(), Counter(), Counter()
+        self.after, self.after_two = defaultdict(Counter), defaultdict(Counter)
+        for (t, u, w), n in self.triples.items():
             self.words[w] += n
+            self.pairs[u, w] += 1
+            self.after_two[t, u][w] = n
+        for (u, w), n in self.pairs.items():
             self.before[w] += 1
             self.after[u][w] = n
         of = lambda c: [sum(v == i for v in c.values()) for i in (1, 2, 3, 4)]
-        self.d2, self.d1 = lm.discounts(*of(self.pairs)), lm.discounts(*of(self.before))
+        self.d3, self.d2, self.d1 = (lm.discounts(*of(c)) for c in (self.triples, self.pairs, self.before))
 
     def single(self, w):
         total = len(self.pairs)
@@ -40,13 +44,16 @@ class Plain:
         n = self.before[w]
         return max(n - self.d1[min(n, 3)], 0) / total + freed / total / (len(self.words) + 1)
 
-    def probability(self, u, w):
-        after = self.after.get(u)
+    def mixed(self, after, w, d, shorter):
         if not after:
-            return self.single(w)
-        total, n = sum(after.values()), after[w]
-        freed = sum(self.d2[min(x, 3)] for x in after.values() if x)
-        return max(n - self.d2[min(n, 3)], 0) / total + freed / total * self.single(w)
+            return shorter
+        total, n = sum(after.values()), after.get(w, 0)
+        freed = sum(d[min(x, 3)] for x in after.values())
+        return max(n - d[min(n, 3)], 0) / total + freed / total * shorter
+
+    def probability(self, t, u, w):
+        double = self.mixed(self.after.get(u), w, self.d2, self.single(w))
+        return self.mixed(self.after_two.get((t, u)), w, self.d3, double)
 
 
 @pytest.mark.parametrize("limit", [lm.COUNT_LIMIT, 3])
@@ -65,12 +72,12 @@ def test_scores_match_plain_counts(spark, monkeypatch, limit):
     assert len(got) == len(rows) and model.tokens == sum(plain.words.values())
     for r in got:
         words = [*(asked[r.doc_id] or "").lower().split(), "</s>"]
-        expected = sum(math.log10(plain.probability(u, w)) for u, w in zip(["<s>", *words], words))
+        expected = sum(math.log10(plain.probability(t, u, w)) for t, u, w in zip(["", "<s>", *words], ["<s>", *words], words))
         base = sum(math.log10((plain.words[w] + 1) / (model.tokens + len(plain.words) + 1)) for w in words)
         assert r.score == pytest.approx(expected) and r.base_score == pytest.approx(base)
         assert (r.n_tokens, r.n_known) == (len(words), sum(w in plain.words for w in words))
-    for u in ("the", "<s>", "unseen"):
-        total = sum(plain.probability(u, w) for w in plain.words) + plain.probability(u, "another")
+    for t, u in (("of", "the"), ("", "<s>"), ("<s>", "the"), ("unseen", "the"), ("the", "unseen")):
+        total = sum(plain.probability(t, u, w) for w in plain.words) + plain.probability(t, u, "another")
         assert total == pytest.approx(1.0)
 
 

@@ -1,13 +1,14 @@
-"""Interpolated modified Kneser-Ney bigram model, counted on Spark and scored from mapped files.
-
-Training texts are turned into sorted, locally summed word pairs.  Spark deals
-them out by the hash of the first word, or of the whole pair where the first word
-is very frequent; each shard is merged and written as one sorted array of pair
-hashes with their counts.  What the shards say about single
-words is dealt out once more and becomes the vocabulary: sorted word hashes with
-token, context and continuation counts.  Scoring tasks map those files into
-memory and look their pairs up by binary search, so a worker holds only the
-pages that it touches, whatever the size of the model.
+"""Interpolated modified Kneser-Ney trigram model, counted on Spark and scored from mapped files.
+
+Training texts are turned into sorted, locally summed word triples.  Spark deals
+them out by the hash of the middle word, or of the whole triple where that word is
+very frequent; each shard is merged and written as one sorted array of triple
+hashes with their counts.  What the shards say about word pairs is dealt out again
+and written alike, and what the pairs say about single words becomes the
+vocabulary: sorted word hashes with token, context and continuation counts.
+Scoring tasks map those files into memory and look their triples, pairs and words
+up by binary search, so a worker holds only the pages that it touches, whatever the
+size of the model.
 
 Words are 48-bit hashes.  Two words share one with a chance of about 1 in 10^14.
 """
@@ -33,21 +34,25 @@ from tillstar.llm.words import Words, mix, split_words, text_slices
 from tillstar.sources.storage import new_folder
 
 BITS = 48
+START = np.uint64(0)  # stands before BEGIN
 END = np.uint64(1)
 BEGIN = np.uint64(2)
 
 # Tokens that a task sorts and sums at a time, and bytes of text behind each shard.
 BLOCK_TOKENS = 1_500_000
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 16_000_000
 
-# A first word that is seen more than once in so many bytes of text has its pairs dealt over all shards.
+# A word that is followed more than once in so many bytes of text has its triples and pairs dealt over all shards.
 FREQUENT_BYTES = 6000
 
-# What the vocabulary holds for a word: its tokens, the distinct words before it,
-# its tokens as a context, and the distinct words that follow it once, twice, more often.
+# What is known of a word or pair: its tokens, the distinct words before it, its sum
+# as a context, and the distinct words that follow it with a count of one, two, more.
+# Triples count by their tokens, pairs and words by the distinct words before them.
 ENTRY = np.dtype([("tokens", "u8"), ("before", "u4"), ("context", "u8"), ("once", "u4"), ("twice", "u4"), ("more", "u4")])
 
-# Pair counts share a 64-bit value with the pair's hash; larger ones stand in a list of their own.
+OF_WORD, OF_CONTEXT = ENTRY.names[:2], ENTRY.names[2:]
+
+# Counts share a 64-bit value with the hash they belong to; larger ones stand in a list of their own.
 COUNT_LIMIT = (1 << 16) - 1
 
 
@@ -75,12 +80,25 @@ def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word) & np.uint64(~COUNT_LIMIT & (1 << 64) - 1)
 
 
-def shard_of_pair(before: np.ndarray, word: np.ndarray, frequent: np.ndarray, shards: int) -> np.ndarray:
-    """Pairs stay with their first word, but those of ``frequent`` (sorted) first words are dealt one by one."""
+def triple_key(earlier: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """48-bit hash of three words, in the upper bits."""
+    return pair_key(pair_key(earlier, before), word)
+
+
+def shard_of_key(word: np.ndarray, key: np.ndarray, frequent: np.ndarray, shards: int) -> np.ndarray:
+    """Keys stay with their ``word``, but those of ``frequent`` (sorted) words are dealt one by one."""
     if not len(frequent):
-        return shard_of(before, shards)
-    spread = frequent[np.minimum(np.searchsorted(frequent, before), len(frequent) - 1)] == before
-    return shard_of(np.where(spread, pair_key(before, word), before), shards)
+        return shard_of(word, shards)
+    spread = frequent[np.minimum(np.searchsorted(frequent, word), len(frequent) - 1)] == word
+    return shard_of(np.where(spread, key, word), shards)
+
+
+def words_before(before: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The token before each of ``before``."""
+    earlier = np.empty_like(before)
+    earlier[1:] = before[:-1]
+    earlier[first] = START
+    return earlier
 
 
 def _often_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,18 +117,27 @@ def frequent_first_words(docs: DataFrame, size: int) -> np.ndarray:
     return np.array(sorted(r.before for r in found), dtype=np.uint64)
 
 
-def _summed(before: np.ndarray, word: np.ndarray, count: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs in order of both words, with their summed counts."""
-    order = np.argsort(mix(before) + word, kind="stable")
-    before, word = before[order], word[order]
-    new = np.ones(len(word), dtype=bool)
-    new[1:] = (before[1:] != before[:-1]) | (word[1:] != word[:-1])
+def _summed(by: np.ndarray, names: list[np.ndarray], columns: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Distinct rows of ``names`` in order of the hash ``by``, with the sums of the columns for each."""
+    order = np.argsort(by, kind="stable")
+    names = [x[order] for x in names]
+    new = np.ones(len(by), dtype=bool)
+    new[1:] = np.any([x[1:] != x[:-1] for x in names], axis=0)
     first = np.flatnonzero(new)
-    if count is None:
-        summed = np.diff(np.append(first, len(word))).astype(np.uint64)
-    else:
-        summed = np.add.reduceat(count[order], first) if len(first) else count
-    return before[first], word[first], summed
+    return [x[first] for x in names], [np.add.reduceat(c[order], first) if len(first) else c for c in columns]
+
+
+def _summed_triples(earlier: np.ndarray, before: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct triples, with those of one middle word together."""
+    by = mix(before) + (pair_key(earlier, word) >> np.uint64(64 - BITS))
+    names, sums = _summed(by, [earlier, before, word], [count])
+    return *names, *sums
+
+
+def _summed_pairs(before: np.ndarray, word: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct pairs, with those of one first word together."""
+    names, sums = _summed(mix(before) + word, [before, word], columns)
+    return *names, sums
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -125,17 +152,22 @@ def _unpacked(parts: list[bytes]) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _count_pairs(shards: int, often: np.ndarray):
+def _dealt(shard: np.ndarray, shards: int) -> list[np.ndarray]:
+    """The rows of each shard."""
+    order = np.argsort(shard, kind="stable")
+    ends = np.searchsorted(shard[order], np.arange(shards + 1))
+    return [order[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def _count_triples(shards: int, often: np.ndarray):
     def flush(waiting: list) -> Iterator[pa.RecordBatch]:
-        before, word, count = _summed(*(np.concatenate(x) for x in zip(*waiting)), None)
-        shard = shard_of_pair(before, word, often, shards)
-        order = np.argsort(shard, kind="stable")
-        ends = np.searchsorted(shard[order], np.arange(shards + 1))
-        for s in range(shards):
-            rows = order[ends[s] : ends[s + 1]]
+        words = [np.concatenate(x) for x in zip(*waiting)]
+        earlier, before, word, count = _summed_triples(*words, np.ones(len(words[0]), dtype=np.uint64))
+        for s, rows in enumerate(_dealt(shard_of_key(before, triple_key(earlier, before, word), often, shards), shards)):
             if len(rows):
                 yield pa.record_batch({
                     "shard": pa.array([s], pa.int32()),
+                    "earlier": pa.array([_packed(earlier[rows])], pa.binary()),
                     "before": pa.array([_packed(before[rows])], pa.binary()),
                     "word": pa.array([_packed(word[rows])], pa.binary()),
                     "n": pa.array([count[rows].astype("<u4").tobytes()], pa.binary()),
@@ -144,8 +176,8 @@ def _count_pairs(shards: int, often: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in text_slices(batches):
-            word, before, _ = tokens(split_words(batch.column("text")))
-            waiting.append((before, word))
+            word, before, first = tokens(split_words(batch.column("text")))
+            waiting.append((words_before(before, first), before, word))
             size += len(word)
             if size >= BLOCK_TOKENS:
                 yield from flush(waiting)
@@ -181,38 +213,106 @@ def _by_word(word: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     return word[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in columns)
 
 
+def _write_counts(folder: str, name: str, key: np.ndarray, count: np.ndarray) -> None:
+    """Write keys in order with their counts, and the large counts once more in full."""
+    order = np.argsort(key)
+    key, count = key[order], count[order]
+    _write(folder, name, key | np.minimum(count, np.uint64(COUNT_LIMIT)))
+    large = count >= COUNT_LIMIT
+    _write(folder, f"large-{name}", np.concatenate([key[large], count[large]]))
+
+
+def _follower_counts(count: np.ndarray) -> list[np.ndarray]:
+    """What each follower adds to its context: its count, and whether that is one, two or more."""
+    return [count, *(x.astype(np.uint64) for x in (count == 1, count == 2, count > 2))]
+
+
+def _counts_of_counts(count: np.ndarray) -> list[int]:
+    return [int((count == i).sum()) for i in (1, 2, 3, 4)]
+
+
+def _column(table: pa.Table, name: str) -> bytes:
+    return b"".join(table.column(name).to_pylist())
+
+
+# Pairs on their way to their shard: as the end of triples, and as the context of triples.
+PAIR_COLUMNS = ("before", "word", *(f"n_{f}" for f in OF_WORD), "context_before", "context_word", *(f"n_{f}" for f in OF_CONTEXT))
+
+
+def _store_triples(folder: str, shards: int, often: np.ndarray):
+    """Merge one shard's triples, write them, and pass on what they say about pairs."""
+
+    def run(table: pa.Table) -> pa.Table:
+        shard = table.column("shard")[0].as_py()
+        count = np.frombuffer(_column(table, "n"), dtype="<u4").astype(np.uint64)
+        earlier, before, word, count = _summed_triples(*(_unpacked(table.column(c).to_pylist()) for c in ("earlier", "before", "word")), count)
+        _write_counts(folder, f"triples-{shard}", triple_key(earlier, before, word), count)
+        out: dict[str, list[bytes]] = {}
+        for start, fields, (a, b, sums) in (
+            ("", OF_WORD, _summed_pairs(before, word, [count, np.ones_like(count)])),
+            ("context_", OF_CONTEXT, _summed_pairs(earlier, before, _follower_counts(count))),
+        ):
+            dealt = _dealt(shard_of_key(a, pair_key(a, b), often, shards), shards)
+            out |= {f"{start}before": [_packed(a[r]) for r in dealt], f"{start}word": [_packed(b[r]) for r in dealt]}
+            out |= {f"n_{f}": [x[r].astype(ENTRY[f]).tobytes() for r in dealt] for f, x in zip(fields, sums)}
+        return pa.table({
+            "shard": pa.array(range(shards), pa.int32()),
+            **{c: pa.array(out[c], pa.binary()) for c in PAIR_COLUMNS},
+            "counts": pa.array([_counts_of_counts(count) if s == 0 else [0] * 4 for s in range(shards)], pa.list_(pa.int64())),
+        })
+
+    return run
+
+
 def _store_pairs(folder: str, shards: int):
     """Merge one shard's pairs, write them, and pass on what they say about single words."""
 
     def run(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        count = np.frombuffer(b"".join(table.column("n").to_pylist()), dtype="<u4").astype(np.uint64)
-        before, word, count = _summed(_unpacked(table.column("before").to_pylist()), _unpacked(table.column("word").to_pylist()), count)
-        key = pair_key(before, word)
-        order = np.argsort(key)
-        key, ordered = key[order], count[order]
-        _write(folder, f"pairs-{shard}", key | np.minimum(ordered, np.uint64(COUNT_LIMIT)))
-        frequent = ordered >= COUNT_LIMIT
-        _write(folder, f"frequent-{shard}", np.concatenate([key[frequent], ordered[frequent]]))
-
-        w, n, kinds = _by_word(word, count, np.ones(len(word), dtype=np.uint64))
-        entries = np.zeros(len(w), dtype=ENTRY)
-        entries["tokens"], entries["before"] = n, kinds
-        c, total, once, twice = _by_word(before, count, (count == 1).astype(np.uint64), (count == 2).astype(np.uint64))
-        _, more = _by_word(before, (count > 2).astype(np.uint64))
-        contexts = np.zeros(len(c), dtype=ENTRY)
-        contexts["context"], contexts["once"], contexts["twice"], contexts["more"] = total, once, twice, more
-        names, values = np.concatenate([w, c]), np.concatenate([entries, contexts])
-        place = shard_of(names, shards)
-        order = np.argsort(place, kind="stable")
-        ends = np.searchsorted(place[order], np.arange(shards + 1))
-        of_counts = [int((count == i).sum()) for i in (1, 2, 3, 4)]
-        rows = [order[a:b] for a, b in zip(ends, ends[1:])]
+        names, parts = [], []
+        for start, fields in (("", OF_WORD), ("context_", OF_CONTEXT)):
+            a, b = (_unpacked(table.column(f"{start}{c}").to_pylist()) for c in ("before", "word"))
+            columns = [np.concatenate([np.frombuffer(x, ENTRY[f]) for x in table.column(f"n_{f}").to_pylist()]).astype(np.uint64) for f in fields]
+            a, b, columns = _summed_pairs(a, b, columns)
+            entries = np.zeros(len(a), dtype=ENTRY)
+            for f, x in zip(fields, columns):
+                entries[f] = x
+            names.append((a, b))
+            parts.append(entries)
+        both = np.concatenate(parts)
+        before, word, columns = _summed_pairs(*(np.concatenate(x) for x in zip(*names)), [both[f] for f in ENTRY.names])
+        entries = np.zeros(len(before), dtype=ENTRY)
+        for f, x in zip(ENTRY.names, columns):
+            entries[f] = x
+
+        # Most pairs share what is known of them with many others: each different entry is written once.
+        told = np.zeros(len(entries), dtype=np.uint64)
+        for f in ENTRY.names[1:]:
+            told = pair_key(told, entries[f].astype(np.uint64)) + entries[f]
+        _, at, which, times = np.unique(told, return_index=True, return_inverse=True, return_counts=True)
+        order = np.argsort(-times, kind="stable")
+        place = np.empty(len(order), dtype=np.uint64)
+        place[order] = np.arange(1, len(order) + 1)
+        _write_counts(folder, f"pairs-{shard}", pair_key(before, word), place[which])
+        _write(folder, f"pair_entries-{shard}", entries[at[order]])
+
+        ends = entries["before"] > 0
+        before, word, entries = before[ends], word[ends], entries[ends]
+        count = entries["before"].astype(np.uint64)
+        w, n, kinds = _by_word(word, entries["tokens"], np.ones(len(word), dtype=np.uint64))
+        c, *sums = _by_word(before, *_follower_counts(count))
+        values = np.zeros(len(w) + len(c), dtype=ENTRY)
+        values["tokens"][: len(w)], values["before"][: len(w)] = n, kinds
+        for f, x in zip(OF_CONTEXT, sums):
+            values[f][len(w) :] = x
+        names = np.concatenate([w, c])
+        rows = _dealt(shard_of(names, shards), shards)
+        of_counts = [*map(int, np.sum(table.column("counts").to_pylist(), axis=0)), *_counts_of_counts(count)]
         return pa.table({
             "shard": pa.array(range(shards), pa.int32()),
             "words": pa.array([_packed(names[r]) for r in rows], pa.binary()),
             "entries": pa.array([values[r].tobytes() for r in rows], pa.binary()),
-            "pair_counts": pa.array([of_counts if s == 0 else [0] * 4 for s in range(shards)], pa.list_(pa.int64())),
+            "counts": pa.array([of_counts if s == 0 else [0] * 8 for s in range(shards)], pa.list_(pa.int64())),
         })
 
     return run
@@ -231,13 +331,12 @@ def _store_words(folder: str):
             entries[field] = column
         _write(folder, f"words-{shard}", word)
         _write(folder, f"entries-{shard}", entries)
-        pairs = np.sum(table.column("pair_counts").to_pylist(), axis=0)
-        singles = [int((entries["before"] == i).sum()) for i in (1, 2, 3, 4)]
+        longer = np.sum(table.column("counts").to_pylist(), axis=0)
         return pa.table({
             "tokens": pa.array([int(entries["tokens"].sum())], pa.int64()),
             "types": pa.array([int((entries["tokens"] > 0).sum())], pa.int64()),
             "pairs": pa.array([int(entries["before"].sum(dtype=np.uint64))], pa.int64()),
-            "counts": pa.array([[*map(int, pairs), *singles]], pa.list_(pa.int64())),
+            "counts": pa.array([[*map(int, longer), *_counts_of_counts(entries["before"])]], pa.list_(pa.int64())),
         })
 
     return run
@@ -260,10 +359,11 @@ class Model(NamedTuple):
     tokens: int
     types: int
     pairs: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     shared: float  # probability that discounts on single words leave to all words evenly
-    frequent: np.ndarray  # first words whose pairs are dealt over all shards
+    frequent: np.ndarray  # words whose triples and pairs are dealt over all shards
 
 
 def train(docs: DataFrame) -> Model:
@@ -277,24 +377,28 @@ def train(docs: DataFrame) -> Model:
     shards = 1 + size // SHARD_BYTES
     frequent = frequent_first_words(docs, size) if shards > 1 else np.zeros(0, dtype=np.uint64)
     folder = new_folder(spark, "language_model")
-    pairs = docs.select("text").mapInArrow(_count_pairs(shards, frequent), "shard int, before binary, word binary, n binary")
+    triples = docs.select("text").mapInArrow(
+        _count_triples(shards, frequent), "shard int, earlier binary, before binary, word binary, n binary"
+    )
     alone = lambda rows: rows.repartitionById(shards, F.col("shard")).groupBy("shard")  # one shard to a task
-    words = alone(pairs).applyInArrow(
-        _store_pairs(folder, shards), "shard int, words binary, entries binary, pair_counts array<long>"
+    pairs = alone(triples).applyInArrow(
+        _store_triples(folder, shards, frequent), f"shard int, {', '.join(f'{c} binary' for c in PAIR_COLUMNS)}, counts array<long>"
     )
+    words = alone(pairs).applyInArrow(_store_pairs(folder, shards), "shard int, words binary, entries binary, counts array<long>")
     totals = alone(words).applyInArrow(_store_words(folder), "tokens long, types long, pairs long, counts array<long>")
     sums = cut(totals).agg(
-        *(F.sum(c) for c in ("tokens", "types", "pairs")), *(F.sum(F.col("counts")[i]) for i in range(8))
+        *(F.sum(c) for c in ("tokens", "types", "pairs")), *(F.sum(F.col("counts")[i]) for i in range(12))
     ).first()
     sums = [int(x or 0) for x in sums]
     if plain_path(folder) is None and sums[0]:  # workers fetch the files from the store, once each
-        for kind in ("pairs", "frequent", "words", "entries"):
+        for kind in ("triples", "large-triples", "pairs", "large-pairs", "pair_entries", "words", "entries"):
             for s in range(shards):
                 spark.sparkContext.addFile(f"{folder}/{kind}-{s}")
-    of_words = discounts(*sums[7:])
-    freed = of_words[1] * sums[7] + of_words[2] * sums[8] + of_words[3] * (sums[1] - sums[7] - sums[8])
+    of_triples, of_pairs, of_words = sums[3:7], sums[7:11], sums[11:]
+    d = discounts(*of_words)
+    freed = d[1] * of_words[0] + d[2] * of_words[1] + d[3] * (sums[1] - of_words[0] - of_words[1])
     shared = freed / sums[2] if sums[2] else 1.0
-    return Model(folder, shards, *sums[:3], discounts(*sums[3:7]), of_words, shared, frequent)
+    return Model(folder, shards, *sums[:3], discounts(*of_triples), discounts(*of_pairs), d, shared, frequent)
 
 
 @lru_cache(maxsize=4096)
@@ -325,43 +429,68 @@ def word_entries(model: Model, word: np.ndarray) -> np.ndarray:
     return out
 
 
-def pair_counts(model: Model, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """How often each pair was seen."""
-    out = np.zeros(len(word), dtype=np.uint64)
-    key, shard = pair_key(before, word), shard_of_pair(before, word, model.frequent, model.shards)
+def _stored_counts(model: Model, kind: str, key: np.ndarray, shard: np.ndarray) -> np.ndarray:
+    """The count written with each key; 0 for a key never seen."""
+    out = np.zeros(len(key), dtype=np.uint64)
     order = np.lexsort((key, shard)) if model.shards > 1 else np.argsort(key)
     ends = np.searchsorted(shard[order], np.arange(model.shards + 1))
     for s in np.flatnonzero(np.diff(ends)):
         rows = order[ends[s] : ends[s + 1]]
-        pairs = _mapped(model.folder, f"pairs-{s}", "hash")
-        at, there = _find(pairs, key[rows])
-        found = pairs[at[there]]
+        stored = _mapped(model.folder, f"{kind}-{s}", "hash")
+        at, there = _find(stored, key[rows])
+        found = stored[at[there]]
         same = (found & np.uint64(~COUNT_LIMIT & (1 << 64) - 1)) == key[rows][there]
         rows, n = rows[there][same], found[same] & np.uint64(COUNT_LIMIT)
         if (n == COUNT_LIMIT).any():
-            names, counts = _mapped(model.folder, f"frequent-{s}", "hash").reshape(2, -1)
+            names, counts = _mapped(model.folder, f"large-{kind}-{s}", "hash").reshape(2, -1)
             n[n == COUNT_LIMIT] = counts[np.searchsorted(names, key[rows[n == COUNT_LIMIT]])]
         out[rows] = n
     return out
 
 
-def probabilities(model: Model, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each word after the one before it, and the word's training count."""
+def pair_entries(model: Model, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """What is known of each pair, without its tokens; zeros for a pair never seen."""
+    out = np.zeros(len(word), dtype=ENTRY)
+    key = pair_key(before, word)
+    shard = shard_of_key(before, key, model.frequent, model.shards)
+    place = _stored_counts(model, "pairs", key, shard)
+    seen = np.flatnonzero(place)
+    for s, rows in enumerate(_dealt(shard[seen], model.shards)):
+        if len(rows):
+            out[seen[rows]] = _mapped(model.folder, f"pair_entries-{s}", "entry")[place[seen[rows]] - np.uint64(1)]
+    return out
+
+
+def _interpolated(count: np.ndarray, context: np.ndarray, d: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Discounted share of each count in its context; what discounts free goes by the ``shorter`` context."""
+    total = np.maximum(context["context"].astype(np.float64), 1)
+    left = (d[1] * context["once"] + d[2] * context["twice"] + d[3] * context["more"]) / total
+    left = np.where(context["context"] > 0, left, 1.0)
+    return np.maximum(count - d[np.minimum(count, 3).astype(np.int64)], 0) / total + left * shorter
+
+
+def probabilities(model: Model, before: np.ndarray, word: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each word after the two before it, and the word's training count.
+
+    Rows start at ``first``.
+    """
     names, which = np.unique(np.concatenate([word, before]), return_inverse=True)
     entries = word_entries(model, names)
     d = model.word_discounts
     kinds = entries["before"].astype(np.float64)
-    total = max(model.pairs, 1)
-    kept = np.maximum(kinds - d[np.minimum(entries["before"], 3)], 0) / total
+    kept = np.maximum(kinds - d[np.minimum(entries["before"], 3)], 0) / max(model.pairs, 1)
     single = kept + model.shared / (model.types + 1)
     own, context = which[: len(word)], entries[which[len(word) :]]
-    d = model.pair_discounts
-    n = pair_counts(model, before, word)
-    seen = np.maximum(context["context"].astype(np.float64), 1)
-    left = (d[1] * context["once"] + d[2] * context["twice"] + d[3] * context["more"]) / seen
-    left = np.where(context["context"] > 0, left, 1.0)
-    p = np.maximum(n - d[np.minimum(n, np.uint64(3)).astype(np.int64)], 0) / seen + left * single[own]
-    return p, entries["tokens"][own]
+
+    # A word's context is the pair that ends before it.
+    pairs = pair_entries(model, np.append(before, START), np.append(word, BEGIN))
+    contexts = np.roll(pairs, 1)[:-1]
+    contexts[first] = pairs[-1]
+    double = _interpolated(pairs["before"][:-1], context, model.pair_discounts, single[own])
+
+    key = triple_key(words_before(before, first), before, word)
+    count = _stored_counts(model, "triples", key, shard_of_key(before, key, model.frequent, model.shards))
+    return _interpolated(count, contexts, model.triple_discounts, double), entries["tokens"][own]
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -377,7 +506,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             word, before, first = tokens(split_words(batch.column("text")))
-            p, seen = probabilities(model, before, word)
+            p, seen = probabilities(model, before, word, first)
             base = (seen + 1.0) / (model.tokens + model.types + 1.0)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),

@@ -31,7 +31,7 @@ def _held_out(folds: int) -> Column:
 
 
 def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
-    """Log10 probability of every document under a bigram model of six sevenths of them."""
+    """Log10 probability of every document under a trigram model of six sevenths of them."""
     docs = _table(spark, folder, "documents")
     model = language_model.train(docs.where(~_held_out(7)))
     scores = language_model.score_texts(docs, model)
