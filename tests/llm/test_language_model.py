@@ -94,3 +94,17 @@ def test_counts_beyond_the_short_field(spark):
     model = lm.train(spark.createDataFrame([(1, text)], "doc_id long, text string"))
     row = lm.score_texts(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()
     assert row.train_tokens == 70_001 and -2_000 < row.score < 0
+
+
+def test_models_in_a_store_that_is_not_mounted(spark, monkeypatch, tmp_path):
+    texts = made_up_texts(5), made_up_texts(6)
+    models = [lm.train(spark.createDataFrame([(i, t) for i, t in enumerate(x)], "doc_id long, text string")) for x in texts]
+    word, before, first = lm.tokens(lm.split_words(lm.pa.array(texts[0])))
+    mounted = [lm.probabilities(m, before, word, first)[0] for m in models]
+    lm._mapped.cache_clear()
+    monkeypatch.setattr(lm, "plain_path", lambda uri: None)
+    monkeypatch.setattr(lm.tempfile, "tempdir", str(tmp_path))
+    fetched = [lm.probabilities(m, before, word, first)[0] for m in models]
+    lm._mapped.cache_clear()
+    assert all((a == b).all() for a, b in zip(mounted, fetched)) and (fetched[0] != fetched[1]).any()
+    assert sorted(p.name for p in tmp_path.iterdir()) == sorted(m.folder.rsplit("/", 1)[1] for m in models)

@@ -8,7 +8,8 @@ and written alike, and what the pairs say about single words becomes the
 vocabulary: sorted word hashes with token, context and continuation counts.
 Scoring tasks map those files into memory and look their triples, pairs and words
 up by binary search, so a worker holds only the pages that it touches, whatever the
-size of the model.
+size of the model.  From a store that workers do not mount, each fetches the shards
+that it needs.
 
 Words are 48-bit hashes.  Two words share one with a chance of about 1 in 10^14.
 """
@@ -16,6 +17,7 @@ Words are 48-bit hashes.  Two words share one with a chance of about 1 in 10^14.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,7 +27,6 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -390,10 +391,6 @@ def train(docs: DataFrame) -> Model:
         *(F.sum(c) for c in ("tokens", "types", "pairs")), *(F.sum(F.col("counts")[i]) for i in range(12))
     ).first()
     sums = [int(x or 0) for x in sums]
-    if plain_path(folder) is None and sums[0]:  # workers fetch the files from the store, once each
-        for kind in ("triples", "large-triples", "pairs", "large-pairs", "pair_entries", "words", "entries"):
-            for s in range(shards):
-                spark.sparkContext.addFile(f"{folder}/{kind}-{s}")
     of_triples, of_pairs, of_words = sums[3:7], sums[7:11], sums[11:]
     d = discounts(*of_words)
     freed = d[1] * of_words[0] + d[2] * of_words[1] + d[3] * (sums[1] - of_words[0] - of_words[1])
@@ -401,10 +398,23 @@ def train(docs: DataFrame) -> Model:
     return Model(folder, shards, *sums[:3], discounts(*of_triples), discounts(*of_pairs), d, shared, frequent)
 
 
+def _fetched(folder: str, name: str) -> str:
+    """This machine's copy of one file of a model, under the model's own name; fetched on first use."""
+    path = os.path.join(tempfile.gettempdir(), os.path.basename(folder), name)
+    if not os.path.exists(path):
+        store, base = pa.fs.FileSystem.from_uri(folder)
+        if store.get_file_info(f"{base}/{name}").type == pa.fs.FileType.File:
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            part = f"{path}.{uuid.uuid4().hex}"
+            pa.fs.copy_files(f"{base}/{name}", part, source_filesystem=store, destination_filesystem=pa.fs.LocalFileSystem())
+            os.replace(part, path)
+    return path
+
+
 @lru_cache(maxsize=4096)
 def _mapped(folder: str, name: str, kind: str) -> np.ndarray:
     base = plain_path(folder)
-    path = f"{base}/{name}" if base else SparkFiles.get(name)
+    path = f"{base}/{name}" if base else _fetched(folder, name)
     dtype = ENTRY if kind == "entry" else np.dtype("<u8")
     if not os.path.exists(path) or not os.path.getsize(path):
         return np.zeros(0, dtype=dtype)
