@@ -141,16 +141,38 @@ def _summed_pairs(before: np.ndarray, word: np.ndarray, columns: list[np.ndarray
     return *names, sums
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Fixed-width values, compressed byte by byte of their width, after their length."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _read(part: bytes, dtype: np.dtype | str) -> np.ndarray:
+    dtype, n = np.dtype(dtype), int.from_bytes(part[:8], "little")
+    planes = pa.decompress(part[8:], n * dtype.itemsize, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(dtype.itemsize, n).T).view(dtype).ravel()
+
+
+def _joined(parts: list[bytes], dtype: np.dtype | str) -> np.ndarray:
+    return np.concatenate([_read(x, dtype) for x in parts])
+
+
 def _packed(values: np.ndarray) -> bytes:
-    """Hashes in six bytes each."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+    """Hashes as places in a list of the distinct ones, the most frequent first."""
+    names, which, times = np.unique(values, return_inverse=True, return_counts=True)
+    order = np.argsort(-times, kind="stable")
+    place = np.empty(len(order), dtype="<u4")
+    place[order] = np.arange(len(order))
+    listed = _squeezed(names[order].astype("<u8"))
+    return len(listed).to_bytes(8, "little") + listed + _squeezed(place[which])
 
 
 def _unpacked(parts: list[bytes]) -> np.ndarray:
-    raw = np.frombuffer(b"".join(parts), dtype=np.uint8).reshape(-1, 6)
-    out = np.zeros((len(raw), 8), dtype=np.uint8)
-    out[:, :6] = raw
-    return out.view("<u8").ravel()
+    out = []
+    for part in parts:
+        end = 8 + int.from_bytes(part[:8], "little")
+        out.append(_read(part[8:end], "<u8")[_read(part[end:], "<u4")])
+    return np.concatenate(out)
 
 
 def _dealt(shard: np.ndarray, shards: int) -> list[np.ndarray]:
@@ -171,7 +193,7 @@ def _count_triples(shards: int, often: np.ndarray):
                     "earlier": pa.array([_packed(earlier[rows])], pa.binary()),
                     "before": pa.array([_packed(before[rows])], pa.binary()),
                     "word": pa.array([_packed(word[rows])], pa.binary()),
-                    "n": pa.array([count[rows].astype("<u4").tobytes()], pa.binary()),
+                    "n": pa.array([_squeezed(count[rows].astype("<u4"))], pa.binary()),
                 })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,10 +254,6 @@ def _counts_of_counts(count: np.ndarray) -> list[int]:
     return [int((count == i).sum()) for i in (1, 2, 3, 4)]
 
 
-def _column(table: pa.Table, name: str) -> bytes:
-    return b"".join(table.column(name).to_pylist())
-
-
 # Pairs on their way to their shard: as the end of triples, and as the context of triples.
 PAIR_COLUMNS = ("before", "word", *(f"n_{f}" for f in OF_WORD), "context_before", "context_word", *(f"n_{f}" for f in OF_CONTEXT))
 
@@ -245,7 +263,7 @@ def _store_triples(folder: str, shards: int, often: np.ndarray):
 
     def run(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        count = np.frombuffer(_column(table, "n"), dtype="<u4").astype(np.uint64)
+        count = _joined(table.column("n").to_pylist(), "<u4").astype(np.uint64)
         earlier, before, word, count = _summed_triples(*(_unpacked(table.column(c).to_pylist()) for c in ("earlier", "before", "word")), count)
         _write_counts(folder, f"triples-{shard}", triple_key(earlier, before, word), count)
         out: dict[str, list[bytes]] = {}
@@ -255,7 +273,7 @@ def _store_triples(folder: str, shards: int, often: np.ndarray):
         ):
             dealt = _dealt(shard_of_key(a, pair_key(a, b), often, shards), shards)
             out |= {f"{start}before": [_packed(a[r]) for r in dealt], f"{start}word": [_packed(b[r]) for r in dealt]}
-            out |= {f"n_{f}": [x[r].astype(ENTRY[f]).tobytes() for r in dealt] for f, x in zip(fields, sums)}
+            out |= {f"n_{f}": [_squeezed(x[r].astype(ENTRY[f])) for r in dealt] for f, x in zip(fields, sums)}
         return pa.table({
             "shard": pa.array(range(shards), pa.int32()),
             **{c: pa.array(out[c], pa.binary()) for c in PAIR_COLUMNS},
@@ -273,7 +291,7 @@ def _store_pairs(folder: str, shards: int):
         names, parts = [], []
         for start, fields in (("", OF_WORD), ("context_", OF_CONTEXT)):
             a, b = (_unpacked(table.column(f"{start}{c}").to_pylist()) for c in ("before", "word"))
-            columns = [np.concatenate([np.frombuffer(x, ENTRY[f]) for x in table.column(f"n_{f}").to_pylist()]).astype(np.uint64) for f in fields]
+            columns = [_joined(table.column(f"n_{f}").to_pylist(), ENTRY[f]).astype(np.uint64) for f in fields]
             a, b, columns = _summed_pairs(a, b, columns)
             entries = np.zeros(len(a), dtype=ENTRY)
             for f, x in zip(fields, columns):
@@ -312,7 +330,7 @@ def _store_pairs(folder: str, shards: int):
         return pa.table({
             "shard": pa.array(range(shards), pa.int32()),
             "words": pa.array([_packed(names[r]) for r in rows], pa.binary()),
-            "entries": pa.array([values[r].tobytes() for r in rows], pa.binary()),
+            "entries": pa.array([_squeezed(values[r]) for r in rows], pa.binary()),
             "counts": pa.array([of_counts if s == 0 else [0] * 8 for s in range(shards)], pa.list_(pa.int64())),
         })
 
@@ -325,7 +343,7 @@ def _store_words(folder: str):
     def run(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
         names = _unpacked(table.column("words").to_pylist())
-        parts = np.frombuffer(b"".join(table.column("entries").to_pylist()), dtype=ENTRY)
+        parts = _joined(table.column("entries").to_pylist(), ENTRY)
         word, *columns = _by_word(names, *(parts[f].astype(np.uint64) for f in ENTRY.names))
         entries = np.zeros(len(word), dtype=ENTRY)
         for field, column in zip(ENTRY.names, columns):
