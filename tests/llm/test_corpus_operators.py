@@ -350,6 +350,15 @@ def test_budgets_are_met_by_whole_documents(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in rows)
 
 
+@pytest.mark.parametrize("lengths, counts, budget, taken", [
+    ([300_000], [2], 250_000, [1]),
+    ([300_000], [2], 140_000, [0]),
+    ([90_000, 400_000], [1, 3], 50_000, [1, 0]),
+])
+def test_budgets_of_very_long_documents(lengths, counts, budget, taken):
+    assert mixing.fill_budget(np.array(lengths), np.array(counts), budget).tolist() == taken
+
+
 def test_targets_reshare_what_a_source_cannot_give():
     assert mixing.targets({"a": 10, "b": 1000, "c": 0}, (5, 2, 1), 3) == {"a": 30.0, "b": 980.0, "c": 0.0}
     assert mixing.targets({}, (1,), 3) == {}

@@ -64,8 +64,11 @@ def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
             if taken[i] < counts[i] and 0 < lengths[i] <= left and left > KNAPSACK_WORDS:
                 taken[i] += 1
                 left -= int(lengths[i])
-        if left == before:
-            break
+        if left == before:  # all other documents are longer than what is left: take the shortest if that is closer than none
+            others = np.flatnonzero((lengths > 0) & (taken < counts))
+            shortest = others[np.argmin(lengths[others])]
+            taken[shortest] += int(lengths[shortest] < 2 * left)
+            return taken
     reach = int(min(left, KNAPSACK_WORDS)) * 2
     step = np.full(reach + 1, -1, dtype=np.int64)
     reached = np.zeros(reach + 1, dtype=bool)
