@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillstar.llm import chat, graph, language_id, licences, mixing, packing, personal_data, similar, spot_signatures, tagger, top_vectors
 
 DOCS = "doc_id long, text string, lang string, source string, score double"
@@ -310,6 +311,12 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify_languages(documents(spark, ["a b"]), {}).first().lang_pred == "und"
 
 
+def test_texts_stay_where_no_language_is_labelled(spark):
+    docs = documents(spark, ["some words", "名前", "123 !?", "", None]).withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.known_language(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.doc_id for r in kept] == [0, 1]
+
+
 def test_automaton_accepts_exactly_the_substrings():
     text = "abcbcabcc"
     steps = language_id.suffix_automaton(np.frombuffer(text.encode(), dtype=np.uint8))
