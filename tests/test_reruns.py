@@ -15,13 +15,14 @@ from tillstar.sources import legacy_import
 from tillstar.sources.storage import new_folder
 from tillstar.sources.tables import read_feed
 from tillstar.streaming import feed_stream
+from tests.compare import rows_equal
 
 
 @pytest.fixture()
 def own_dir(small_dir, tmp_path):
     """A copy of the smallest input that a test may change."""
     for name in ("stg_sales", "sales_feed", "sales_export_text", "slicer_selections"):
-        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
@@ -90,3 +91,28 @@ def test_every_category_is_forecast_for_the_same_future_months(spark):
     hist = spark.createDataFrame(rows, "product_category string, year int, month int, t int, y double")
     got = forecast.monthly_sales_forecast_from_history(hist, 3).collect()
     assert {(r.product_category, r.year, r.month) for r in got} == {(c, 2024, m) for c in ("Books", "Games") for m in (1, 2, 3)}
+
+
+def test_months_without_sales_are_forecast_as_zero(spark):
+    # Made-up sales: Books never sell in March, Games were returned in full, Toys sell 100 every month.
+    rows = []
+    for t in range(2021 * 12, 2024 * 12):
+        month = t % 12 + 1
+        for category, y in (("Books", 0.0 if month == 3 else 110.0), ("Games", 0.0), ("Toys", 100.0)):
+            rows.append((category, t // 12, month, t, y))
+    hist = spark.createDataFrame(rows, "product_category string, year int, month int, t int, y double")
+    got = {(r.product_category, r.month): r.forecast_sales for r in forecast.monthly_sales_forecast_from_history(hist, 3).collect()}
+    assert got["Books", 3] == 0 and all(got["Games", m] == 0 for m in (1, 2, 3))
+    assert got["Books", 1] == pytest.approx(110) and got["Toys", 3] == pytest.approx(100)
+
+
+def test_feed_stored_as_a_folder_streams_like_a_file(spark, own_dir, tmp_path):
+    other = tmp_path / "as_folder"
+    other.mkdir()
+    shutil.copyfile(f"{own_dir}/stg_sales.parquet", other / "stg_sales.parquet")
+    spark.read.parquet(f"{own_dir}/sales_feed.parquet").repartition(3).write.parquet(f"{other}/sales_feed.parquet")
+    for job in (jobs.stream_feed_load, jobs.stream_daily_sales, jobs.stream_kpi_totals, jobs.stream_outlier_alerts):
+        from_file = job(spark, own_dir).collect()
+        for _ in range(2):  # the second run starts again from the checkpoint
+            ok, why = rows_equal(job(spark, str(other)).collect(), from_file)
+            assert ok and from_file, why

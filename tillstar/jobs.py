@@ -32,7 +32,7 @@ from tillstar.plans import (
 )
 from tillstar.sources import legacy_import
 from tillstar.streaming import feed_stream
-from tillstar.sources.storage import files_version, new_folder, path_exists, steady_folder
+from tillstar.sources.storage import files_version, is_folder, new_folder, path_exists, steady_folder
 from tillstar.sources.tables import conform, preview_table, read_feed, read_staging, retype_column, write_table
 
 _WAREHOUSES: dict[tuple[str, str], tuple[str, star.Warehouse]] = {}
@@ -340,7 +340,11 @@ def append_sales_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream.feed_stream(spark, folder, file_glob="sales_feed.parquet")
+    """Stream the feed table, which is one file or, as Spark writes it, a folder of files."""
+    table = "sales_feed.parquet"
+    if is_folder(spark, f"{folder}/{table}"):
+        return feed_stream.feed_stream(spark, f"{folder}/{table}")
+    return feed_stream.feed_stream(spark, folder, file_glob=table)
 
 
 def stream_feed_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,9 +56,12 @@ def monthly_sales_forecast_from_history(hist: DataFrame, horizon: int = 3) -> Da
     Seasonal indices come from the ratio of each month's sales to the centred
     2×12 moving average around it (defined where the thirteen surrounding
     months all exist), averaged per calendar month and normalised to a mean
-    of 1; months without a ratio get index 1.  The trend is an ordinary
-    least-squares line through the deseasonalised sales.  Windows run per
-    category over its months, so each holds at most the months of history.
+    of 1; months without a ratio get index 1, and so do all months of a category
+    whose ratios are all 0.  The trend is an ordinary least-squares line through
+    the deseasonalised sales.  A calendar month that never sells has index 0: it
+    is left out of the line, as its sales tell nothing about the level, and its
+    forecast is 0.  Windows run per category over its months, so each holds at
+    most the months of history.
     """
     hist = without_gaps(hist)
     by_t = Window.partitionBy("product_category").orderBy("t")
@@ -75,18 +78,19 @@ def monthly_sales_forecast_from_history(hist: DataFrame, horizon: int = 3) -> Da
         "product_category",
         "month",
         F.coalesce(
-            F.col("raw_index") / F.avg("raw_index").over(per_category), F.lit(1.0)
+            F.try_divide("raw_index", F.avg("raw_index").over(per_category)), F.lit(1.0)
         ).alias("seasonal_index"),
     )
     adjusted = hist.join(index, ["product_category", "month"], "left").withColumn(
         "seasonal_index", F.coalesce("seasonal_index", F.lit(1.0))
     )
-    adjusted = adjusted.withColumn("level", F.col("y") / F.col("seasonal_index"))
+    adjusted = adjusted.withColumn("level", F.try_divide("y", "seasonal_index"))
+    told = F.when(F.col("level").isNotNull(), F.col("t"))
     fit = adjusted.groupBy("product_category").agg(
-        F.avg("t").alias("t_mean"),
+        F.avg(told).alias("t_mean"),
         F.avg("level").alias("y_mean"),
         F.covar_pop("t", "level").alias("cov"),
-        F.var_pop("t").alias("var"),
+        F.var_pop(told).alias("var"),
         F.max("t").alias("t_last"),
     )
     slope = F.when(F.col("var") > 0, F.col("cov") / F.col("var")).otherwise(F.lit(0.0))

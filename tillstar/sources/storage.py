@@ -68,6 +68,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, as Spark writes a table, and not a single file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty when it is missing."""
     jvm = spark.sparkContext._jvm
