@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import chat, language_id, language_model, licences, mixing, packing, personal_data, spot_signatures, top_vectors
+from tillstar.llm import chat, language_id, language_model, licences, mixing, packing, personal_data, spot_signatures, top_vectors, turns
 from tillstar.llm.similar import similar_sets
 
 
@@ -89,3 +89,8 @@ def fingerprint_edits(edited: DataFrame) -> DataFrame:
     texts = {"text": "fingerprint", "edited_text": "edited_fingerprint", "next_text": "next_fingerprint"}
     near = {"near_edited": ("text", "edited_text"), "near_next": ("text", "next_text")}
     return spot_signatures.fingerprints(told, texts, near).drop("next_fingerprint")
+
+
+def conversation_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each listed conversation, from its rows as they arrived."""
+    return turns.repair_report(rows, conversations)
