@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import chat, language_id, language_model, licences, mixing, packing, personal_data, spot_signatures, top_vectors, turns
+from tillstar.llm import chat, hard_negatives, language_id, language_model, licences, mixing, packing, personal_data, spot_signatures, top_vectors, turns
 from tillstar.llm.similar import similar_sets
 
 
@@ -94,3 +94,8 @@ def fingerprint_edits(edited: DataFrame) -> DataFrame:
 def conversation_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame:
     """Faults and cheapest repair of each listed conversation, from its rows as they arrived."""
     return turns.repair_report(rows, conversations)
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth vector."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
