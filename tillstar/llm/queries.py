@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import chat, hard_negatives, language_id, language_model, licences, mixing, packing, personal_data, spot_signatures, top_vectors, turns
+from tillstar.llm import chat, hard_negatives, language_id, language_model, licences, mixing, packing, personal_data, repeated_passages, spot_signatures, top_vectors, turns
 from tillstar.llm.similar import similar_sets
 
 
@@ -99,3 +99,9 @@ def conversation_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame
 def mined_negatives(vectors: DataFrame) -> DataFrame:
     """Ten hard negatives for each of the five positives of every hundredth vector."""
     return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words or more that stand earlier."""
+    left = repeated_passages.without_repeats(_table(spark, folder, "documents"), length=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -142,3 +142,11 @@ def shingle_sets(words: Words, n: int) -> list[np.ndarray]:
         else:
             sets.append(np.zeros(0, dtype=np.uint64))
     return sets
+
+
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for the words from each start to its end, whatever their number."""
+    up, down = _powers(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64, out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
