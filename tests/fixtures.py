@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-INPUT_TABLES = ["stg_sales", "sales_feed", "sales_export_text", "slicer_selections"]
+INPUT_TABLES = ["stg_sales", "sales_feed", "sales_export_text", "register_lines", "slicer_selections"]
 
 
 def data_root() -> str:

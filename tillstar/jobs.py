@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators import profile
 from tillstar.plans import (
     anomalies,
+    backfill,
+    baskets,
+    cleaning,
     dashboard,
     estimates,
     feed,
@@ -26,14 +29,16 @@ from tillstar.plans import (
     layout,
     profiling,
     quality,
+    register,
     reports,
+    repurchase,
     segments,
     star,
 )
 from tillstar.sources import legacy_import
 from tillstar.streaming import feed_stream
 from tillstar.sources.storage import files_version, is_folder, new_folder, path_exists, steady_folder
-from tillstar.sources.tables import conform, preview_table, read_feed, read_staging, retype_column, write_table
+from tillstar.sources.tables import conform, preview_table, read_feed, read_register, read_staging, retype_column, write_table
 
 _WAREHOUSES: dict[tuple[str, str], tuple[str, star.Warehouse]] = {}
 _LOCK = threading.Lock()
@@ -300,6 +305,24 @@ def stage_sales_import(spark: SparkSession, folder: str) -> DataFrame:
     return legacy_import.stage_export(raw, f"{run}/stg_sales", f"{run}/stg_sales_quarantine")
 
 
+def clean_staging(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_staging(read_staging(spark, folder), new_folder(spark, "stg_sales_clean"))
+
+
+def merge_register_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    location = steady_folder(spark, "register_lines", folder)
+    register.merge_deliveries(read_register(spark, folder), location)
+    return register.current_lines(spark, location)
+
+
+def backfill_legacy_sales(spark: SparkSession, folder: str) -> DataFrame:
+    raw = conform(spark.read.parquet(f"{folder}/sales_export_text.parquet"), legacy_import.EXPORT_SCHEMA)
+    run = steady_folder(spark, "legacy_backfill", folder)
+    if not feed.is_appendable(spark, f"{run}/warehouse"):
+        feed.start_appendable(spark, f"{run}/warehouse", shared_location(spark, folder))
+    return backfill.backfill_legacy_sales(raw, warehouse(spark, folder).customers, f"{run}/warehouse", f"{run}/quarantine")
+
+
 def retype_transaction_id(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "stg_sales_retyped")
     write_table(retype_column(read_staging(spark, folder), "transaction_id", "string"), path)
@@ -325,6 +348,10 @@ def feed_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_batch_summary(read_feed(spark, folder))
 
 
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_quarantine(read_feed(spark, folder), steady_folder(spark, "feed_quarantine", folder))
+
+
 def monthly_sales_with_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feed.monthly_sales_with_feed(read_staging(spark, folder), read_feed(spark, folder))
 
@@ -430,3 +457,15 @@ def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.basket_size_distribution(read_staging(spark, folder))
+
+
+def category_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.category_basket_rules(read_staging(spark, folder))
+
+
+# The quarter whose buyers are predicted.
+NEXT_QUARTER = dt.date(2024, 10, 1), dt.date(2025, 1, 1)
+
+
+def repurchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return repurchase.repurchase_prediction(read_staging(spark, folder), *NEXT_QUARTER)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tillstar.functions.calendar import calendar_parts, sale_day
 from tillstar.functions.money import money_total
-from tillstar.functions.rows import all_present
+from tillstar.functions.rows import all_present, any_missing, missing_names
 from tillstar.operators.keys import dense_keys
 from tillstar.operators.skew import split_join
 from tillstar.plans.star import Warehouse
@@ -31,9 +31,11 @@ from tillstar.schemas import (
     DIM_DATE_COLUMNS,
     DIM_PRODUCT_COLUMNS,
     FACT_COLUMNS,
+    FEED_COLUMNS,
     STAGING_COLUMNS,
 )
 from tillstar.sources.storage import ensure_checkpoint_dir, path_exists
+from tillstar.sources.tables import conform, replace_partitions
 
 
 def feed_late_rows(feed: DataFrame, stg: DataFrame) -> DataFrame:
@@ -56,10 +58,6 @@ def feed_late_rows(feed: DataFrame, stg: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, columns: list[str], prefix: str):
-    return reduce(lambda x, y: x & y, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in columns])
-
-
 def feed_resent_rows(feed: DataFrame, stg: DataFrame) -> DataFrame:
     """Lines delivered more than once across the initial import and the feed.
 
@@ -116,6 +114,17 @@ def feed_batch_summary(feed: DataFrame) -> DataFrame:
     )
 
 
+def feed_quarantine(feed: DataFrame, path: str) -> DataFrame:
+    """Store the feed lines that cannot load, by batch; return them with the reason.
+
+    A line cannot load if a joining attribute is NULL; ``reason`` names these.  The
+    lines of a batch replace what an earlier run stored for it.
+    """
+    aside = feed.where(any_missing()).select(*FEED_COLUMNS, missing_names().alias("reason"))
+    replace_partitions(aside, path, ["batch_no"])
+    return conform(feed.sparkSession.read.parquet(path), aside.schema)
+
+
 def monthly_sales_with_feed(stg: DataFrame, feed: DataFrame) -> DataFrame:
     """Monthly sales split into the initial import's and the feed's share."""
     rows = stg.select(*STAGING_COLUMNS, F.lit(True).alias("__staged")).unionByName(
@@ -387,6 +396,13 @@ def append_sales_batches(feed: DataFrame, location: str) -> DataFrame:
 
 
 # DuckDB statements of the feed jobs.
+FEED_QUARANTINE_SQL = """
+SELECT *, concat_ws(',', CASE WHEN customer_id IS NULL THEN 'customer_id' END, CASE WHEN gender IS NULL THEN 'gender' END,
+  CASE WHEN age IS NULL THEN 'age' END, CASE WHEN product_category IS NULL THEN 'product_category' END,
+  CASE WHEN sale_date IS NULL THEN 'sale_date' END) AS reason
+FROM sales_feed WHERE reason <> ''
+"""
+
 _PRESENT = (
     "customer_id IS NOT NULL AND gender IS NOT NULL AND age IS NOT NULL "
     "AND product_category IS NOT NULL AND sale_date IS NOT NULL"

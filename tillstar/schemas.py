@@ -54,6 +54,18 @@ FEED_SCHEMA = T.StructType(
     + STAGING_SCHEMA.fields
 )
 
+# Numbered lines of the newer registers: each row is one version of a sale line.
+REGISTER_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("revision", T.IntegerType()),
+        T.StructField("voided", T.BooleanType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+        T.StructField("file_name", T.StringType()),
+    ]
+    + STAGING_SCHEMA.fields
+)
+
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "gender", "age"]
 DIM_PRODUCT_COLUMNS = ["product_key", "product_category"]
 DIM_DATE_COLUMNS = ["date_key", "full_date", "day", "month", "year", "day_name", "month_name"]

@@ -80,6 +80,19 @@ def parse_export(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("first_failure", failure)
 
 
+def valid_records(parsed: DataFrame) -> DataFrame:
+    """The records whose every field parsed: ``record_no``, ``file_name`` and the nine typed columns."""
+    typed = [F.col(f"__{c}").alias(c) for c in STAGING_COLUMNS]
+    return parsed.where(F.col("first_failure").isNull()).select("record_no", "file_name", *typed)
+
+
+def rejected_records(parsed: DataFrame) -> DataFrame:
+    """The other records with ``failing_field`` and their nine trimmed text fields."""
+    return parsed.where(F.col("first_failure").isNotNull()).select(
+        "record_no", "file_name", F.col("first_failure").alias("failing_field"), *STAGING_COLUMNS
+    )
+
+
 def stage_export(raw: DataFrame, staging_path: str, quarantine_path: str) -> DataFrame:
     """Store valid records as typed staging rows and the rest in quarantine.
 
@@ -88,14 +101,8 @@ def stage_export(raw: DataFrame, staging_path: str, quarantine_path: str) -> Dat
     ``failing_field`` and the nine trimmed text fields.  A rerun replaces both.
     """
     parsed = parse_export(raw)
-    valid = parsed.where(F.col("first_failure").isNull()).select(
-        "record_no", *[F.col(f"__{c}").alias(c) for c in STAGING_COLUMNS]
-    )
-    rejected = parsed.where(F.col("first_failure").isNotNull()).select(
-        "record_no", "file_name", F.col("first_failure").alias("failing_field"), *STAGING_COLUMNS
-    )
-    write_table(valid, staging_path)
-    write_table(rejected, quarantine_path)
+    write_table(valid_records(parsed).drop("file_name"), staging_path)
+    write_table(rejected_records(parsed), quarantine_path)
     return raw.sparkSession.read.parquet(staging_path)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.schemas import FEED_COLUMNS, FEED_SCHEMA, STAGING_SCHEMA
+from tillstar.schemas import FEED_COLUMNS, FEED_SCHEMA, REGISTER_SCHEMA, STAGING_SCHEMA
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,6 +48,16 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return conform(read_table(spark, folder, "sales_feed"), FEED_SCHEMA).select(FEED_COLUMNS)
 
 
+def read_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered register deliveries ``register_lines`` of an input folder."""
+    return conform(read_table(spark, folder, "register_lines"), REGISTER_SCHEMA)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Store ``df`` in a partitioned table, replacing only the partitions that it holds."""
+    write_table(df, path, partition_by=partition_by, options={"partitionOverwriteMode": "dynamic"})
+
+
 def write_table(
     df: DataFrame,
     path: str,
