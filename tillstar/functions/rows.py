@@ -30,12 +30,15 @@ def missing_names(columns: list[str] = JOIN_ATTRIBUTES) -> Column:
     return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
 
 
+def each_lower(c: Column | str) -> Column:
+    """Text with every character lower-cased by itself, so that a capital sigma has one form everywhere."""
+    return F.lower(F.translate(F.col(c) if isinstance(c, str) else c, "Σ", "σ"))
+
+
 def loose_text(c: Column | str) -> Column:
     """Text folded for the loose equality: lower-cased, trailing U+0020 removed.
 
-    Every character is lower-cased by itself, so a capital sigma gives one form
-    wherever it stands.  Leading spaces, no-break spaces and Unicode forms are
-    kept, so they still distinguish values.
+    Leading spaces, no-break spaces and Unicode forms are kept, so they still
+    distinguish values.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.rtrim(F.lower(F.translate(col, "Σ", "σ")))
+    return F.rtrim(each_lower(c))

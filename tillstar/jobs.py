@@ -26,19 +26,22 @@ from tillstar.plans import (
     estimates,
     feed,
     forecast,
+    history,
     layout,
     profiling,
     quality,
     register,
+    report_totals,
     reports,
     repurchase,
     segments,
+    spellings,
     star,
 )
 from tillstar.sources import legacy_import
 from tillstar.streaming import feed_stream
 from tillstar.sources.storage import files_version, is_folder, new_folder, path_exists, steady_folder
-from tillstar.sources.tables import conform, preview_table, read_feed, read_register, read_staging, retype_column, write_table
+from tillstar.sources.tables import conform, preview_table, read_feed, read_register, read_staging, read_table, retype_column, write_table
 
 _WAREHOUSES: dict[tuple[str, str], tuple[str, star.Warehouse]] = {}
 _LOCK = threading.Lock()
@@ -281,6 +284,11 @@ def cluster_fact(spark: SparkSession, folder: str) -> DataFrame:
     return layout.cluster_fact(warehouse(spark, folder).fact, new_folder(spark, "fact_sales_clustered"))
 
 
+def cluster_fact_all_keys(spark: SparkSession, folder: str) -> DataFrame:
+    stored = layout.cluster_fact_all_keys(warehouse(spark, folder).fact, new_folder(spark, "fact_sales_all_keys"))
+    return layout.files_per_filter(stored)
+
+
 def customer_lookup(spark: SparkSession, folder: str) -> DataFrame:
     path = steady_folder(spark, "customer_lookup", folder)
     if not path_exists(spark, f"{path}/_SUCCESS"):
@@ -316,11 +324,33 @@ def merge_register_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_legacy_sales(spark: SparkSession, folder: str) -> DataFrame:
-    raw = conform(spark.read.parquet(f"{folder}/sales_export_text.parquet"), legacy_import.EXPORT_SCHEMA)
     run = steady_folder(spark, "legacy_backfill", folder)
     if not feed.is_appendable(spark, f"{run}/warehouse"):
         feed.start_appendable(spark, f"{run}/warehouse", shared_location(spark, folder))
-    return backfill.backfill_legacy_sales(raw, warehouse(spark, folder).customers, f"{run}/warehouse", f"{run}/quarantine")
+    return backfill.backfill_legacy_sales(_export(spark, folder), warehouse(spark, folder).customers, f"{run}/warehouse", f"{run}/quarantine")
+
+
+def _export(spark: SparkSession, folder: str) -> DataFrame:
+    return conform(read_table(spark, folder, "sales_export_text"), legacy_import.EXPORT_SCHEMA)
+
+
+def consolidate_sales_history(spark: SparkSession, folder: str) -> DataFrame:
+    lines = merge_register_revisions(spark, folder)
+    location = steady_folder(spark, "sales_history", folder)
+    return history.consolidate_sales_history(
+        _export(spark, folder), read_staging(spark, folder), read_feed(spark, folder), lines, location
+    )[0]
+
+
+def candidate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    names = ["stg_sales", "sales_feed", "sales_export_text", "register_lines"]
+    return quality.candidate_keys({name: read_table(spark, folder, name) for name in names})
+
+
+def link_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    links = spellings.link_customer_ids(read_staging(spark, folder)).checkpoint()
+    star.store_warehouse(spellings.with_main_ids(warehouse(spark, folder), links), new_folder(spark, "linked_customers"))
+    return links
 
 
 def retype_transaction_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,6 +382,11 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_quarantine(read_feed(spark, folder), steady_folder(spark, "feed_quarantine", folder))
 
 
+def refresh_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
+    location = steady_folder(spark, "report_totals", folder)
+    return report_totals.refresh_sales_reports(read_staging(spark, folder), read_feed(spark, folder), location)
+
+
 def monthly_sales_with_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feed.monthly_sales_with_feed(read_staging(spark, folder), read_feed(spark, folder))
 

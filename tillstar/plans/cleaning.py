@@ -13,7 +13,9 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillstar.functions.rows import each_lower
 from tillstar.schemas import STAGING_COLUMNS
 from tillstar.sources.tables import write_table
 
@@ -23,7 +25,7 @@ TEXT_COLUMNS = ["customer_id", "gender", "product_category"]
 WHITE_SPACE = r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def composed(text: pd.Series) -> pd.Series:
     """Text in the Unicode normalisation form NFC."""
     return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
@@ -47,11 +49,6 @@ def even_spaces(c: str) -> Column:
     return F.when(even != "", even)
 
 
-def each_lower(c: str) -> Column:
-    """Text with every character lower-cased by itself, so that a capital sigma has one form everywhere."""
-    return F.lower(F.translate(F.col(c), "Σ", "σ"))
-
-
 def _main_spellings(df: DataFrame) -> DataFrame:
     """Each category's spelling beside the commonest one that differs from it in case only."""
     counts = df.where("product_category IS NOT NULL").groupBy("product_category").agg(F.count(F.lit(1)).alias("n"))

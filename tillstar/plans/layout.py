@@ -10,12 +10,15 @@ lets a point lookup skip almost everything.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import sale_day
 from tillstar.operators.integrity import key_violations
+from tillstar.operators.interleave import with_interleaved_order
+from tillstar.operators.keys import dense_keys
 from tillstar.operators.sizing import sized_partitions
 from tillstar.operators.skew import split_join
 from tillstar.plans.star import STAR_SQL_CTES, Warehouse
@@ -30,6 +33,11 @@ DEFAULT_BOUNDARIES = [dt.date(2021, 12, 31), dt.date(2022, 12, 31), dt.date(2023
 # enough that statistics skip most of a table.
 _FILE_BYTES = 256 * 2**20
 
+# The fact's keys that filters use, and how many files a layout for all of them has at
+# least: with four ranges of each key, a filter on one reads about a quarter of them.
+FACT_KEYS = ["date_key", "product_key", "customer_key"]
+LEAST_FILES = 96
+
 
 def range_number(day: Column, boundaries: list[dt.date] = DEFAULT_BOUNDARIES) -> Column:
     """1 + the number of boundaries on or before ``day``; NULL for a NULL day."""
@@ -119,6 +127,41 @@ def cluster_fact(fact: DataFrame, path: str, by: list[str] | None = None, files:
     return spark.read.parquet(path)
 
 
+def cluster_fact_all_keys(fact: DataFrame, path: str, keys: list[str] | None = None) -> DataFrame:
+    """Store the fact so that a filter on any one of its three keys skips most files.
+
+    Rows follow an order that takes the bits of all keys in turn, so each file covers a
+    small part of every key's values.  Rows are unchanged.
+    """
+    keys = keys or FACT_KEYS
+    n = max(LEAST_FILES, sized_partitions(fact, _FILE_BYTES))
+    ordered = with_interleaved_order(fact, keys, "__order")
+    laid_out = ordered.repartitionByRange(n, "__order", "sales_id").sortWithinPartitions("__order", "sales_id")
+    write_table(laid_out.drop("__order"), path)
+    return fact.sparkSession.read.parquet(path)
+
+
+def files_per_filter(stored: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """How many files of a stored table a filter on one value of each key reads, on average.
+
+    A file is read if the value lies between the lowest and highest that it holds.  Each
+    distinct value gets its rank, so a file's range tells how many values fall into it.
+    """
+    rows = []
+    for key in keys or FACT_KEYS:
+        ranked = dense_keys(stored.select(F.col(key).alias("value")).where("value IS NOT NULL").distinct(), "rank", ["value"])
+        ends = stored.groupBy(F.input_file_name().alias("file")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        low = ranked.select(F.col("value").alias("low"), F.col("rank").alias("low_rank"))
+        high = ranked.select(F.col("value").alias("high"), F.col("rank").alias("high_rank"))
+        spans = ends.join(low, "low", "left").join(high, "high", "left")
+        spans = spans.select((F.col("high_rank") - F.col("low_rank") + 1).alias("reads"), F.lit(1).alias("file"), F.lit(0).alias("rank"))
+        both = spans.unionByName(ranked.select(F.lit(0).alias("reads"), F.lit(0).alias("file"), "rank"))
+        told = both.agg(F.max("rank").alias("key_values"), F.sum("file").alias("files"), F.sum("reads").alias("reads"))
+        mean = F.try_divide(F.col("reads"), F.col("key_values")).alias("mean_files_read")
+        rows.append(told.select(F.lit(key).alias("key_column"), "key_values", "files", mean))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def bucket_fact(fact: DataFrame, table: str, path: str, buckets: int, by: list[str] | None = None) -> DataFrame:
     """Store the fact bucketed on its first key and sorted on all of ``by``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.calendar import sale_day
 from tillstar.functions.rows import any_missing, missing_names
 from tillstar.operators import integrity
+from tillstar.operators.unique_sets import minimal_unique_sets
 from tillstar.operators.skew import split_join
 from tillstar.plans.star import Warehouse
 from tillstar.schemas import CUSTOMER_ATTRIBUTES, FACT_COLUMNS, STAGING_COLUMNS
@@ -122,6 +123,23 @@ def failed_key_checks(wh: Warehouse) -> DataFrame:
     return marked.withColumn("check_name", F.explode(names)).select(*FACT_COLUMNS, "check_name")
 
 
+def candidate_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """The smallest column sets that identify a row of each table, as candidates for its primary key.
+
+    Repeated rows count once, and ``repeated_rows`` says how many there are.
+    ``has_nulls`` marks sets that a primary key can't be, because one of their columns
+    holds NULL.
+    """
+    found = []
+    for name, df in tables.items():
+        filled = df.agg(F.count(F.lit(1)).alias("rows"), *(F.count(c).alias(f"n_{i}") for i, c in enumerate(df.columns))).first()
+        nulls = {c for i, c in enumerate(df.columns) if filled[f"n_{i}"] < filled.rows}
+        repeated = filled.rows - df.distinct().count()
+        found += [(name, ",".join(s), len(s), bool(nulls & set(s)), repeated) for s in minimal_unique_sets(df)]
+    schema = "table_name string, key_columns string, column_count int, has_nulls boolean, repeated_rows bigint"
+    return next(iter(tables.values())).sparkSession.createDataFrame(found, schema)
+
+
 def run_quality_checks(wh: Warehouse, stg: DataFrame, location: str) -> DataFrame:
     """Store each check's offending rows under ``location`` and count them.
 
