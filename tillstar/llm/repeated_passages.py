@@ -29,6 +29,9 @@ from tillstar.llm.words import sequence_hashes, span_hashes, split_words, text_s
 SPAN_WINDOWS = 32
 INDEX_WORDS = 1 << 20
 
+# Bytes of each word's hash that are sent to a shard: different words share them once in 10^14 pairs.
+HASH_BYTES = 6
+
 
 def _smallest(hashes: np.ndarray, n: int) -> np.ndarray:
     """The smallest of each ``n`` neighbouring values."""
@@ -40,7 +43,7 @@ def _smallest(hashes: np.ndarray, n: int) -> np.ndarray:
 
 def spans(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Names, rows, starts in their row and numbers of windows of all spans in some texts."""
-    group = max(1, 2 * length // 5)
+    group = max(1, length // 4)
     if len(hashes) < length:
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(4))
     groups = sequence_hashes(hashes, group)
@@ -102,7 +105,8 @@ def _read_spans(length: int):
             # Rows that share an id may hold other words there; these send nothing.
             there = np.flatnonzero(end <= words.first[row + 1])
             there = there[span_hashes(words.hashes, at[there], end[there]).view(np.int64) == fields.field("said").to_numpy()[there]]
-            data = [words.hashes[a:b].tobytes() for a, b in zip(at[there].tolist(), end[there].tolist())]
+            short = words.hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+            data = [short[a:b].tobytes() for a, b in zip(at[there].tolist(), end[there].tolist())]
             sent = fields.take(pa.array(there))
             columns = [sent.field("name"), sent.field("said"), batch.column("doc_id").take(pa.array(row[there])), sent.field("start"), sent.field("windows"), pa.array(data, pa.binary())]
             yield pa.record_batch(columns, names=["name", "said", "doc_id", "start", "windows", "words"])
@@ -135,14 +139,15 @@ def _search(length: int, index_words: int):
         waiting, size, earlier = [], 0, []
 
         def report(part: pa.Table, earlier: list[FMIndex]):
-            words = np.frombuffer(b"".join(part.column("words").to_pylist()), dtype=np.uint64)
+            short = np.frombuffer(b"".join(part.column("words").to_pylist()), dtype=np.uint8).reshape(-1, HASH_BYTES)
+            words = np.pad(short, ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64).ravel()
             bits, index = repeated_windows(words, part.column("windows").to_numpy(), length, earlier)
             out = part.drop_columns(["words", "windows"]).append_column("repeats", pa.array(bits))
             return out.combine_chunks().to_batches(), index
 
         for batch in batches:
             waiting.append(batch)
-            size += batch.column("words").nbytes // 8
+            size += batch.column("words").nbytes // HASH_BYTES
             if size < index_words:
                 continue
             table = pa.Table.from_batches(waiting)
@@ -152,7 +157,7 @@ def _search(length: int, index_words: int):
                 done, index = report(table.slice(0, last), earlier)
                 yield from done
                 waiting, earlier = table.slice(last).to_batches(), []
-                size = sum(b.column("words").nbytes // 8 for b in waiting)
+                size = sum(b.column("words").nbytes // HASH_BYTES for b in waiting)
             if size >= index_words:
                 done, index = report(pa.Table.from_batches(waiting), earlier)
                 yield from done
@@ -219,8 +224,10 @@ def without_repeats(docs: DataFrame, length: int = 20, index_words: int = INDEX_
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     often = texts.mapInArrow(_names(length), "name long, times long").groupBy("name").agg(F.sum("times").alias("times"))
+    # Stored first, so that Spark can deal a very common name's spans to several tasks in the join.
+    often = cut(often.where("times > 1").select("name"))
     columns = f"name long, said long, doc_id {kind}, start long, windows long"
-    stands = texts.mapInArrow(_spans(length), columns).join(often.where("times > 1").select("name"), "name", "left_semi")
+    stands = texts.mapInArrow(_spans(length), columns).join(often, "name", "left_semi")
     stands = cut(stands)
 
     earliest = stands.groupBy("name", "said", "windows").agg(F.min(F.struct("doc_id", "start")).alias("at"))
