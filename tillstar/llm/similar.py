@@ -231,13 +231,12 @@ def _likely(percent: int):
     """Within each signature, link sets whose histograms allow the similarity."""
 
     def run(table: pa.Table) -> pa.Table:
-        node = table.column("node").to_numpy()
-        names, first, which = np.unique(node, return_index=True, return_inverse=True)
-        size = table.column("n_shingles").to_numpy()[first]
-        column = table.column("histogram")
-        counts = [np.frombuffer(column[int(i)].as_py(), dtype=np.uint16).astype(np.int32) for i in first]
+        names, size = table.column("node").to_numpy(), table.column("n_shingles").to_numpy()
+        counts = [np.frombuffer(h.as_py(), dtype=np.uint16).astype(np.int32) for h in table.column("histogram")]
+        shared = table.column("signatures").combine_chunks()
+        which = np.repeat(np.arange(len(names)), shared.value_lengths().to_numpy())
         links = []
-        for rows in _groups(table.column("signature").to_numpy()):
+        for rows in _groups(shared.flatten().to_numpy()):
             own = np.unique(which[rows])
             classes = min(len(counts[i]) for i in own)
             table_of = np.stack([counts[i].reshape(-1, classes).sum(axis=0) for i in own])
@@ -336,12 +335,11 @@ def _candidate_links(docs: DataFrame, profiles: DataFrame, n: int, percent: int)
     dealt = narrow_load.join(shares, "lowest").select(
         "signature", F.pmod(F.xxhash64("lowest", F.pmod("signature", "shares")), F.lit(units)).alias("unit")
     )
-    narrow = (
-        shared.join(dealt, "signature")
-        .join(known, "node")
-        .groupBy("unit")
-        .applyInArrow(_likely(percent), "a long, b long")
-    )
+    # A set comes once to each unit, with all its signatures there: large sets have thousands, and large histograms.
+    # Dealing rows by set alone serves both the grouping and the join with its histogram.
+    owned = shared.join(dealt, "signature").repartition("node").groupBy("unit", "node")
+    owned = owned.agg(F.collect_list("signature").alias("signatures"))
+    narrow = owned.join(known, "node").groupBy("unit").applyInArrow(_likely(percent), "a long, b long")
     return narrow.union(wide)
 
 
