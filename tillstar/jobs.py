@@ -23,6 +23,7 @@ from tillstar.plans import (
     baskets,
     cleaning,
     dashboard,
+    drift,
     estimates,
     feed,
     forecast,
@@ -382,6 +383,11 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_quarantine(read_feed(spark, folder), steady_folder(spark, "feed_quarantine", folder))
 
 
+def profile_feed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    location = steady_folder(spark, "delivery_profiles", folder)
+    return drift.profile_feed_changes(read_staging(spark, folder), read_feed(spark, folder), location)
+
+
 def refresh_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
     location = steady_folder(spark, "report_totals", folder)
     return report_totals.refresh_sales_reports(read_staging(spark, folder), read_feed(spark, folder), location)
