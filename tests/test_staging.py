@@ -66,3 +66,24 @@ def test_insert_by_name_casts_and_reorders(spark):
     too_big = spark.createDataFrame([(1e12, 4)], "total_sales double, selection_id int")
     with pytest.raises(ArithmeticException):
         insert_by_name(too_big, "insert_test.cards")
+
+
+def test_insert_fills_defaults_and_refuses_bad_keys(spark):
+    import pytest
+
+    from tillstar.sources.tables import create_table, insert_by_name
+
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS insert_test")
+    ddl = "line BIGINT, store STRING DEFAULT 'main', units INT DEFAULT 1 + 1, note STRING"
+    create_table(spark, "insert_test.lines", ddl, new_folder(spark, "insert_defaults"))
+    rows = lambda *lines: spark.createDataFrame([(n,) for n in lines], "line int")
+    stored = lambda: sorted(tuple(r) for r in spark.table("insert_test.lines").collect())
+
+    insert_by_name(rows(1, 2), "insert_test.lines", key=["line"])
+    assert stored() == [(1, "main", 2, None), (2, "main", 2, None)]
+    for bad in (rows(3, 3), rows(4, None), rows(2, 5)):
+        with pytest.raises(ValueError, match="primary key"):
+            insert_by_name(bad, "insert_test.lines", key=["line"])
+    assert len(stored()) == 2
+    insert_by_name(rows(2), "insert_test.lines", overwrite=True, key=["line"])
+    assert stored() == [(2, "main", 2, None)]

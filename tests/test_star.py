@@ -54,3 +54,22 @@ def test_loose_classes_account_for_every_exact_member(spark, sf_dir):
     total = loose.agg({"spellings": "sum", "staging_rows": "sum"}).first()
     assert total["sum(spellings)"] == star.dim_product(stg).count()
     assert total["sum(staging_rows)"] == stg.count()
+
+
+def test_a_looser_collation_merges_spellings(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillstar.plans.star import build_warehouse
+    from tillstar.sources.tables import read_staging
+
+    stg = read_staging(spark, small_dir)
+    # Made up for the test: every other line spells its category in capitals with a trailing space.
+    other = F.concat(F.upper("product_category"), F.lit(" "))
+    mixed = stg.withColumn("product_category", F.when(F.col("transaction_id") % 2 == 0, other).otherwise(F.col("product_category")))
+    exact, _ = build_warehouse(mixed, str(tmp_path / "exact"))
+    loose, _ = build_warehouse(mixed, str(tmp_path / "loose"), collation="UTF8_LCASE_RTRIM")
+    folded = lambda df: df.select(F.rtrim(F.lower("product_category"))).distinct().count()
+    assert loose.products.count() == folded(stg) < exact.products.count()
+    assert loose.fact.count() == exact.fact.count()
+    total = lambda wh: wh.fact.agg(F.sum("total_amount")).first()[0]
+    assert total(loose) == total(exact)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import calendar_parts, sale_day
@@ -149,19 +149,37 @@ def load_warehouse(spark: SparkSession, location: str) -> Warehouse:
     return Warehouse(*tables)
 
 
+def one_spelling(stg: DataFrame, collation: str) -> DataFrame:
+    """Staged lines in which texts that are equal under ``collation`` share one spelling, the smallest.
+
+    Only distinct texts are compared; the lines take their spelling through a join.
+    """
+    lines = stg
+    for c in ["customer_id", "gender", "product_category"]:
+        alike = Window.partitionBy(F.collate(F.col(c), collation))
+        kept = stg.where(F.col(c).isNotNull()).select(c).distinct().withColumn("__kept", F.min(c).over(alike))
+        lines = split_join(lines, kept, [c], "left").withColumn(c, F.col("__kept")).drop("__kept")
+    return lines.select(stg.columns)
+
+
 def build_warehouse(
     stg: DataFrame,
     location: str,
     namespace: str | None = None,
+    collation: str | None = None,
 ) -> tuple[Warehouse, DataFrame]:
     """Build, store and read back the star schema; also return row counts.
 
+    Text is compared exactly unless a ``collation`` is given, such as
+    ``UTF8_LCASE_RTRIM``, which ignores case and trailing spaces.
+
     The counts table has one row per table (``stg_sales`` and the four
     warehouse tables) with ``row_count``; the gap between ``stg_sales`` and
     ``fact_sales`` is the staged lines that miss the fact.
     """
     spark = stg.sparkSession
-    wh = store_warehouse(build_star(stg), location, namespace)
+    lines = one_spelling(stg, collation) if collation else stg
+    wh = store_warehouse(build_star(lines), location, namespace)
     counts = [("stg_sales", stg.count())] + [(n, df.count()) for n, df in wh.tables().items()]
     return wh, spark.createDataFrame(counts, "table_name string, row_count bigint")
 

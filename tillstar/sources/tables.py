@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstar.operators.integrity import key_violations
 from tillstar.schemas import FEED_COLUMNS, FEED_SCHEMA, REGISTER_SCHEMA, STAGING_SCHEMA
 
 
@@ -103,20 +104,31 @@ def create_table(spark: SparkSession, qualified: str, ddl: str, path: str, parti
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet{parts} LOCATION '{path}'")
 
 
-def insert_by_name(df: DataFrame, qualified: str, overwrite: bool = False) -> None:
+def refuse_bad_keys(df: DataFrame, key: list[str], stored: DataFrame | None = None) -> None:
+    """Raise if ``key`` is NULL or repeated in ``df``, or already taken in ``stored``."""
+    bad = key_violations(df, key).drop("row_count")
+    if stored is not None:
+        taken = df.select(*key).join(stored.select(*key), key, "left_semi")
+        bad = bad.unionByName(taken.withColumn("violation", F.lit("stored already")))
+    shown = bad.limit(5).collect()
+    if shown:
+        raise ValueError(f"primary key ({', '.join(key)}) refused: " + "; ".join(str(r.asDict()) for r in shown))
+
+
+def insert_by_name(df: DataFrame, qualified: str, overwrite: bool = False, key: list[str] | None = None) -> None:
     """Insert ``df`` into a stored table, matching columns by name.
 
     Each column is cast to the table's declared type under ANSI rules, so a
-    value that does not fit raises instead of being stored as NULL; columns the
-    table has but ``df`` lacks are stored as NULL.  ``insertInto`` binds by
-    position, so the columns are put in the table's order first.
+    value that does not fit raises instead of being stored as NULL.  Columns the
+    table has but ``df`` lacks take their declared default, else NULL.  With a
+    primary ``key``, nothing is stored if a key is NULL, repeated or taken.
     """
-    target = df.sparkSession.table(qualified).schema
-    have = set(df.columns)
-    ordered = [
-        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields
-    ]
-    df.select(ordered).write.insertInto(qualified, overwrite=overwrite)
+    spark = df.sparkSession
+    target = spark.table(qualified)
+    given = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields if f.name in df.columns])
+    if key:
+        refuse_bad_keys(given, key, None if overwrite else target)
+    spark.sql(f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {qualified} BY NAME SELECT * FROM {{given}}", given=given)
 
 
 def retype_column(df: DataFrame, column: str, data_type: str | T.DataType) -> DataFrame:
