@@ -321,13 +321,17 @@ def _candidate_links(docs: DataFrame, profiles: DataFrame, n: int, percent: int)
     """Links between sets that share a signature and may be similar."""
     emitted = docs.select("text").mapInArrow(_emit_signatures(n, percent), "signature long, node long")
     shared = cut(emitted.repartition("signature").mapInArrow(_shared_signatures, "signature long, node long"))
-    load = shared.groupBy("signature").agg(F.count("*").alias("n"), F.min("node").alias("lowest"))
+    # Copies share hundreds of signatures.  Of those that the same sets share, one is enough; two sums
+    # of hashes tell which sets those are.
+    told = [F.sum(F.pmod(F.xxhash64("node", F.lit(i)), F.lit(1 << 31))).alias(f"told_{i}") for i in range(2)]
+    load = shared.groupBy("signature").agg(F.count("*").alias("n"), F.min("node").alias("lowest"), *told)
+    load = cut(load.groupBy("lowest", "n", "told_0", "told_1").agg(F.min("signature").alias("signature")).select("signature", "n", "lowest"))
     # A signature that very many sets share links them all to one of them; the exact comparison sorts them out.
     wide = shared.join(load.where(F.col("n") > WIDE_SIGNATURE), "signature").select(
         F.col("lowest").alias("a"), F.col("node").alias("b")
     )
     known = profiles.where("histogram is not null").dropDuplicates(["node"]).select("node", "n_shingles", "histogram")
-    units = 1 + shared.count() // SIGNATURE_ROWS
+    units = 1 + int(load.agg(F.sum("n")).first()[0] or 0) // SIGNATURE_ROWS
     # Signatures of one group of copies mostly have the same lowest set.  They are compared together, so
     # that the group is linked once and not once for each signature; a large group is dealt into shares.
     narrow_load = load.where(F.col("n") <= WIDE_SIGNATURE)
