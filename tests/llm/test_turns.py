@@ -81,6 +81,14 @@ def test_report_matches_all_repairs(spark, open_bytes):
     assert got == {c: expected(rs) for c, rs in made.items()}
 
 
+def test_first_of_equal_rows_stays(spark):
+    """A made-up conversation in which every turn was delivered twice."""
+    rows = [(7, i, ("user", "assistant")[i % 2], f"Line {i}.") for i in range(4) for _ in range(2)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = turns.repair_report(df, df).first()
+    assert (got.audit, got.duplicate, got.cost) == ("KD" * 4, 4, 12)
+
+
 def test_long_conversation_spans_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     try:

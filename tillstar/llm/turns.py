@@ -230,9 +230,10 @@ def repair_turns(rows: DataFrame, open_bytes: int = OPEN_BYTES) -> DataFrame:
         .when(F.col("seen") > 1, "duplicate")
         .when(~F.col("text").rlike(_WHOLE), "truncated")
     )
-    ready = told.withColumn("seen", seen).select("*", fault.alias("fault"), F.substring("role", 1, 1).alias("initial")).drop("seen")
-    last_first = [F.desc("conv_id"), F.desc_nulls_last("turn"), F.desc("role"), F.desc("text")]
-    return ready.sortWithinPartitions(*last_first).mapInArrow(_edits(open_bytes), f"conv_id {kind}, {ROWS}")
+    ready = told.withColumn("seen", seen).select("*", fault.alias("fault"), F.substring("role", 1, 1).alias("initial"))
+    # Of rows that are equal in all columns, the one that counts as seen first comes first.
+    last_first = [F.desc("conv_id"), F.desc_nulls_last("turn"), F.desc("role"), F.desc("text"), F.desc("seen")]
+    return ready.sortWithinPartitions(*last_first).drop("seen").mapInArrow(_edits(open_bytes), f"conv_id {kind}, {ROWS}")
 
 
 class _Summary:
