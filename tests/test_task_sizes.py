@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tillstar.operators import sizing
 from tillstar.operators.keys import dense_keys
+from tillstar.plans import star
 from tillstar.sources.tables import read_staging
 
 
@@ -12,3 +13,9 @@ def test_numbered_rows_have_a_known_size(spark, small_dir):
     stg = read_staging(spark, small_dir)
     numbered = dense_keys(stg.select("product_category").distinct(), "k", ["product_category"])
     assert 0 < sizing.input_bytes(numbered) < 2**16
+
+
+def test_fact_lines_are_sorted_without_texts(spark, small_dir):
+    wh = star.build_star(read_staging(spark, small_dir))
+    plan = wh.fact._jdf.queryExecution().analyzed().toString()
+    assert "customer_key" in plan and "customer_id" not in plan
