@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tillstar.operators import sizing
 from tillstar.operators.keys import dense_keys
-from tillstar.plans import star
+from tillstar.plans import quality, star
 from tillstar.sources.tables import read_staging
 
 
+@pytest.fixture()
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2**12)
+
+
 def test_numbered_rows_have_a_known_size(spark, small_dir):
     """Otherwise a join with a small numbered table would shuffle the large side."""
     stg = read_staging(spark, small_dir)
@@ -19,3 +26,7 @@ def test_fact_lines_are_sorted_without_texts(spark, small_dir):
     wh = star.build_star(read_staging(spark, small_dir))
     plan = wh.fact._jdf.queryExecution().analyzed().toString()
     assert "customer_key" in plan and "customer_id" not in plan
+
+
+def test_exact_duplicates(spark, small_dir, small_tasks):
+    assert quality.staging_exact_duplicates(read_staging(spark, small_dir)).rdd.getNumPartitions() > 8

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.calendar import sale_day
 from tillstar.functions.rows import any_missing, missing_names
 from tillstar.operators import integrity
+from tillstar.operators.sizing import grouped_by_task
 from tillstar.operators.skew import split_join
 from tillstar.operators.unique_sets import minimal_unique_sets
 from tillstar.plans.star import Warehouse
@@ -75,7 +76,7 @@ def unmatched_staging_rows(stg: DataFrame) -> DataFrame:
 
 def staging_exact_duplicates(stg: DataFrame) -> DataFrame:
     """Staged rows imported more than once, NULL equal to NULL, with their copies."""
-    return integrity.duplicates(stg, STAGING_COLUMNS, "copies")
+    return integrity.duplicates(grouped_by_task(stg, STAGING_COLUMNS), STAGING_COLUMNS, "copies")
 
 
 def customer_versions(stg: DataFrame) -> DataFrame:
