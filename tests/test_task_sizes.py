@@ -6,8 +6,8 @@ import pytest
 
 from tillstar.operators import sizing
 from tillstar.operators.keys import dense_keys
-from tillstar.plans import quality, star
-from tillstar.sources.tables import read_staging
+from tillstar.plans import feed, quality, star
+from tillstar.sources.tables import read_feed, read_staging
 
 
 @pytest.fixture()
@@ -30,3 +30,8 @@ def test_fact_lines_are_sorted_without_texts(spark, small_dir):
 
 def test_exact_duplicates(spark, small_dir, small_tasks):
     assert quality.staging_exact_duplicates(read_staging(spark, small_dir)).rdd.getNumPartitions() > 8
+
+
+def test_resent_lines(spark, small_dir, small_tasks):
+    found = feed.feed_resent_rows(read_feed(spark, small_dir), read_staging(spark, small_dir))
+    assert found.rdd.getNumPartitions() > 8

@@ -23,6 +23,7 @@ from tillstar.functions.calendar import calendar_parts, sale_day
 from tillstar.functions.money import money_total
 from tillstar.functions.rows import all_present, any_missing, missing_names
 from tillstar.operators.keys import dense_keys
+from tillstar.operators.sizing import grouped_by_task
 from tillstar.operators.skew import split_join
 from tillstar.plans.star import Warehouse
 from tillstar.schemas import (
@@ -61,24 +62,18 @@ def feed_late_rows(feed: DataFrame, stg: DataFrame) -> DataFrame:
 def feed_resent_rows(feed: DataFrame, stg: DataFrame) -> DataFrame:
     """Lines delivered more than once across the initial import and the feed.
 
-    A line is the nine staging values, NULL equal to NULL.  The feed is
-    grouped first, then both tables are tagged and grouped together, so copies
-    combine before they are shuffled.
+    A line is the nine staging values, NULL equal to NULL.  Both tables are
+    grouped together, in as many tasks as their size needs.
     """
-    feed_lines = feed.groupBy(*STAGING_COLUMNS).agg(
-        F.count(F.lit(1)).alias("feed_copies"),
+    lines = feed.select(*STAGING_COLUMNS, "batch_no", F.lit(1).alias("fed")).unionByName(
+        stg.select(*STAGING_COLUMNS, F.lit(None).cast("int").alias("batch_no"), F.lit(0).alias("fed"))
+    )
+    grouped = grouped_by_task(lines, STAGING_COLUMNS).groupBy(*STAGING_COLUMNS).agg(
+        F.sum(1 - F.col("fed")).alias("staging_copies"),
+        F.sum("fed").alias("feed_copies"),
         F.min("batch_no").alias("first_batch"),
         F.max("batch_no").alias("last_batch"),
     )
-    tagged = feed_lines.select(*STAGING_COLUMNS, F.lit(0).alias("staged"), "feed_copies", "first_batch", "last_batch").unionByName(
-        stg.select(*STAGING_COLUMNS, F.lit(1).alias("staged")), allowMissingColumns=True
-    )
-    grouped = tagged.groupBy(*STAGING_COLUMNS).agg(
-        F.sum("staged").alias("staging_copies"),
-        F.coalesce(F.sum("feed_copies"), F.lit(0)).alias("feed_copies"),
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
-    )
     result = grouped.where((F.col("feed_copies") >= 1) & (F.col("staging_copies") + F.col("feed_copies") >= 2))
     return result.select(
         *STAGING_COLUMNS,
