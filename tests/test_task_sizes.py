@@ -6,7 +6,7 @@ import pytest
 
 from tillstar.operators import sizing
 from tillstar.operators.keys import dense_keys
-from tillstar.plans import feed, quality, star
+from tillstar.plans import feed, history, quality, star
 from tillstar.sources.tables import read_feed, read_staging
 
 
@@ -35,3 +35,9 @@ def test_exact_duplicates(spark, small_dir, small_tasks):
 def test_resent_lines(spark, small_dir, small_tasks):
     found = feed.feed_resent_rows(read_feed(spark, small_dir), read_staging(spark, small_dir))
     assert found.rdd.getNumPartitions() > 8
+
+
+def test_sales_history(spark, small_dir, small_tasks):
+    stg = read_staging(spark, small_dir)
+    none = stg.limit(0).selectExpr("1L AS line_id", "*")
+    assert history.sales_history(stg, stg, stg, none).rdd.getNumPartitions() > 8

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizing import grouped_by_task
 from tillstar.plans.star import Warehouse, build_warehouse
 from tillstar.schemas import STAGING_COLUMNS
 from tillstar.sources.legacy_import import STAGE_SALES_IMPORT_SQL, parse_export, rejected_records, valid_records
@@ -21,10 +22,11 @@ SOURCES = ["legacy", "import", "feed", "register"]
 def sales_history(legacy: DataFrame, staged: DataFrame, feed: DataFrame, register_lines: DataFrame) -> DataFrame:
     """All sale lines with the first ``source`` that holds each and the ``line_id`` of register lines.
 
-    Copies meet in one grouping that combines them before the shuffle.  NULL equals NULL.
+    Copies meet in one grouping.  NULL equals NULL.
     """
     given = [df.select(*STAGING_COLUMNS, F.lit(i).alias("place")) for i, df in enumerate((legacy, staged, feed))]
-    once = given[0].unionByName(given[1]).unionByName(given[2]).groupBy(*STAGING_COLUMNS).agg(F.min("place").alias("place"))
+    lines = grouped_by_task(given[0].unionByName(given[1]).unionByName(given[2]), STAGING_COLUMNS)
+    once = lines.groupBy(*STAGING_COLUMNS).agg(F.min("place").alias("place"))
     source = F.element_at(F.array(*map(F.lit, SOURCES)), F.col("place") + 1)
     unnumbered = once.select(source.alias("source"), F.lit(None).cast("bigint").alias("line_id"), *STAGING_COLUMNS)
     return unnumbered.unionByName(register_lines.select(F.lit(SOURCES[3]).alias("source"), "line_id", *STAGING_COLUMNS))
