@@ -15,6 +15,7 @@ from tillstar.functions.rows import all_present
 from tillstar.plans import feed
 from tillstar.schemas import CUSTOMER_ATTRIBUTES, STAGING_COLUMNS
 from tillstar.sources.legacy_import import STAGE_SALES_IMPORT_SQL, parse_export, rejected_records, valid_records
+from tillstar.sources.storage import new_folder
 from tillstar.sources.tables import write_table
 
 # The export is one load of the appendable warehouse; load 0 is its base.
@@ -68,7 +69,10 @@ def backfill_legacy_sales(raw: DataFrame, known_customers: DataFrame, location:
     """
     parsed = parse_export(raw)
     write_table(rejected_records(parsed), quarantine_path)
-    firsts = first_records(valid_records(parsed))
+    # Stored, because the load and the account read the chosen records many times.
+    chosen = new_folder(raw.sparkSession, "first_records")
+    write_table(first_records(valid_records(parsed)), chosen)
+    firsts = raw.sparkSession.read.parquet(chosen)
     lines = firsts.select(*STAGING_COLUMNS, F.lit(None).cast("int").alias("batch_no"), F.lit(LOAD_ID).cast("bigint").alias("load_id"))
     feed.append_lines(lines, location)
     return account_for_records(parsed, firsts, known_customers.select(*CUSTOMER_ATTRIBUTES))
