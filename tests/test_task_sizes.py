@@ -8,6 +8,7 @@ from tillstar.operators import sizing
 from tillstar.operators.keys import dense_keys
 from tillstar.plans import feed, history, quality, star
 from tillstar.sources.tables import read_feed, read_staging
+from tillstar.streaming import feed_stream
 
 
 @pytest.fixture()
@@ -41,3 +42,11 @@ def test_sales_history(spark, small_dir, small_tasks):
     stg = read_staging(spark, small_dir)
     none = stg.limit(0).selectExpr("1L AS line_id", "*")
     assert history.sales_history(stg, stg, stg, none).rdd.getNumPartitions() > 8
+
+
+def test_streamed_lines_have_a_known_size(spark, small_dir, monkeypatch, tmp_path):
+    sizes = []
+    monkeypatch.setattr(feed, "append_lines", lambda rows, location: sizes.append(sizing.input_bytes(rows)))
+    lines = feed_stream.feed_stream(spark, small_dir, file_glob="sales_feed.parquet")
+    feed_stream.load_feed(lines, str(tmp_path / "warehouse"), str(tmp_path / "checkpoint"))
+    assert sizes and min(sizes) > 0

@@ -27,7 +27,7 @@ from tillstar.functions.money import money_total
 from tillstar.functions.rows import all_present
 from tillstar.plans import feed
 from tillstar.schemas import FEED_COLUMNS, FEED_SCHEMA, STAGING_COLUMNS
-from tillstar.sources.storage import child_names, path_exists
+from tillstar.sources.storage import child_names, new_folder, path_exists
 
 
 def feed_stream(
@@ -79,13 +79,17 @@ def load_feed(lines: DataFrame, location: str, checkpoint: str) -> None:
     Each micro-batch is one load; its id is the micro-batch id plus one, so
     load 0 stays free for an initial build.  A new checkpoint would count its
     micro-batches from the start again and lose lines as already loaded, so a
-    warehouse takes the one checkpoint that it was first loaded with.
+    warehouse takes the one checkpoint that it was first loaded with.  Each
+    micro-batch is stored before it is loaded, so that its size is known and
+    its lines are dealt to enough tasks.
     """
     _keep_checkpoint(lines.sparkSession, location, checkpoint)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*STAGING_COLUMNS, "batch_no", F.lit(epoch_id + 1).cast("bigint").alias("load_id"))
-        feed.append_lines(rows, location)
+        path = new_folder(rows.sparkSession, "micro_batch")
+        rows.write.parquet(path)
+        feed.append_lines(rows.sparkSession.read.schema(rows.schema).parquet(path), location)
 
     _run(_start(lines, checkpoint, "append", apply))
 
