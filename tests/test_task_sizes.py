@@ -6,6 +6,7 @@ import pytest
 
 from tillstar.operators import sizing
 from tillstar.operators.keys import dense_keys
+from tillstar.operators.unique_sets import distinct_rows, minimal_unique_sets
 from tillstar.plans import feed, history, quality, star
 from tillstar.sources.tables import read_feed, read_staging
 from tillstar.streaming import feed_stream
@@ -50,3 +51,10 @@ def test_streamed_lines_have_a_known_size(spark, small_dir, monkeypatch, tmp_pat
     lines = feed_stream.feed_stream(spark, small_dir, file_glob="sales_feed.parquet")
     feed_stream.load_feed(lines, str(tmp_path / "warehouse"), str(tmp_path / "checkpoint"))
     assert sizes and min(sizes) > 0
+
+
+def test_unique_sets_of_stored_distinct_rows(spark):
+    df = spark.createDataFrame([(1, None, 2), (None, 1, 2), (1, None, 2), (1, 1, 2)], "a int, b int, c int")
+    rows = distinct_rows(df)
+    assert rows.columns == df.columns and rows.count() == 3 and sizing.input_bytes(rows) > 0
+    assert minimal_unique_sets(rows, distinct=True) == [["a", "b"]]
