@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tillstar.llm import language_model as lm
@@ -108,3 +109,10 @@ def test_models_in_a_store_that_is_not_mounted(spark, monkeypatch, tmp_path):
     lm._mapped.cache_clear()
     assert all((a == b).all() for a, b in zip(mounted, fetched)) and (fetched[0] != fetched[1]).any()
     assert sorted(p.name for p in tmp_path.iterdir()) == sorted(m.folder.rsplit("/", 1)[1] for m in models)
+
+
+def test_each_shard_is_counted_in_one_pass():
+    batch = lm.pa.record_batch({"text": made_up_texts(7)})
+    often = np.array([], dtype=np.uint64)
+    seen = [{b.column("shard")[0].as_py() for b in lm._count_triples(5, often, turn)([batch])} for turn in range(lm.PASSES)]
+    assert seen == [set(range(turn, 5, lm.PASSES)) for turn in range(lm.PASSES)]

@@ -20,7 +20,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -46,6 +46,10 @@ SHARD_BYTES = 16_000_000
 # A word that is followed more than once in so many bytes of text has its triples and pairs dealt over all shards.
 FREQUENT_BYTES = 6000
 
+# Triples, and then pairs, are shuffled in so many parts, one after the other.  Each part's shuffle
+# files go before the next is counted, so that the disk never holds them all.
+PASSES = 2
+
 # What is known of a word or pair: its tokens, the distinct words before it, its sum
 # as a context, and the distinct words that follow it with a count of one, two, more.
 # Triples count by their tokens, pairs and words by the distinct words before them.
@@ -120,7 +124,7 @@ def frequent_first_words(docs: DataFrame, size: int) -> np.ndarray:
 
 def _summed(by: np.ndarray, names: list[np.ndarray], columns: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Distinct rows of ``names`` in order of the hash ``by``, with the sums of the columns for each."""
-    order = np.argsort(by, kind="stable")
+    order = np.argsort(by)
     names = [x[order] for x in names]
     new = np.ones(len(by), dtype=bool)
     new[1:] = np.any([x[1:] != x[:-1] for x in names], axis=0)
@@ -177,12 +181,15 @@ def _unpacked(parts: list[bytes]) -> np.ndarray:
 
 def _dealt(shard: np.ndarray, shards: int) -> list[np.ndarray]:
     """The rows of each shard."""
+    shard = shard.astype(np.min_scalar_type(shards))  # short numbers sort faster
     order = np.argsort(shard, kind="stable")
     ends = np.searchsorted(shard[order], np.arange(shards + 1))
     return [order[a:b] for a, b in zip(ends, ends[1:])]
 
 
-def _count_triples(shards: int, often: np.ndarray):
+def _count_triples(shards: int, often: np.ndarray, turn: int):
+    """Sum the triples of every ``PASSES``-th shard, from ``turn`` on."""
+
     def flush(waiting: list) -> Iterator[pa.RecordBatch]:
         words = [np.concatenate(x) for x in zip(*waiting)]
         earlier, before, word, count = _summed_triples(*words, np.ones(len(words[0]), dtype=np.uint64))
@@ -200,8 +207,10 @@ def _count_triples(shards: int, often: np.ndarray):
         waiting, size = [], 0
         for batch in text_slices(batches):
             word, before, first = tokens(split_words(batch.column("text")))
-            waiting.append((words_before(before, first), before, word))
-            size += len(word)
+            earlier = words_before(before, first)
+            own = shard_of_key(before, triple_key(earlier, before, word), often, shards) % np.uint64(PASSES) == turn
+            waiting.append((earlier[own], before[own], word[own]))
+            size += int(own.sum())
             if size >= BLOCK_TOKENS:
                 yield from flush(waiting)
                 waiting, size = [], 0
@@ -396,14 +405,22 @@ def train(docs: DataFrame) -> Model:
     shards = 1 + size // SHARD_BYTES
     frequent = frequent_first_words(docs, size) if shards > 1 else np.zeros(0, dtype=np.uint64)
     folder = new_folder(spark, "language_model")
-    triples = docs.select("text").mapInArrow(
-        _count_triples(shards, frequent), "shard int, earlier binary, before binary, word binary, n binary"
-    )
     alone = lambda rows: rows.repartitionById(shards, F.col("shard")).groupBy("shard")  # one shard to a task
-    pairs = alone(triples).applyInArrow(
-        _store_triples(folder, shards, frequent), f"shard int, {', '.join(f'{c} binary' for c in PAIR_COLUMNS)}, counts array<long>"
-    )
-    words = alone(pairs).applyInArrow(_store_pairs(folder, shards), "shard int, words binary, entries binary, counts array<long>")
+    pair_rows = f"shard int, {', '.join(f'{c} binary' for c in PAIR_COLUMNS)}, counts array<long>"
+    word_rows = "shard int, words binary, entries binary, counts array<long>"
+    turns = range(min(PASSES, shards))
+    pairs = []
+    for turn in turns:
+        triples = docs.select("text").mapInArrow(
+            _count_triples(shards, frequent, turn), "shard int, earlier binary, before binary, word binary, n binary"
+        )
+        pairs.append(cut(alone(triples).applyInArrow(_store_triples(folder, shards, frequent), pair_rows)))
+    pairs = reduce(DataFrame.union, pairs)
+    words = []
+    for turn in turns:
+        own = pairs.where(F.col("shard") % PASSES == turn)
+        words.append(cut(alone(own).applyInArrow(_store_pairs(folder, shards), word_rows)))
+    words = reduce(DataFrame.union, words)
     totals = alone(words).applyInArrow(_store_words(folder), "tokens long, types long, pairs long, counts array<long>")
     sums = cut(totals).agg(
         *(F.sum(c) for c in ("tokens", "types", "pairs")), *(F.sum(F.col("counts")[i]) for i in range(12))
@@ -460,10 +477,11 @@ def word_entries(model: Model, word: np.ndarray) -> np.ndarray:
 def _stored_counts(model: Model, kind: str, key: np.ndarray, shard: np.ndarray) -> np.ndarray:
     """The count written with each key; 0 for a key never seen."""
     out = np.zeros(len(key), dtype=np.uint64)
-    order = np.lexsort((key, shard)) if model.shards > 1 else np.argsort(key)
-    ends = np.searchsorted(shard[order], np.arange(model.shards + 1))
-    for s in np.flatnonzero(np.diff(ends)):
-        rows = order[ends[s] : ends[s + 1]]
+    order = np.argsort(key)
+    for s, rows in enumerate(_dealt(shard[order], model.shards)):
+        if not len(rows):
+            continue
+        rows = order[rows]
         stored = _mapped(model.folder, f"{kind}-{s}", "hash")
         at, there = _find(stored, key[rows])
         found = stored[at[there]]
