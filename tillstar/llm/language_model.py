@@ -520,13 +520,15 @@ def probabilities(model: Model, before: np.ndarray, word: np.ndarray, first: np.
 
     Rows start at ``first``.
     """
-    names, which = np.unique(np.concatenate([word, before]), return_inverse=True)
+    names, which = np.unique(np.append(word, BEGIN), return_inverse=True)
     entries = word_entries(model, names)
     d = model.word_discounts
     kinds = entries["before"].astype(np.float64)
     kept = np.maximum(kinds - d[np.minimum(entries["before"], 3)], 0) / max(model.pairs, 1)
     single = kept + model.shared / (model.types + 1)
-    own, context = which[: len(word)], entries[which[len(word) :]]
+    own, ahead = which[:-1], np.roll(which, 1)[:-1]
+    ahead[first] = which[-1]
+    context = entries[ahead]
 
     # A word's context is the pair that ends before it.
     pairs = pair_entries(model, np.append(before, START), np.append(word, BEGIN))
