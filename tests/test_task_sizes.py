@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tillstar import jobs
 from tillstar.operators import sizing
 from tillstar.operators.keys import dense_keys
 from tillstar.operators.unique_sets import distinct_rows, minimal_unique_sets
@@ -45,6 +46,34 @@ def test_sales_history(spark, small_dir, small_tasks):
     assert history.sales_history(stg, stg, stg, none).rdd.getNumPartitions() > 8
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_merged_customers(spark, small_dir, small_tasks, no_broadcast):
+    merged = quality.merge_duplicate_customers(jobs.warehouse(spark, small_dir))
+    assert merged.fact.rdd.getNumPartitions() > 8
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_by_task_equals_plain_join(spark, small_dir, small_tasks, no_broadcast, how):
+    lines = read_staging(spark, small_dir).select("transaction_id", "customer_id", "age")
+    members = lines.where("age > 40").select("customer_id", "age").distinct().selectExpr("*", "hash(customer_id, age) AS h")
+    got = sizing.joined_by_task(lines, members, ["customer_id", "age"], how)
+    want = lines.join(members, ["customer_id", "age"], how)
+    assert got.rdd.getNumPartitions() > 8 and got.columns == want.columns
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_numbered_rows_keep_the_columns_asked_for(spark):
+    df = spark.createDataFrame([(2, "a"), (1, "b"), (None, "c")], "at int, name string")
+    numbered = dense_keys(df, "k", ["at"], keep=["name"])
+    assert sorted(map(tuple, numbered.collect())) == [(1, "c"), (2, "b"), (3, "a")]
+
+
 def test_streamed_lines_have_a_known_size(spark, small_dir, monkeypatch, tmp_path):
     sizes = []
     monkeypatch.setattr(feed, "append_lines", lambda rows, location: sizes.append(sizing.input_bytes(rows)))

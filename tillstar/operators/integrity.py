@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizing import joined_by_task
 from tillstar.operators.skew import split_join
 
 
@@ -56,14 +57,14 @@ def merge_duplicates(
 
     Returns the merged dimension (one member per natural key, NULL keys being
     one group) and the fact with ``key`` repointed to the survivor.  Fact rows
-    and totals are unchanged.  The key map has one row per member, so it is
-    joined to the fact by a shuffle unless its checked size allows a broadcast.
+    and totals are unchanged.  The key map has one row per member and grows with
+    the fact, so the two are joined in as many tasks as the fact needs.
     """
     survivors = dim.groupBy(*natural_key).agg(F.min(key).alias("__survivor"))
     same = reduce(lambda a, b: a & b, [dim[c].eqNullSafe(survivors[c]) for c in natural_key])
     key_map = dim.join(survivors, same).select(dim[key].alias(key), survivors["__survivor"])
     merged_dim = dim.join(key_map.where(F.col(key) == F.col("__survivor")).select(key), key, "left_semi")
-    repointed = split_join(fact, key_map, [key], "left").withColumn(
+    repointed = joined_by_task(fact, key_map, [key], "left").withColumn(
         key, F.coalesce(F.col("__survivor"), F.col(key))
     )
     return merged_dim.select(dim.columns), repointed.select(fact.columns)
